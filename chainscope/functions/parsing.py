@@ -57,7 +57,7 @@ def is_number(field: Column) -> Column:
 
 def parse_number(field: Column, spark_type: str = "bigint") -> Column:
     """Text to a number of ``spark_type`` under the number rule, else null."""
-    return F.when(is_number(field), F.try_cast(F.trim(field), spark_type))
+    return F.when(is_number(field), F.trim(field).try_cast(spark_type))
 
 
 def number_ok(field: Column, spark_type: str = "bigint") -> Column:

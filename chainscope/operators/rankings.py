@@ -46,23 +46,31 @@ ORDER BY total_wei DESC, c.address LIMIT 10
 """
 
 
-def top_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """The k contracts by non-zero wei received, shown as truncated ether.
+def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k contracts by non-zero wei with their exact sum, ether and rank.
 
     The semi join keeps each contract once however often it is listed; the
-    ranking uses the exact wei sum and the ether figure is truncated.
+    ranking uses the exact wei sum and the ether figure is truncated.  The
+    rank window runs over the k surviving rows only.
     """
     sums = (
         nonzero_value(tx)
         .groupBy(F.col("to_address").alias("address"))
         .agg(exact_sum("value").alias("total_wei"))
     )
-    ranked = (
-        sums.join(contract_addresses(contracts), "address", "left_semi")
-        .orderBy(F.col("total_wei").desc(), F.col("address"))
-        .limit(k)
+    order = [F.col("total_wei").desc(), F.col("address")]
+    top = sums.join(contract_addresses(contracts), "address", "left_semi").orderBy(*order).limit(k)
+    return top.select(
+        "address",
+        "total_wei",
+        trunc_div("total_wei", 10**18).alias("total_ether"),
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
     )
-    return ranked.select("address", trunc_div("total_wei", 10**18).alias("total_ether"))
+
+
+def top_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The k contracts by non-zero wei received, shown as truncated ether."""
+    return ranked_contracts_ether(tx, contracts, k).orderBy("rank").select("address", "total_ether")
 
 
 TOP_CONTRACTS_ETHER_SQL = """

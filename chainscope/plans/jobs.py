@@ -8,8 +8,12 @@ sources to operators, so every optimisation stays in the operator plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainscope.operators import activity, blocks as blk, forks, gas, rankings, scams
+from chainscope.operators import activity, blocks as blk, classifier, forks, gas, graph
+from chainscope.operators import quality, rankings, reports, scams
+from chainscope.sources import export_text
+from chainscope.sources import registry as registry_src
 from chainscope.sources import tables as t
 
 
@@ -184,3 +188,144 @@ def scam_first_last_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def scam_victim_counts(spark: SparkSession, folder: str) -> DataFrame:
     return scams.scam_victim_counts(t.transactions(spark, folder), t.scam_registry(spark, folder))
+
+
+# --- reports over the monthly results -------------------------------------
+
+def tx_count_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tx_count_series(monthly_tx_count(spark, folder))
+
+
+def avg_value_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.avg_value_series(monthly_avg_value(spark, folder))
+
+
+def scam_category_means(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scam_category_means(scam_monthly(spark, folder))
+
+
+def scam_category_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scam_category_series(scam_monthly(spark, folder))
+
+
+def scam_yearly_means(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scam_yearly_means(scam_monthly(spark, folder))
+
+
+def scam_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scam_monthly_means(scam_monthly(spark, folder))
+
+
+def gas_price_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gas_price_yearly(monthly_avg_gas_price(spark, folder))
+
+
+def gas_price_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gas_price_series(monthly_avg_gas_price(spark, folder))
+
+
+def fork_daily_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fork_daily_avg_price(fork_daily_activity(spark, folder))
+
+
+def contract_load_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.contract_load_series(contract_block_load(spark, folder))
+
+
+def contract_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.contract_load_summary(contract_load_series(spark, folder))
+
+
+# --- data quality ---------------------------------------------------------
+
+def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_transactions(t.transactions(spark, folder))
+
+
+def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_transaction_report(t.transactions(spark, folder))
+
+
+def contracts_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.contracts_distinct(t.contracts(spark, folder))
+
+
+def blocks_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.blocks_distinct(t.blocks(spark, folder))
+
+
+def block_tx_count_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.block_tx_count_reconcile(t.blocks(spark, folder), t.transactions(spark, folder))
+
+
+def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_transactions(t.transactions(spark, folder), t.blocks(spark, folder))
+
+
+def contracts_without_block(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.contracts_without_block(t.contracts(spark, folder), t.blocks(spark, folder))
+
+
+def tx_block_time_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tx_block_time_mismatch(t.transactions(spark, folder), t.blocks(spark, folder))
+
+
+# --- raw exports ----------------------------------------------------------
+
+def read_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.read_transactions_text(t.export_lines(spark, folder))
+
+
+def read_blocks_text(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.read_blocks_text(t.export_lines(spark, folder))
+
+
+def read_contracts_text(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.read_contracts_text(t.export_lines(spark, folder))
+
+
+def read_scams_text(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.read_scams_text(t.export_lines(spark, folder))
+
+
+def read_mixed_export(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.read_mixed_export(t.export_lines(spark, folder))
+
+
+def export_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.export_line_quarantine(t.export_lines(spark, folder))
+
+
+def export_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return export_text.export_line_audit(t.export_lines(spark, folder))
+
+
+# --- registry downloads ---------------------------------------------------
+
+def read_registry_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return registry_src.read_registry_snapshots(t.registry_snapshots(spark, folder))
+
+
+def registry_snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return registry_src.registry_snapshot_quarantine(t.registry_snapshots(spark, folder))
+
+
+# --- graphs and models ----------------------------------------------------
+
+def transfer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.connected_components(t.transactions(spark, folder))
+
+
+def address_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.pagerank(t.transactions(spark, folder))
+
+
+def scam_taint_hops(spark: SparkSession, folder: str) -> DataFrame:
+    seeds = t.scam_registry(spark, folder).select(F.explode("addresses").alias("address"))
+    return graph.taint_hops(t.transactions(spark, folder), seeds)
+
+
+def scam_address_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return classifier.scam_address_scores(
+        t.transactions(spark, folder), t.scam_registry(spark, folder)
+    )
