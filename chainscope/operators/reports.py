@@ -156,3 +156,54 @@ def ranking_lines(contracts_ranked: DataFrame, miners_ranked: DataFrame) -> Data
         F.concat(F.col("miner"), F.lit(" - "), F.col("total_size").cast("string")).alias("line"),
     )
     return c.unionByName(m)
+
+
+# DuckDB statements for the report tables, built on the monthly statements.
+_MONTH_PARTS = (
+    "CAST(substr(month, 1, 4) AS INTEGER) AS year, CAST(substr(month, 6, 2) AS INTEGER) AS month_num"
+)
+
+
+def _over(sql: str) -> str:
+    return f"WITH base AS ({sql})\n"
+
+
+def _report_sql():
+    from chainscope.operators.activity import MONTHLY_AVG_VALUE_SQL
+    from chainscope.operators.forks import FORK_DAILY_ACTIVITY_SQL
+    from chainscope.operators.gas import CONTRACT_BLOCK_LOAD_SQL, MONTHLY_AVG_GAS_PRICE_SQL
+    from chainscope.operators.scams import SCAM_MONTHLY_SQL
+
+    means = "avg(total_ether) AS mean_total_ether, avg(tx_count) AS mean_tx_count, avg(avg_ether) AS mean_avg_ether"
+    series = (
+        f"SELECT {_MONTH_PARTS}, difficulty_scaled / 1e6 AS difficulty, gas_used_scaled AS gas_used FROM base"
+    )
+    return {
+        "avg_value_series": _over(MONTHLY_AVG_VALUE_SQL)
+        + f"SELECT {_MONTH_PARTS}, substr(month, 6, 2) || '/' || substr(month, 1, 4) AS label, "
+        "avg_value_gwei / 1e9 AS avg_value_ether FROM base ORDER BY 1, 2",
+        "scam_category_means": _over(SCAM_MONTHLY_SQL)
+        + f"SELECT category, {means} FROM base GROUP BY category",
+        "scam_category_series": _over(SCAM_MONTHLY_SQL)
+        + "SELECT category, month, avg_ether FROM base ORDER BY category, month",
+        "scam_yearly_means": _over(SCAM_MONTHLY_SQL)
+        + f"SELECT CAST(substr(month, 1, 4) AS INTEGER) AS year, category, {means} FROM base GROUP BY 1, 2",
+        "scam_monthly_means": _over(SCAM_MONTHLY_SQL)
+        + f"SELECT {_MONTH_PARTS}, category, {means} FROM base GROUP BY 1, 2, 3",
+        "gas_price_yearly": _over(MONTHLY_AVG_GAS_PRICE_SQL)
+        + "SELECT CAST(substr(month, 1, 4) AS INTEGER) AS year, sum(avg_gas_price / 1e9) AS sum_monthly_avg_gwei "
+        "FROM base GROUP BY 1",
+        "gas_price_series": _over(MONTHLY_AVG_GAS_PRICE_SQL)
+        + f"SELECT {_MONTH_PARTS}, avg_gas_price / 1e9 AS avg_gas_price_gwei FROM base ORDER BY 1, 2",
+        "fork_daily_avg_price": _over(FORK_DAILY_ACTIVITY_SQL)
+        + "SELECT day, tx_count, CAST(total_gas_price AS DOUBLE) / 1e5 AS gas_price_scaled, "
+        "CAST(total_gas_price AS DOUBLE) / 1e5 / tx_count AS avg_price_scaled FROM base ORDER BY day",
+        "contract_load_series": _over(CONTRACT_BLOCK_LOAD_SQL) + series + " ORDER BY 1, 2",
+        "contract_load_summary": _over(CONTRACT_BLOCK_LOAD_SQL)
+        + f", s AS ({series})\nSELECT year, month_num, sum(difficulty) AS difficulty_sum, "
+        "avg(difficulty) AS difficulty_mean, sum(gas_used)::BIGINT AS gas_used_sum, "
+        "avg(gas_used) AS gas_used_mean FROM s GROUP BY 1, 2",
+    }
+
+
+REPORT_SQL = _report_sql()
