@@ -116,23 +116,17 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
             )
         ).alias("r"),
     ).select("month", "r.*")
-    per_address = (
-        roles.where(F.col("address").isNotNull() & (F.col("address") != ""))
-        .groupBy("month", "address")
-        .agg(F.max("sender").alias("sender"), F.max("recipient").alias("recipient"))
+    per_address = roles.groupBy("month", "address").agg(
+        F.max("sender").alias("sender"), F.max("recipient").alias("recipient")
     )
-    months = dated.select("month").distinct()
-    counts = per_address.groupBy("month").agg(
-        F.sum("sender").cast("bigint").alias("senders"),
-        F.sum("recipient").cast("bigint").alias("recipients"),
-        F.count(F.lit(1)).alias("active"),
-    )
-    # A month whose only rows have null/empty addresses still gets a row.
-    return months.join(counts, "month", "left").select(
-        "month",
-        F.coalesce("senders", F.lit(0)).cast("bigint").alias("senders"),
-        F.coalesce("recipients", F.lit(0)).cast("bigint").alias("recipients"),
-        F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+    known = F.col("address").isNotNull()
+    named = known & (F.col("address") != "")
+    # Every dated row emits a sender group, so every month keeps a row even
+    # when its only addresses are empty.
+    return per_address.groupBy("month").agg(
+        F.count(F.when(known & (F.col("sender") == 1), 1)).alias("senders"),
+        F.count(F.when(named & (F.col("recipient") == 1), 1)).alias("recipients"),
+        F.count(F.when(named, 1)).alias("active"),
     )
 
 
@@ -147,7 +141,7 @@ WITH t AS (
   SELECT month, to_address FROM t WHERE to_address <> ''
 )
 SELECT t.month,
-       count(DISTINCT from_address) FILTER (WHERE from_address <> '') AS senders,
+       count(DISTINCT from_address) AS senders,
        count(DISTINCT to_address) FILTER (WHERE to_address <> '') AS recipients,
        (SELECT count(*) FROM a WHERE a.month = t.month) AS active
 FROM t GROUP BY t.month
@@ -163,7 +157,7 @@ def approx_monthly_active_addresses(tx: DataFrame, rsd: float = 0.01) -> DataFra
     """
     dated = tx.where(F.col("block_timestamp").isNotNull())
     return dated.groupBy(utc_month("block_timestamp").alias("month")).agg(
-        F.approx_count_distinct(F.nullif(F.col("from_address"), F.lit("")), rsd)
+        F.approx_count_distinct(F.col("from_address"), rsd)
         .cast("double")
         .alias("approx_senders"),
         F.approx_count_distinct(F.nullif(F.col("to_address"), F.lit("")), rsd)

@@ -59,7 +59,11 @@ def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) ->
         .agg(exact_sum("value").alias("total_wei"))
     )
     order = [F.col("total_wei").desc(), F.col("address")]
-    top = sums.join(contract_addresses(contracts), "address", "left_semi").orderBy(*order).limit(k)
+    # An inner join with the distinct addresses has semi-join meaning here
+    # (both sides are unique per address) but keeps the join above the
+    # aggregate: Catalyst would push a left-semi join below it, which joins
+    # raw rows when the contract list is too large to broadcast.
+    top = sums.join(contract_addresses(contracts), "address").orderBy(*order).limit(k)
     return top.select(
         "address",
         "total_wei",
@@ -115,7 +119,8 @@ def contract_activity_span(tx: DataFrame, contracts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
         )
     )
-    called = pairs.join(contract_addresses(contracts), "address", "left_semi")
+    # Inner join on distinct addresses: stays above the pre-aggregation.
+    called = pairs.join(contract_addresses(contracts), "address")
     return called.groupBy("address").agg(
         utc_timestamp(F.min("first")).alias("first_call"),
         utc_timestamp(F.max("last")).alias("last_call"),
@@ -224,7 +229,8 @@ def top_contract_gas_correlation(
     monthly mean gas price.
 
     The top-k list has exactly k rows, so broadcasting it to filter the
-    transaction scan is safe at any data size.
+    transaction scan is safe at any data size; the filter runs before the
+    monthly aggregation.
     """
     top = top_contracts_wei(tx, contracts, k).select(F.col("address").alias("to_address"))
     traffic = (

@@ -40,13 +40,22 @@ LEDGER_ANALYSES = {
 
 
 def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
-    """Run every ledger analysis, write each to ``out_root/<name>`` as Parquet,
-    and report the rows written per analysis (counted from the written data)."""
+    """Run every ledger analysis, write each in its report format to
+    ``out_root/<name>``, and report the rows written per analysis.
+
+    Row counts are read back from the written folders, so they state what
+    was actually committed.
+    """
     written = []
     for name, job in LEDGER_ANALYSES.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        job(spark, folder).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        result = job(spark, folder)
+        sinks.write_report(name, result, path)
+        if name in sinks.CSV_REPORTS:
+            rows = read_csv_results(spark, path, result.schema).count()
+        else:
+            rows = spark.read.text(path).count()
+        written.append((name, rows))
     return spark.createDataFrame(written, "analysis string, rows bigint")
 
 

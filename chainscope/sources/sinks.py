@@ -39,3 +39,51 @@ def keyed_line(key: str, value: str):
 def write_keyed_results(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``"key"<tab>value`` lines for a keyed result."""
     write_lines(df.select(keyed_line(key, value).alias("line")), "line", path)
+
+
+def _quoted(c: str):
+    return F.concat(F.lit('"'), F.col(c), F.lit('"'))
+
+
+def _pair(a: str, b: str):
+    return F.concat(F.lit("["), F.col(a).cast("string"), F.lit(", "), F.col(b).cast("string"), F.lit("]"))
+
+
+# How each ledger analysis prints its result, one text line per row.
+# Keyed results: a quoted key, a tab, then a scalar or a two-item list.
+REPORT_LINES = {
+    "monthly_tx_count": lambda df: F.concat(_quoted("month"), F.lit("\t"), F.col("tx_count").cast("string")),
+    "monthly_avg_value": lambda df: F.concat(
+        _quoted("month"), F.lit("\t"), F.col("avg_value_gwei").cast("string")
+    ),
+    "top_contracts_wei": lambda df: F.concat(
+        _quoted("address"), F.lit("\t"), F.col("total_wei").cast("string")
+    ),
+    "top_contracts_ether": lambda df: F.concat(
+        F.col("address"), F.lit(","), F.col("total_ether").cast("string")
+    ),
+    "top_miners": lambda df: F.concat(F.col("miner"), F.lit(" - "), F.col("total_size").cast("string")),
+    "monthly_avg_gas_price": lambda df: F.concat(
+        _quoted("month"), F.lit("\t"), F.col("avg_gas_price").cast("string")
+    ),
+    "contract_block_load": lambda df: F.concat(
+        _quoted("month"), F.lit("\t"), _pair("difficulty_scaled", "gas_used_scaled")
+    ),
+    "fork_daily_activity": lambda df: F.concat(
+        F.col("day").cast("string"), F.lit("\t"), _pair("tx_count", "total_gas_price")
+    ),
+    "fork_top_recipients": lambda df: F.concat(
+        _quoted("to_address"), F.lit("\t"), F.col("total_gas_price").cast("string")
+    ),
+}
+
+# Results written as headerless, quote-aware CSV instead of keyed lines.
+CSV_REPORTS = {"scam_monthly", "scam_addresses"}
+
+
+def write_report(name: str, df: DataFrame, path: str) -> None:
+    """Write one analysis result in its report format into a new folder."""
+    if name in CSV_REPORTS:
+        write_csv(df, path)
+    else:
+        write_lines(df.select(REPORT_LINES[name](df).alias("line")), "line", path)

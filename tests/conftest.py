@@ -57,14 +57,29 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LEDGER_TABLES:
         con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')"
+            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')"
         )
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)

@@ -47,3 +47,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_duckdb_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    assert_same(job(spark, odd_dir), odd_duck, sql)

@@ -73,3 +73,13 @@ def test_duplicate_report_law(spark, sf_dir):
     rep = jobs.duplicate_transaction_report(spark, sf_dir)
     copies = rep.agg(F.sum("copies")).first()[0] or 0
     assert copies - rep.count() == tx.count() - tx.distinct().count()
+
+
+@pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[c[0].__name__ for c in QUALITY_CASES])
+def test_quality_matches_duckdb_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    assert_same(job(spark, odd_dir), odd_duck, sql)
+
+
+@pytest.mark.parametrize("name,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_matches_duckdb_on_odd_rows(spark, odd_dir, odd_duck, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_duck, sql)
