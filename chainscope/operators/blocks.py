@@ -106,3 +106,49 @@ SELECT strftime(DATE '1970-01-01' + CAST(timestamp // 86400 AS INTEGER), '%Y-%m'
 FROM l WHERE prev_number IS NOT NULL AND timestamp IS NOT NULL AND prev_ts IS NOT NULL
 GROUP BY 1
 """
+
+
+def monthly_gas_used(blocks: DataFrame) -> DataFrame:
+    """Block-side gas per UTC month: blocks, total and mean gas used, total gas limit."""
+    b = distinct_blocks(blocks).where(
+        F.col("gas_used").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    return b.groupBy(utc_month("timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.sum(F.col("gas_used").cast("decimal(38,0)")).cast("decimal(38,0)").alias("gas_used"),
+        F.avg("gas_used").alias("avg_gas_used"),
+        F.sum(F.col("gas_limit").cast("decimal(38,0)")).cast("decimal(38,0)").alias("gas_limit"),
+    )
+
+
+MONTHLY_GAS_USED_SQL = """
+WITH b AS (SELECT DISTINCT ON (number) * FROM eth_blocks)
+SELECT strftime(DATE '1970-01-01' + CAST(timestamp // 86400 AS INTEGER), '%Y-%m') AS month,
+       count(*) AS blocks, sum(CAST(gas_used AS HUGEINT))::DECIMAL(38,0) AS gas_used,
+       avg(gas_used) AS avg_gas_used, sum(CAST(gas_limit AS HUGEINT))::DECIMAL(38,0) AS gas_limit
+FROM b WHERE gas_used IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+
+def miner_monthly_size(blocks: DataFrame) -> DataFrame:
+    """Each miner's block count and summed block size per UTC month.
+
+    The time series behind the top-miners ranking; block copies count once.
+    """
+    b = distinct_blocks(blocks).where(
+        F.col("miner").isNotNull() & F.col("size").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    return b.groupBy(utc_month("timestamp").alias("month"), "miner").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.sum(F.col("size").cast("decimal(38,0)")).cast("bigint").alias("total_size"),
+    )
+
+
+MINER_MONTHLY_SIZE_SQL = """
+WITH b AS (SELECT DISTINCT ON (number) * FROM eth_blocks)
+SELECT strftime(DATE '1970-01-01' + CAST(timestamp // 86400 AS INTEGER), '%Y-%m') AS month,
+       miner, count(*) AS blocks, sum(size)::BIGINT AS total_size
+FROM b WHERE miner IS NOT NULL AND size IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

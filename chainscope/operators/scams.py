@@ -316,3 +316,53 @@ FROM eth_transactions t JOIN pairs p ON t.to_address = p.address
 WHERE t.value IS NOT NULL AND t.value <> 0 AND t.block_timestamp IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def scam_income_by_status_at_payment(
+    tx: DataFrame, registry: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Scam income by the status each entry had when it was paid.
+
+    ``history`` holds status stretches per entry (scam_id, status,
+    valid_from, valid_to) from the registry downloads.  Payments are first
+    reduced to (recipient, time) with exact sums, matched to entries by
+    their distinct addresses, then joined to the entry's stretches by
+    scam_id with the payment time inside ``[valid_from, valid_to)``; an
+    entry has only one stretch per download, so the range join fans out
+    boundedly.  Payments before an entry's first download get status
+    ``'unlisted'``.  Each payment counts once per entry listing its address.
+    """
+    per_time = (
+        nonzero_value(tx)
+        .where(F.col("block_timestamp").isNotNull())
+        .groupBy(F.col("to_address").alias("address"), "block_timestamp")
+        .agg(exact_sum("value").alias("wei"), F.count(F.lit(1)).alias("n"))
+    )
+    entries = entry_addresses(registry).select("scam_id", "category", "address")
+    paid = per_time.join(entries, "address").select(
+        "scam_id",
+        "category",
+        utc_timestamp("block_timestamp").alias("paid_at"),
+        "wei",
+        "n",
+    )
+    h = history.select(
+        F.col("scam_id").alias("h_id"), F.col("status").alias("h_status"), "valid_from", "valid_to"
+    )
+    cond = (
+        (F.col("scam_id") == F.col("h_id"))
+        & (F.col("paid_at") >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col("paid_at") < F.col("valid_to")))
+    )
+    joined = paid.join(h, cond, "left").select(
+        "category",
+        F.when(F.col("h_id").isNull(), F.lit("unlisted"))
+        .otherwise(F.coalesce(F.col("h_status"), F.lit("unknown")))
+        .alias("status_at_payment"),
+        "wei",
+        "n",
+    )
+    return joined.groupBy("category", "status_at_payment").agg(
+        (F.sum("wei").cast("double") / F.lit(float(WEI_PER_ETHER))).alias("total_ether"),
+        F.sum("n").cast("bigint").alias("tx_count"),
+    )

@@ -329,3 +329,24 @@ def scam_address_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.scam_address_scores(
         t.transactions(spark, folder), t.scam_registry(spark, folder)
     )
+
+
+# --- further analyses -----------------------------------------------------
+
+def monthly_gas_used(spark: SparkSession, folder: str) -> DataFrame:
+    return blk.monthly_gas_used(t.blocks(spark, folder))
+
+
+def miner_monthly_size(spark: SparkSession, folder: str) -> DataFrame:
+    return blk.miner_monthly_size(t.blocks(spark, folder))
+
+
+def scam_income_by_status_at_payment(spark: SparkSession, folder: str) -> DataFrame:
+    from chainscope.operators import registry as reg
+
+    entries = registry_src.read_registry_snapshots(t.registry_snapshots(spark, folder))
+    return scams.scam_income_by_status_at_payment(
+        t.transactions(spark, folder),
+        t.scam_registry(spark, folder),
+        reg.registry_status_history(entries),
+    )

@@ -68,15 +68,23 @@ INGEST_SCHEMA = T.StructType(
 )
 
 
-def ingest_by_month(tx: DataFrame, target: str) -> DataFrame:
+def ingest_by_month(tx: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write transactions partitioned by UTC month; a rerun replaces the table.
 
-    Rows are clustered by month before the write so each task writes few
-    files per month.  Rows without a timestamp land in the null partition.
+    Rows are written straight from the scan tasks: each task sorts its own
+    rows by month and writes one file per month it holds, so no month is
+    ever gathered into a single task (a month is terabytes at full scale).
+    ``maxRecordsPerFile`` bounds file size.  Rows without a timestamp land
+    in the null partition.
     """
     spark = tx.sparkSession
     staged = tx.select(*TX_COLUMNS, utc_month("block_timestamp").alias("month"))
-    staged.repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
+    (
+        staged.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("month")
+        .parquet(target)
+    )
     return spark.read.schema(INGEST_SCHEMA).parquet(target).select(*INGEST_SCHEMA.fieldNames())
 
 

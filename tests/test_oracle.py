@@ -30,6 +30,8 @@ CASES = [
     (jobs.contract_block_load, gas.CONTRACT_BLOCK_LOAD_SQL),
     (jobs.block_utilization_monthly, blocks.BLOCK_UTILIZATION_MONTHLY_SQL),
     (jobs.block_interval_monthly, blocks.BLOCK_INTERVAL_MONTHLY_SQL),
+    (jobs.monthly_gas_used, blocks.MONTHLY_GAS_USED_SQL),
+    (jobs.miner_monthly_size, blocks.MINER_MONTHLY_SIZE_SQL),
     (jobs.fork_daily_activity, forks.FORK_DAILY_ACTIVITY_SQL),
     (jobs.fork_top_recipients, forks.FORK_TOP_RECIPIENTS_SQL),
     (jobs.fork_before_after, forks.FORK_BEFORE_AFTER_SQL),
