@@ -13,6 +13,14 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.dropDuplicates(["number"])
 
 
+def _at_least(ratio: float):
+    """gas_used >= ratio * gas_limit, compared exactly in integers (percent)."""
+    pct = round(ratio * 100)
+    used = F.col("gas_used").cast("decimal(38,0)") * F.lit(100)
+    limit = F.col("gas_limit").cast("decimal(38,0)") * F.lit(pct)
+    return used >= limit
+
+
 def block_utilization_monthly(blocks: DataFrame, full_ratio: float = 0.95) -> DataFrame:
     """Mean gas used / gas limit and near-full block count per UTC month."""
     b = distinct_blocks(blocks).where(
@@ -23,9 +31,7 @@ def block_utilization_monthly(blocks: DataFrame, full_ratio: float = 0.95) -> Da
     return b.groupBy(utc_month("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("blocks"),
         F.avg(F.col("gas_used") / F.col("gas_limit")).alias("avg_utilization"),
-        F.count(
-            F.when(F.col("gas_used") >= F.lit(full_ratio) * F.col("gas_limit"), 1)
-        ).alias("full_blocks"),
+        F.count(F.when(_at_least(full_ratio), 1)).alias("full_blocks"),
     )
 
 

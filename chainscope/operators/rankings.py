@@ -259,6 +259,29 @@ def top_contract_gas_correlation(
     )
 
 
+TOP_CONTRACT_GAS_CORRELATION_SQL = """
+WITH c AS (SELECT DISTINCT address FROM eth_contracts WHERE address IS NOT NULL),
+s AS (SELECT to_address, sum(CAST(value AS HUGEINT)) AS total FROM eth_transactions
+      WHERE value IS NOT NULL GROUP BY to_address),
+top AS (SELECT c.address FROM c LEFT JOIN s ON s.to_address = c.address
+        ORDER BY coalesce(s.total, 0) DESC, c.address LIMIT 10),
+g AS (SELECT strftime(DATE '1970-01-01' + CAST(block_timestamp // 86400 AS INTEGER), '%Y-%m') AS month,
+             CAST(sum(CAST(gas_price AS HUGEINT)) AS DOUBLE) / count(*) AS avg_gas_price
+      FROM eth_transactions WHERE block_timestamp IS NOT NULL AND gas_price IS NOT NULL GROUP BY 1),
+t AS (SELECT to_address AS address,
+             strftime(DATE '1970-01-01' + CAST(block_timestamp // 86400 AS INTEGER), '%Y-%m') AS month,
+             count(*) AS tx_count
+      FROM eth_transactions WHERE block_timestamp IS NOT NULL
+        AND to_address IN (SELECT address FROM top) GROUP BY 1, 2),
+p AS (SELECT t.address, t.tx_count, g.avg_gas_price FROM t JOIN g ON t.month = g.month)
+SELECT top.address, count(p.address) AS months,
+       CASE WHEN count(p.address) >= 2 AND stddev_pop(p.tx_count) > 0 AND stddev_pop(p.avg_gas_price) > 0
+            THEN corr(p.tx_count, p.avg_gas_price) END AS corr
+FROM top LEFT JOIN p ON p.address = top.address
+GROUP BY top.address
+"""
+
+
 def miner_monthly_share(blocks: DataFrame) -> DataFrame:
     """Each miner's block count, share and rank within each UTC month.
 

@@ -126,21 +126,68 @@ def folder_kind(file: Column | str = "file") -> Column:
     return F.regexp_extract(f, r"^landing/([^/]+)/", 1)
 
 
-def read_export(lines: DataFrame, kind: ExportKind) -> DataFrame:
-    """Typed rows of one export folder; headers and wrong-width lines drop."""
-    rows = lines.where(F.col("file").startswith(f"landing/{kind.name}/")).select(
-        "file", "line_no", _fields(kind, strip_one_cr("line")).alias("f")
-    )
+def read_export(lines: DataFrame, kind: ExportKind, by_folder: bool = True) -> DataFrame:
+    """Typed rows of one export kind; headers and wrong-width lines drop.
+
+    ``lines`` has a ``line`` column plus position columns (``file`` and,
+    for landed exports, ``line_no``), which are carried through.  With
+    ``by_folder`` only lines under ``landing/<kind>/`` are read.
+    """
+    keep = [c for c in ("file", "line_no") if c in lines.columns]
+    if by_folder:
+        lines = lines.where(F.col("file").startswith(f"landing/{kind.name}/"))
+    rows = lines.select(*keep, _fields(kind, strip_one_cr("line")).alias("f"))
     kept = rows.where(
         (F.size("f") == kind.width) & (F.get(F.col("f"), 0) != F.lit(kind.header))
     )
     return kept.select(
-        "file",
-        "line_no",
+        *keep,
         *[_typed(kind, F.col("f"), i, c) for i, c in enumerate(kind.columns)],
     )
 
 
+def read_text_lines(spark, paths) -> DataFrame:
+    """Lines of text files (one row per line) with the file each came from."""
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
+    )
+
+
+def read_export_files(spark, paths, kind: ExportKind) -> DataFrame:
+    """Typed rows of raw CSV export files of one kind (no quoting for ledger
+    files, quote-aware for scam lists); columns are the table's own."""
+    return read_export(read_text_lines(spark, paths), kind, by_folder=False).drop("file")
+
+
+def read_transactions(spark, paths) -> DataFrame:
+    return read_export_files(spark, paths, TRANSACTIONS)
+
+
+def read_blocks(spark, paths) -> DataFrame:
+    return read_export_files(spark, paths, BLOCKS)
+
+
+def read_contracts(spark, paths) -> DataFrame:
+    return read_export_files(spark, paths, CONTRACTS)
+
+
+def read_scams(spark, paths) -> DataFrame:
+    return read_export_files(spark, paths, SCAMS)
+
+
+def read_mixed(spark, paths) -> dict[str, DataFrame]:
+    """Several tables' exports read as one input, each line routed to its
+    table by its plain comma field count; one typed DataFrame per table."""
+    lines = read_text_lines(spark, paths)
+    f = split_plain(strip_one_cr("line"))
+    out = {}
+    for name, kind in KINDS.items():
+        routed = lines.where((F.size(f) == kind.width) & ~F.get(f, 0).isin(*_HEADERS))
+        plain = ExportKind(kind.name, kind.columns, kind.checked)
+        out[name] = read_export(routed, plain, by_folder=False).drop("file")
+    return out
+
+
 def read_transactions_text(lines: DataFrame) -> DataFrame:
     return read_export(lines, TRANSACTIONS)
 
@@ -178,25 +225,6 @@ def read_mixed_export(lines: DataFrame) -> DataFrame:
     ).select("file", "line_no", "kind")
 
 
-def split_by_kind(routed_lines: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """One typed DataFrame per table from the routed lines.
-
-    ``routed_lines`` is the output of :func:`read_mixed_export`; each kind's
-    lines are parsed with that kind's positional schema, whatever folder
-    they came from.
-    """
-    joined = lines.join(routed_lines, ["file", "line_no"])
-    out = {}
-    for name, kind in KINDS.items():
-        sub = joined.where(F.col("kind") == name).select(
-            "file", "line_no", split_plain(strip_one_cr("line")).alias("f")
-        )
-        out[name] = sub.select(
-            "file", "line_no", *[_typed(kind, F.col("f"), i, c) for i, c in enumerate(kind.columns)]
-        )
-    return out
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each export line with its folder kind, class and first bad column.
 

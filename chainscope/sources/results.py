@@ -30,11 +30,18 @@ def read_keyed_results(
 
 
 def read_csv_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headerless CSV result folder with a declared schema."""
+    """Read a headerless CSV result folder with a declared schema.
+
+    Fields written as ``\\N`` read as null and ``""`` as an empty string.
+    """
+    from chainscope.sources.sinks import CSV_NULL
+
     return (
         spark.read.schema(schema)
         .option("header", False)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )

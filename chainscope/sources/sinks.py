@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Token for a null field in written CSV, so null and '' stay distinct.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless comma-separated rows; fields holding a comma or quote are quoted.
 
-    Doubles are written with Java's shortest round-trip representation, so
-    reading back with the same schema returns equal values.
+    An empty string is written as ``""`` and a null as ``\\N``.  Doubles are
+    written with Java's shortest round-trip representation, so reading back
+    with the same schema returns equal values.
     """
     (
         df.write.mode(mode)
@@ -22,6 +27,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("quoteAll", False)
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 

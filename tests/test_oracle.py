@@ -26,6 +26,7 @@ CASES = [
     (jobs.erc_token_monthly_activity, rankings.ERC_TOKEN_MONTHLY_ACTIVITY_SQL),
     (jobs.contract_creation_monthly, rankings.CONTRACT_CREATION_MONTHLY_SQL),
     (jobs.miner_monthly_share, rankings.MINER_MONTHLY_SHARE_SQL),
+    (jobs.top_contract_gas_correlation, rankings.TOP_CONTRACT_GAS_CORRELATION_SQL),
     (jobs.monthly_avg_gas_price, gas.MONTHLY_AVG_GAS_PRICE_SQL),
     (jobs.contract_block_load, gas.CONTRACT_BLOCK_LOAD_SQL),
     (jobs.block_utilization_monthly, blocks.BLOCK_UTILIZATION_MONTHLY_SQL),
