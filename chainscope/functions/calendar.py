@@ -93,3 +93,31 @@ def slash_label(month: Column | str) -> Column:
     return F.concat(
         F.split_part(m, F.lit("-"), F.lit(2)), F.lit("/"), F.split_part(m, F.lit("-"), F.lit(1))
     )
+
+
+def utc_month_key(ts: Column | str) -> Column:
+    """UTC calendar month of epoch seconds as the integer ``yyyy * 100 + MM``.
+
+    Grouping on this integer instead of the text label keeps per-row work
+    to integer arithmetic and makes the shuffle key a 4-byte int; the label
+    is produced once per group afterwards with :func:`month_key_label`.
+    """
+    d = utc_date(ts)
+    return F.year(d) * 100 + F.month(d)
+
+
+def month_key_label(key: Column | str) -> Column:
+    """``yyyy * 100 + MM`` back to the ``yyyy-MM`` label."""
+    k = _col(key)
+    return F.format_string("%04d-%02d", (k / 100).cast("int"), (k % 100).cast("int"))
+
+
+def agg_by_month(df, ts: str, *aggs: Column, keys: tuple = (), name: str = "month"):
+    """Aggregate ``df`` by the UTC month of ``ts`` (plus ``keys``).
+
+    Groups on the integer month key and labels the result ``yyyy-MM`` in
+    column ``name`` (first), followed by ``keys`` and the aggregates.
+    """
+    grouped = df.groupBy(utc_month_key(ts).alias("_month_key"), *keys).agg(*aggs)
+    rest = [c for c in grouped.columns if c != "_month_key"]
+    return grouped.select(month_key_label("_month_key").alias(name), *rest)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import utc_date, utc_month
+from chainscope.functions.calendar import agg_by_month, month_key_label, utc_date, utc_month_key
 from chainscope.functions.units import GWEI, WEI_PER_ETHER, WIDE, exact_sum, wide, wide_lit
 
 TX_COLUMNS = [
@@ -27,10 +27,10 @@ TX_COLUMNS = [
 
 def monthly_tx_count(tx: DataFrame) -> DataFrame:
     """Transactions per UTC month; any row with a timestamp counts."""
-    return (
-        tx.where(F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(F.count(F.lit(1)).alias("tx_count"))
+    return agg_by_month(
+        tx.where(F.col("block_timestamp").isNotNull()),
+        "block_timestamp",
+        F.count(F.lit(1)).alias("tx_count"),
     )
 
 
@@ -46,9 +46,12 @@ GROUP BY 1
 def monthly_avg_value(tx: DataFrame) -> DataFrame:
     """Mean value per UTC month in gwei, zero-value transfers included."""
     return (
-        tx.where(F.col("block_timestamp").isNotNull() & F.col("value").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(exact_sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        agg_by_month(
+            tx.where(F.col("block_timestamp").isNotNull() & F.col("value").isNotNull()),
+            "block_timestamp",
+            exact_sum("value").alias("_sum"),
+            F.count(F.lit(1)).alias("_n"),
+        )
         .select(
             "month",
             (F.col("_sum").cast("double") / F.col("_n") / F.lit(float(GWEI))).alias(
@@ -97,7 +100,7 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     carrying two role flags; a second, much smaller aggregation counts them.
     """
     dated = tx.where(F.col("block_timestamp").isNotNull()).select(
-        utc_month("block_timestamp").alias("month"), "from_address", "to_address"
+        utc_month_key("block_timestamp").alias("month"), "from_address", "to_address"
     )
     roles = dated.select(
         "month",
@@ -123,11 +126,12 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     named = known & (F.col("address") != "")
     # Every dated row emits a sender group, so every month keeps a row even
     # when its only addresses are empty.
-    return per_address.groupBy("month").agg(
+    counts = per_address.groupBy("month").agg(
         F.count(F.when(known & (F.col("sender") == 1), 1)).alias("senders"),
         F.count(F.when(named & (F.col("recipient") == 1), 1)).alias("recipients"),
         F.count(F.when(named, 1)).alias("active"),
     )
+    return counts.withColumn("month", month_key_label("month"))
 
 
 MONTHLY_ACTIVE_ADDRESSES_SQL = """
@@ -156,10 +160,10 @@ def approx_monthly_active_addresses(tx: DataFrame, rsd: float = 0.01) -> DataFra
     error near 1%, well inside a 5% bound.
     """
     dated = tx.where(F.col("block_timestamp").isNotNull())
-    return dated.groupBy(utc_month("block_timestamp").alias("month")).agg(
-        F.approx_count_distinct(F.col("from_address"), rsd)
-        .cast("double")
-        .alias("approx_senders"),
+    return agg_by_month(
+        dated,
+        "block_timestamp",
+        F.approx_count_distinct(F.col("from_address"), rsd).cast("double").alias("approx_senders"),
         F.approx_count_distinct(F.nullif(F.col("to_address"), F.lit("")), rsd)
         .cast("double")
         .alias("approx_recipients"),
@@ -175,7 +179,7 @@ def recipient_concentration(tx: DataFrame, k: int = 10) -> DataFrame:
     """
     per_recipient = (
         tx.where(F.col("block_timestamp").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"), "to_address")
+        .groupBy(utc_month_key("block_timestamp").alias("month"), "to_address")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     totals = per_recipient.groupBy("month").agg(F.sum("n").alias("tx_count"))
@@ -190,7 +194,7 @@ def recipient_concentration(tx: DataFrame, k: int = 10) -> DataFrame:
         )
     )
     return totals.join(top, "month").select(
-        "month",
+        month_key_label("month").alias("month"),
         F.col("tx_count").cast("bigint").alias("tx_count"),
         (F.col("top1") / F.col("tx_count")).alias("top1_share"),
         (F.col("top10") / F.col("tx_count")).alias("top10_share"),
@@ -339,8 +343,9 @@ def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
         & F.col("block_timestamp").isNotNull()
     )
     return (
-        rows.groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(
+        agg_by_month(
+            rows,
+            "block_timestamp",
             F.sum(wide("gas") * wide("gas_price")).cast(WIDE).alias("fee_ceiling_wei"),
             F.count(F.lit(1)).alias("tx_count"),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import utc_month
+from chainscope.functions.calendar import agg_by_month
 
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def block_utilization_monthly(blocks: DataFrame, full_ratio: float = 0.95) -> Da
         & F.col("timestamp").isNotNull()
         & (F.col("gas_limit") > 0)
     )
-    return b.groupBy(utc_month("timestamp").alias("month")).agg(
+    return agg_by_month(
+        b,
+        "timestamp",
         F.count(F.lit(1)).alias("blocks"),
         F.avg(F.col("gas_used") / F.col("gas_limit")).alias("avg_utilization"),
         F.count(F.when(_at_least(full_ratio), 1)).alias("full_blocks"),
@@ -95,7 +97,9 @@ def block_interval_monthly(blocks: DataFrame) -> DataFrame:
         & F.col("timestamp").isNotNull()
         & F.col("prev_timestamp").isNotNull()
     )
-    return iv.groupBy(utc_month("timestamp").alias("month")).agg(
+    return agg_by_month(
+        iv,
+        "timestamp",
         F.count(F.lit(1)).alias("intervals"),
         F.avg(F.col("timestamp") - F.col("prev_timestamp")).alias("avg_interval"),
         F.max(F.col("timestamp") - F.col("prev_timestamp")).alias("max_interval"),
@@ -119,7 +123,9 @@ def monthly_gas_used(blocks: DataFrame) -> DataFrame:
     b = distinct_blocks(blocks).where(
         F.col("gas_used").isNotNull() & F.col("timestamp").isNotNull()
     )
-    return b.groupBy(utc_month("timestamp").alias("month")).agg(
+    return agg_by_month(
+        b,
+        "timestamp",
         F.count(F.lit(1)).alias("blocks"),
         F.sum(F.col("gas_used").cast("decimal(38,0)")).cast("decimal(38,0)").alias("gas_used"),
         F.avg("gas_used").alias("avg_gas_used"),
@@ -145,9 +151,12 @@ def miner_monthly_size(blocks: DataFrame) -> DataFrame:
     b = distinct_blocks(blocks).where(
         F.col("miner").isNotNull() & F.col("size").isNotNull() & F.col("timestamp").isNotNull()
     )
-    return b.groupBy(utc_month("timestamp").alias("month"), "miner").agg(
+    return agg_by_month(
+        b,
+        "timestamp",
         F.count(F.lit(1)).alias("blocks"),
         F.sum(F.col("size").cast("decimal(38,0)")).cast("bigint").alias("total_size"),
+        keys=("miner",),
     )
 
 

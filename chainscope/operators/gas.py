@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import utc_month
+from chainscope.functions.calendar import agg_by_month
 from chainscope.functions.units import exact_sum, trunc_div
 
 
 def monthly_avg_gas_price(tx: DataFrame) -> DataFrame:
     """Mean gas price per UTC month in wei, every transaction weighing the same."""
-    return (
-        tx.where(F.col("block_timestamp").isNotNull() & F.col("gas_price").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(exact_sum("gas_price").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-        .select("month", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_gas_price"))
-    )
+    return agg_by_month(
+        tx.where(F.col("block_timestamp").isNotNull() & F.col("gas_price").isNotNull()),
+        "block_timestamp",
+        exact_sum("gas_price").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+    ).select("month", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_gas_price"))
 
 
 MONTHLY_AVG_GAS_PRICE_SQL = """
@@ -37,9 +37,11 @@ def gas_price_quantiles_monthly(tx: DataFrame, accuracy: int = 10000) -> DataFra
     """
     q = F.percentile_approx("gas_price", [0.5, 0.9, 0.99], accuracy)
     return (
-        tx.where(F.col("block_timestamp").isNotNull() & F.col("gas_price").isNotNull())
-        .groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(q.alias("q"))
+        agg_by_month(
+            tx.where(F.col("block_timestamp").isNotNull() & F.col("gas_price").isNotNull()),
+            "block_timestamp",
+            q.alias("q"),
+        )
         .select(
             "month",
             F.col("q")[0].cast("bigint").alias("p50"),
@@ -63,7 +65,9 @@ def contract_block_load(blocks: DataFrame, contracts: DataFrame) -> DataFrame:
         & F.col("gas_used").isNotNull()
         & F.col("timestamp").isNotNull()
     ).join(deploy_blocks, "number", "left_semi")
-    return counted.groupBy(utc_month("timestamp").alias("month")).agg(
+    return agg_by_month(
+        counted,
+        "timestamp",
         F.sum(trunc_div("difficulty", 10**7)).cast("bigint").alias("difficulty_scaled"),
         F.sum(trunc_div("gas_used", 10**4)).cast("bigint").alias("gas_used_scaled"),
     )

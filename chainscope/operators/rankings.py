@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import utc_month, utc_timestamp
+from chainscope.functions.calendar import month_key_label, utc_month, utc_month_key, utc_timestamp
 from chainscope.functions.units import WIDE, exact_sum, trunc_div
 from chainscope.operators.common import nonzero_value
 
@@ -59,11 +59,11 @@ def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) ->
         .agg(exact_sum("value").alias("total_wei"))
     )
     order = [F.col("total_wei").desc(), F.col("address")]
-    # An inner join with the distinct addresses has semi-join meaning here
-    # (both sides are unique per address) but keeps the join above the
-    # aggregate: Catalyst would push a left-semi join below it, which joins
-    # raw rows when the contract list is too large to broadcast.
-    top = sums.join(contract_addresses(contracts), "address").orderBy(*order).limit(k)
+    # Catalyst pushes this semi join below the aggregate only when the
+    # contract list is small enough to broadcast (filtering rows early);
+    # a larger list is joined after aggregation, on one row per recipient.
+    listed = contracts.where(F.col("address").isNotNull()).select("address")
+    top = sums.join(listed, "address", "left_semi").orderBy(*order).limit(k)
     return top.select(
         "address",
         "total_wei",
@@ -119,8 +119,9 @@ def contract_activity_span(tx: DataFrame, contracts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
         )
     )
-    # Inner join on distinct addresses: stays above the pre-aggregation.
-    called = pairs.join(contract_addresses(contracts), "address")
+    # Pushed below the pre-aggregation only when the list can be broadcast.
+    listed = contracts.where(F.col("address").isNotNull()).select("address")
+    called = pairs.join(listed, "address", "left_semi")
     return called.groupBy("address").agg(
         utc_timestamp(F.min("first")).alias("first_call"),
         utc_timestamp(F.max("last")).alias("last_call"),
@@ -162,7 +163,7 @@ def erc_token_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame
         tx.where(F.col("block_timestamp").isNotNull())
         .groupBy(
             F.col("to_address").alias("address"),
-            utc_month("block_timestamp").alias("month"),
+            utc_month_key("block_timestamp").alias("month"),
             "from_address",
         )
         .agg(F.count(F.lit(1)).alias("n"), exact_sum("value").alias("wei"))
@@ -172,7 +173,7 @@ def erc_token_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame
         F.sum("n").cast("bigint").alias("tx_count"),
         F.coalesce(F.sum("wei"), F.lit(0)).cast(WIDE).alias("total_wei"),
         F.countDistinct("from_address").alias("senders"),
-    )
+    ).withColumn("month", month_key_label("month"))
 
 
 ERC_TOKEN_MONTHLY_ACTIVITY_SQL = """
@@ -236,8 +237,9 @@ def top_contract_gas_correlation(
     traffic = (
         tx.where(F.col("block_timestamp").isNotNull())
         .join(F.broadcast(top), "to_address", "left_semi")
-        .groupBy("to_address", utc_month("block_timestamp").alias("month"))
+        .groupBy("to_address", utc_month_key("block_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("tx_count"))
+        .withColumn("month", month_key_label("month"))
     )
     paired = traffic.join(monthly_gas.select("month", "avg_gas_price"), "month")
     stats = paired.groupBy("to_address").agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import utc_month, utc_timestamp
+from chainscope.functions.calendar import month_key_label, utc_month_key, utc_timestamp
 from chainscope.functions.units import WEI_PER_ETHER, WIDE, exact_sum, trunc_div
 from chainscope.operators.common import nonzero_value
 
@@ -67,7 +67,9 @@ def _monthly_payments(tx: DataFrame) -> DataFrame:
     return (
         nonzero_value(tx)
         .where(F.col("block_timestamp").isNotNull())
-        .groupBy(F.col("to_address").alias("address"), utc_month("block_timestamp").alias("month"))
+        .groupBy(
+            F.col("to_address").alias("address"), utc_month_key("block_timestamp").alias("month")
+        )
         .agg(exact_sum("value").alias("wei"), F.count(F.lit(1)).alias("n"))
     )
 
@@ -83,7 +85,7 @@ def _shape_monthly(joined: DataFrame) -> DataFrame:
     ether = F.col("wei").cast("double") / F.lit(float(WEI_PER_ETHER))
     return agg.select(
         "category",
-        "month",
+        month_key_label("month").alias("month"),
         ether.alias("total_ether"),
         trunc_div("wei", WEI_PER_ETHER).alias("total_ether_whole"),
         "tx_count",
@@ -289,7 +291,7 @@ def scam_victim_counts(tx: DataFrame, registry: DataFrame) -> DataFrame:
         .where(F.col("block_timestamp").isNotNull())
         .select(
             F.col("to_address").alias("address"),
-            utc_month("block_timestamp").alias("month"),
+            utc_month_key("block_timestamp").alias("month"),
             "from_address",
         )
         .distinct()
@@ -301,6 +303,7 @@ def scam_victim_counts(tx: DataFrame, registry: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("category", "month")
         .agg(F.count("from_address").alias("victims"))
+        .withColumn("month", month_key_label("month"))
     )
 
 
