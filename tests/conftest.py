@@ -36,6 +36,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # A non-UTC session proves the calendar logic ignores the session zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
     )
