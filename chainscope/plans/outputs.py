@@ -60,6 +60,7 @@ def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFra
 
 
 def analysis_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all eleven ledger analyses into a new result folder; rows written each."""
     return run_all_analyses(spark, folder, new_work_dir(spark, "analysis_run"))
 
 
@@ -89,6 +90,8 @@ def ingest_by_month(tx: DataFrame, target: str, max_records_per_file: int = 5_00
 
 
 def ingest_transactions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Load transactions into a new month-partitioned table (run twice: a rerun
+    replaces, never appends) and return the table as stored."""
     target = new_work_dir(spark, "ingest_by_month")
     ingest_by_month(tables.transactions(spark, folder), target)
     # Running again into the same target must leave the same table.
@@ -186,6 +189,8 @@ def merge_registry_downloads(spark: SparkSession, snapshots: DataFrame, store_pa
 
 
 def registry_current_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the usable registry downloads, oldest first, into a new stored
+    table with one current row per scam entry."""
     return merge_registry_downloads(
         spark, tables.registry_snapshots(spark, folder), new_work_dir(spark, "registry_current")
     )
