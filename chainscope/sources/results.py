@@ -29,6 +29,31 @@ def read_keyed_results(
     ).where(F.col(value).isNotNull())
 
 
+# Any keyed line: a quoted key or a JSON list key, a tab or run of spaces,
+# then the value text (a number, a JSON list, or null).
+ANY_KEYED_LINE_PATTERN = r'^("[^"]*"|\[[^\]]*\])(?:\t| +)(.+)$'
+
+
+def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read keyed result files into (key, value) text columns.
+
+    The key loses its quotes (a list key such as ``["2017-10"]`` becomes
+    ``2017-10`` when it has one element); the value is kept as text so the
+    caller can cast it or parse it with ``from_json``.
+    """
+    text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
+    line = strip_one_cr("value")
+    matched = text.select(line.alias("line")).where(F.col("line").rlike(ANY_KEYED_LINE_PATTERN))
+    raw_key = F.regexp_extract("line", ANY_KEYED_LINE_PATTERN, 1)
+    key = F.when(
+        raw_key.startswith("["),
+        F.array_join(F.from_json(raw_key, "array<string>"), ","),
+    ).otherwise(F.regexp_replace(raw_key, '^"|"$', ""))
+    return matched.select(
+        key.alias("key"), F.trim(F.regexp_extract("line", ANY_KEYED_LINE_PATTERN, 2)).alias("value")
+    )
+
+
 def read_csv_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV result folder with a declared schema.
 
