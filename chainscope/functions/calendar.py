@@ -25,12 +25,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def unix_day(ts: Column | str) -> Column:
-    """Whole UTC days since 1970-01-01 (floor division, exact for longs)."""
-    t = _col(ts)
-    return (t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
-
-
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of epoch seconds, null when null or out of range."""
     day = F.floor(_col(ts) / F.lit(SECONDS_PER_DAY))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.calendar import month_range, utc_day_of_month
-from chainscope.functions.units import WEI_PER_ETHER, WIDE, exact_sum
+from chainscope.functions.units import WEI_PER_ETHER, exact_sum
 
 FORK_YEAR = 2017
 FORK_MONTH = 10

@@ -52,12 +52,6 @@ class VersionedTable:
         v = df.agg(F.max(VERSION)).first()[0]
         return int(v) if v is not None else 0
 
-    def applied_batches(self) -> set[str]:
-        df = self._all()
-        if df is None:
-            return set()
-        return {r[0] for r in df.select(BATCH).distinct().collect()}
-
     def current(self) -> DataFrame:
         """The latest version (empty with the declared schema if none)."""
         df = self._all()

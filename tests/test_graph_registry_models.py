@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chainscope.operators import graph
 from chainscope.operators import registry as reg
 from chainscope.plans import jobs, outputs
 from chainscope.sources import registry as reg_src
