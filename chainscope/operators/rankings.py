@@ -46,25 +46,39 @@ ORDER BY total_wei DESC, c.address LIMIT 10
 """
 
 
-def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k contracts by non-zero wei with their exact sum, ether and rank.
-
-    The semi join keeps each contract once however often it is listed; the
-    ranking uses the exact wei sum and the ether figure is truncated.  The
-    rank window runs over the k surviving rows only.
-    """
+def _top_nonzero_contracts(tx: DataFrame, contracts: DataFrame, k: int) -> DataFrame:
+    """Top-k contracts by exact non-zero wei received (address, total_wei)."""
     sums = (
         nonzero_value(tx)
         .groupBy(F.col("to_address").alias("address"))
         .agg(exact_sum("value").alias("total_wei"))
     )
-    order = [F.col("total_wei").desc(), F.col("address")]
     # Catalyst pushes this semi join below the aggregate only when the
     # contract list is small enough to broadcast (filtering rows early);
     # a larger list is joined after aggregation, on one row per recipient.
     listed = contracts.where(F.col("address").isNotNull()).select("address")
-    top = sums.join(listed, "address", "left_semi").orderBy(*order).limit(k)
-    return top.select(
+    return (
+        sums.join(listed, "address", "left_semi")
+        .orderBy(F.col("total_wei").desc(), F.col("address"))
+        .limit(k)
+    )
+
+
+def top_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The k contracts by non-zero wei received, shown as truncated ether.
+
+    A contract listed twice counts once; ranking uses the exact wei sum and
+    only the displayed figure is truncated (1999999999999999999 wei is 1).
+    """
+    top = _top_nonzero_contracts(tx, contracts, k)
+    return top.select("address", trunc_div("total_wei", 10**18).alias("total_ether"))
+
+
+def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The same top-k with the exact sum, the ether figure and the 1-based
+    rank; the rank window runs over the k surviving rows only."""
+    order = [F.col("total_wei").desc(), F.col("address")]
+    return _top_nonzero_contracts(tx, contracts, k).select(
         "address",
         "total_wei",
         trunc_div("total_wei", 10**18).alias("total_ether"),
@@ -72,11 +86,6 @@ def ranked_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) ->
     )
 
 
-def top_contracts_ether(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """The k contracts by non-zero wei received, shown as truncated ether."""
-    return ranked_contracts_ether(tx, contracts, k).orderBy("rank").select("address", "total_ether")
-
-
 TOP_CONTRACTS_ETHER_SQL = """
 WITH s AS (SELECT to_address AS address, sum(CAST(value AS HUGEINT)) AS total FROM eth_transactions
            WHERE value IS NOT NULL AND value <> 0 GROUP BY to_address)
