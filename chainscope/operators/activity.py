@@ -1,14 +1,15 @@
 """Transaction activity over time: counts, values, senders and recipients.
 
 All monthly keys are UTC ``yyyy-MM`` labels derived from epoch seconds (see
-``chainscope.functions.calendar``).  Aggregations group on the derived label,
-so Spark computes a partial aggregate in every task before the shuffle and
-the shuffle carries at most one row per task and month.
+``chainscope.functions.calendar``).  Aggregations group on an integer month
+key and format the label once per group, so Spark computes a partial
+aggregate in every task before the shuffle and the shuffle carries at most
+one row per task and month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainscope.functions.calendar import agg_by_month, month_key_label, utc_date, utc_month_key
@@ -183,7 +184,7 @@ def recipient_concentration(tx: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     totals = per_recipient.groupBy("month").agg(F.sum("n").alias("tx_count"))
-    w = _month_rank_window()
+    w = Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("to_address"))
     top = (
         per_recipient.withColumn("rk", F.row_number().over(w))
         .where(F.col("rk") <= k)
@@ -201,12 +202,6 @@ def recipient_concentration(tx: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _month_rank_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("to_address"))
-
-
 RECIPIENT_CONCENTRATION_SQL = """
 WITH c AS (
   SELECT strftime(DATE '1970-01-01' + CAST(block_timestamp // 86400 AS INTEGER), '%Y-%m') AS month,

@@ -178,10 +178,15 @@ def erc_token_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n"), exact_sum("value").alias("wei"))
     )
     joined = pre.join(contract_kinds(contracts), "address")
-    return joined.groupBy("month", "kind").agg(
+    # One row per (month, kind, sender) first, so the distinct-sender count
+    # is a plain count and no row expansion is needed.
+    per_sender = joined.groupBy("month", "kind", "from_address").agg(
+        F.sum("n").alias("n"), F.sum("wei").alias("wei")
+    )
+    return per_sender.groupBy("month", "kind").agg(
         F.sum("n").cast("bigint").alias("tx_count"),
         F.coalesce(F.sum("wei"), F.lit(0)).cast(WIDE).alias("total_wei"),
-        F.countDistinct("from_address").alias("senders"),
+        F.count("from_address").alias("senders"),
     ).withColumn("month", month_key_label("month"))
 
 
