@@ -61,21 +61,18 @@ def connected_components(tx: DataFrame, max_iterations: int = 100) -> DataFrame:
             .agg(F.min("label").alias("nlabel"))
         )
         stepped = labels.join(msgs, "address", "left").select(
-            "address", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "address",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         parent = stepped.select(F.col("address").alias("label"), F.col("label").alias("plabel"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "address", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        )
-        jumped = _checkpoint(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "address")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        jumped = _checkpoint(
+            stepped.join(parent, "label", "left").select(
+                "address", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            )
         )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("address", "label")
         if changed == 0:
             break
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
