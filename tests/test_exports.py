@@ -58,9 +58,13 @@ def py_csv_fields(line):
             return out
 
 
-def dirs():
-    root = os.environ["TEST_DATA_DIR"]
-    return [os.path.join(root, "sf0.01"), os.path.join(root, "odd")]
+FOLDERS = ["sf0.01", "odd"]
+
+
+def folder_path(name):
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), name)
 
 
 def lines_of(spark, folder):
@@ -92,16 +96,18 @@ def expected_rows(lines, kind):
 
 
 @pytest.mark.parametrize("which", ["transactions", "blocks", "contracts", "scams"])
-@pytest.mark.parametrize("folder", dirs(), ids=["sf0.01", "odd"])
-def test_readers_match_python(spark, folder, which):
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_readers_match_python(spark, folder_name, which):
+    folder = folder_path(folder_name)
     kind = export_text.KINDS[which]
     got = getattr(jobs, f"read_{which}_text")(spark, folder).orderBy("file", "line_no").collect()
     got = [tuple(int(v) if type(v).__name__ == "Decimal" else v for v in r) for r in got]
     assert got == expected_rows(lines_of(spark, folder), kind)
 
 
-@pytest.mark.parametrize("folder", dirs(), ids=["sf0.01", "odd"])
-def test_quarantine_and_audit_match_python(spark, folder):
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_quarantine_and_audit_match_python(spark, folder_name):
+    folder = folder_path(folder_name)
     want = []
     for file, line_no, line in lines_of(spark, folder):
         kind_name = re.match(r"^landing/([^/]+)/", file).group(1)
@@ -132,8 +138,9 @@ def test_quarantine_and_audit_match_python(spark, folder):
     assert all(r.clean_lines >= 0 for r in audit)
 
 
-@pytest.mark.parametrize("folder", dirs(), ids=["sf0.01", "odd"])
-def test_mixed_routing_matches_python(spark, folder):
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_mixed_routing_matches_python(spark, folder_name):
+    folder = folder_path(folder_name)
     widths = {5: "contracts", 7: "transactions", 8: "scams", 9: "blocks"}
     headers = {"block_number", "number", "address", "scam_id"}
     want = []
@@ -165,8 +172,9 @@ def py_registry(spark, folder):
     return sorted(usable), sorted(bad)
 
 
-@pytest.mark.parametrize("folder", dirs(), ids=["sf0.01", "odd"])
-def test_registry_snapshots_match_python(spark, folder):
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_registry_snapshots_match_python(spark, folder_name):
+    folder = folder_path(folder_name)
     usable, bad = py_registry(spark, folder)
     got = jobs.read_registry_snapshots(spark, folder).drop("fetched_at").collect()
     got = sorted(
