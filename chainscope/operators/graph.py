@@ -42,7 +42,7 @@ def undirected_edges(tx: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(tx: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Label every address with the smallest address of its connected group.
 
     Min-label propagation with pointer jumping: each round every vertex takes
@@ -75,6 +75,10 @@ def connected_components(tx: DataFrame, max_iterations: int = 100) -> DataFrame:
         labels = jumped.select("address", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(
+            f"connected components did not converge in {max_iterations} rounds"
+        )
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.select("address", F.col("label").alias("component")).join(
         sizes, "component"
