@@ -147,6 +147,8 @@ def pagerank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     return ranks.select("address", "rank")
 
 
