@@ -7,6 +7,8 @@ the caller passes a target.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,23 +72,25 @@ INGEST_SCHEMA = T.StructType(
 
 
 def ingest_by_month(tx: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> DataFrame:
-    """Write transactions partitioned by UTC month; a rerun replaces the table.
-
-    Rows are written straight from the scan tasks: each task sorts its own
-    rows by month and writes one file per month it holds, so no month is
-    ever gathered into a single task (a month is terabytes at full scale).
-    ``maxRecordsPerFile`` bounds file size.  Rows without a timestamp land
-    in the null partition.
+    """Store transactions as a table partitioned by UTC month; return it as stored.
+
+    Each run writes a complete new version of the table under ``target``
+    (partitioned by version, then month) and readers take the latest, so a
+    rerun leaves the same table rather than a doubled one, and no earlier
+    file is deleted.  Rows are written straight from the scan tasks: each
+    task sorts its own rows by month and writes one file per month it holds,
+    so no month is ever gathered into a single task (a month is terabytes at
+    full scale).  ``maxRecordsPerFile`` bounds file size.  Rows without a
+    timestamp land in the null month partition.
     """
-    spark = tx.sparkSession
+    store = ingest_store(tx.sparkSession, target)
     staged = tx.select(*TX_COLUMNS, utc_month("block_timestamp").alias("month"))
-    (
-        staged.write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("month")
-        .parquet(target)
-    )
-    return spark.read.schema(INGEST_SCHEMA).parquet(target).select(*INGEST_SCHEMA.fieldNames())
+    store.write_version(staged, f"run-{uuid.uuid4().hex}", maxRecordsPerFile=str(max_records_per_file))
+    return store.current()
+
+
+def ingest_store(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, INGEST_SCHEMA, [], partition_by=["month"])
 
 
 def ingest_transactions_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,22 +26,34 @@ BATCH = "batch"
 class VersionedTable:
     """A keyed table stored as successive full versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        # Extra partition columns inside each version (for example a month).
+        self.partition_by = list(partition_by)
 
     def _all(self) -> DataFrame | None:
-        full = T.StructType(
-            list(self.schema.fields)
-            + [T.StructField(VERSION, T.LongType()), T.StructField(BATCH, T.StringType())]
-        )
+        cols = list(self.schema.fields) + [
+            T.StructField(VERSION, T.LongType()),
+            T.StructField(BATCH, T.StringType()),
+        ]
+        cols += [
+            T.StructField(c, self.schema[c].dataType)
+            for c in self.partition_by
+            if c not in self.schema.fieldNames()
+        ]
         try:
-            df = self.spark.read.schema(full).parquet(self.path)
-            # Touch the files so a missing folder fails here, not later.
-            df.select(VERSION).limit(1).collect()
-            return df
+            # A missing folder fails here, when the reader resolves the path.
+            return self.spark.read.schema(T.StructType(cols)).parquet(self.path)
         except AnalysisException:
             return None
 
@@ -55,9 +67,9 @@ class VersionedTable:
     def current(self) -> DataFrame:
         """The latest version (empty with the declared schema if none)."""
         df = self._all()
-        if df is None:
+        v = df.agg(F.max(VERSION)).first()[0] if df is not None else None
+        if v is None:
             return self.spark.createDataFrame([], self.schema)
-        v = self.latest_version()
         return df.where(F.col(VERSION) == F.lit(v)).select(*self.schema.fieldNames())
 
     def has_batch(self, batch_id: str) -> bool:
@@ -66,14 +78,15 @@ class VersionedTable:
             return False
         return df.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count() > 0
 
-    def write_version(self, state: DataFrame, batch_id: str) -> None:
+    def write_version(self, state: DataFrame, batch_id: str, **options: str) -> None:
         v = self.latest_version() + 1
         (
             state.select(*self.schema.fieldNames())
             .withColumn(VERSION, F.lit(v).cast("bigint"))
             .withColumn(BATCH, F.lit(batch_id))
-            .write.mode("append")
-            .partitionBy(VERSION, BATCH)
+            .write.options(**options)
+            .mode("append")
+            .partitionBy(VERSION, BATCH, *self.partition_by)
             .parquet(self.path)
         )
 

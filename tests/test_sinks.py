@@ -64,3 +64,19 @@ def test_report_files_have_their_shapes(spark, sf_dir, tmp_path):
         assert not bad, (name, bad[:3])
     for name, job in outputs.LEDGER_ANALYSES.items():
         assert manifest[name] == job(spark, sf_dir).count()
+
+
+def test_ingest_rerun_leaves_the_same_table(spark, sf_dir, tmp_path):
+    from chainscope.functions.calendar import utc_month
+    from chainscope.sources import tables
+
+    tx = tables.transactions(spark, sf_dir)
+    target = str(tmp_path / "by_month")
+    first = outputs.ingest_by_month(tx, target)
+    want = tx.withColumn("month", utc_month("block_timestamp"))
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    second = outputs.ingest_by_month(tx, target)
+    assert second.count() == tx.count()
+    assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
+    months = {r.month for r in spark.read.parquet(target).select("month").distinct().collect()}
+    assert months == {r.month for r in want.select("month").distinct().collect()}
