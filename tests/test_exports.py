@@ -132,10 +132,25 @@ def test_quarantine_and_audit_match_python(spark, folder_name):
                 break
     got = [tuple(r) for r in jobs.export_line_quarantine(spark, folder).collect()]
     assert sorted(got) == sorted(want)
-    audit = jobs.export_line_audit(spark, folder).collect()
-    fails = sum(r.blank_lines + r.wrong_width_lines + r.bad_value_lines for r in audit)
-    assert fails == len(want)
-    assert all(r.clean_lines >= 0 for r in audit)
+    per_file = {}
+    for file, _, line in lines_of(spark, folder):
+        kind_name = re.match(r"^landing/([^/]+)/", file).group(1)
+        kind = export_text.KINDS[kind_name]
+        text = strip_cr(line)
+        f = py_csv_fields(text) if kind.quoted else text.split(",")
+        c = per_file.setdefault(file, {"kind": kind_name, "total": 0, "header": 0})
+        c["total"] += 1
+        c["header"] += f[0] == kind.header
+    for file, _, kind_name, reason, _, _ in want:
+        per_file[file][reason] = per_file[file].get(reason, 0) + 1
+    audit = {r.file: r for r in jobs.export_line_audit(spark, folder).collect()}
+    assert set(audit) == set(per_file)
+    for file, c in per_file.items():
+        a = audit[file]
+        fails = [c.get(k, 0) for k in ("blank", "wrong_width", "bad_value")]
+        assert (a.kind, a.total_lines, a.header_lines) == (c["kind"], c["total"], c["header"])
+        assert [a.blank_lines, a.wrong_width_lines, a.bad_value_lines] == fails
+        assert a.clean_lines == c["total"] - c["header"] - sum(fails)
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)

@@ -80,3 +80,18 @@ def test_ingest_rerun_leaves_the_same_table(spark, sf_dir, tmp_path):
     assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
     months = {r.month for r in spark.read.parquet(target).select("month").distinct().collect()}
     assert months == {r.month for r in want.select("month").distinct().collect()}
+
+
+def test_keyed_result_lines_format(spark, sf_dir):
+    lines = {r.month: r.line for r in outputs.keyed_result_lines(spark, sf_dir).collect()}
+    counts = {r.month: r.tx_count for r in jobs.monthly_tx_count(spark, sf_dir).collect()}
+    assert lines == {m: f'"{m}"\t{n}' for m, n in counts.items()}
+
+
+def test_ranking_lines_follow_the_rankings(spark, sf_dir):
+    got = {(r.ranking, r.rank): r.line for r in outputs.ranking_lines(spark, sf_dir).collect()}
+    contracts = jobs.top_contracts_ether(spark, sf_dir).collect()
+    miners = jobs.top_miners(spark, sf_dir).collect()
+    want = {("contracts", i + 1): f"{r.address},{r.total_ether}" for i, r in enumerate(contracts)}
+    want.update({("miners", i + 1): f"{r.miner} - {r.total_size}" for i, r in enumerate(miners)})
+    assert got == want
