@@ -265,8 +265,9 @@ def top_contract_gas_correlation(
     corr = F.when(
         (F.col("months") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("r")
     )
+    # ``stats`` has at most k rows (one per top address), so it broadcasts.
     return (
-        top.join(stats, "to_address", "left")
+        top.join(F.broadcast(stats), "to_address", "left")
         .select(
             F.col("to_address").alias("address"),
             F.coalesce("months", F.lit(0)).cast("bigint").alias("months"),
