@@ -17,8 +17,6 @@ from chainscope.functions.calendar import month_key_label, utc_month_key, utc_ti
 from chainscope.functions.units import WEI_PER_ETHER, WIDE, exact_sum, trunc_div
 from chainscope.operators.common import nonzero_value
 
-SCAM_COLUMNS = ["scam_id", "name", "url", "coin", "category", "subcategory", "address", "status"]
-
 
 def recode_category(c: str = "category"):
     """The registry's older spelling ``Scam`` reads ``Scamming`` (exact match)."""
