@@ -52,8 +52,13 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
     member.  Pointer jumping shortens long chains to logarithmic rounds.
     """
     vertices = address_vertices(tx)
-    edges = _checkpoint(undirected_edges(tx))
-    labels = _checkpoint(vertices.select(F.col("address"), F.col("address").alias("label")))
+    # Edges stay hash-partitioned by source and cached; labels are kept
+    # partitioned by address, so the message join moves neither side.
+    edges = _by_key(_checkpoint(undirected_edges(tx)), "src")
+    labels = _by_key(
+        _checkpoint(vertices.select(F.col("address"), F.col("address").alias("label"))), "address"
+    )
+    cached = labels
     for _ in range(max_iterations):
         msgs = (
             edges.join(labels.withColumnRenamed("address", "src"), "src")
@@ -66,12 +71,18 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
             F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         parent = stepped.select(F.col("address").alias("label"), F.col("label").alias("plabel"))
-        jumped = _checkpoint(
-            stepped.join(parent, "label", "left").select(
-                "address", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
-            )
+        jumped = _by_key(
+            _checkpoint(
+                stepped.join(parent, "label", "left").select(
+                    "address", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
+                )
+            ),
+            "address",
         )
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        # The new round is checkpointed, so the previous one can be released.
+        cached.unpersist()
+        cached = jumped
         labels = jumped.select("address", "label")
         if changed == 0:
             break
@@ -79,12 +90,20 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
         raise RuntimeError(
             f"connected components did not converge in {max_iterations} rounds"
         )
+    edges.unpersist()
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.select("address", F.col("label").alias("component")).join(
         sizes, "component"
     ).select("address", "component", "size")
 
 
+def _by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` into the session's shuffle partition count
+    and cache, so later joins on ``key`` find both sides co-partitioned."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).cache()
+
+
 def pagerank(
     tx: DataFrame,
     damping: float = 0.85,
@@ -96,18 +115,26 @@ def pagerank(
 
     Solves r(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + D/N), where D is the
     total rank of vertices without out-edges, by power iteration until the
-    L1 change is below ``tolerance``.  Ranks sum to 1.  Each iteration is
-    one join and one aggregation of the edge list plus a single aggregate
-    (rank change and dangling mass together) read on the driver; the rank
-    table is cached and checkpointed every ``checkpoint_every`` iterations.
+    L1 change is below ``tolerance``.  Ranks sum to 1.
+
+    The weighted edge list is checkpointed once, then hash-partitioned by
+    source and cached; the rank table is kept hash-partitioned by address
+    with the same partition count.  Each iteration therefore joins edges
+    and ranks without moving either, and only the per-destination partial
+    sums are shuffled.  The rank table is checkpointed every
+    ``checkpoint_every`` iterations to cut lineage; the driver reads one
+    aggregate per iteration (rank change and dangling mass together).
     """
     vertices = address_vertices(tx)
     edges = tx.where(
         (F.col("to_address") != "") & (F.col("from_address") != F.col("to_address"))
     ).select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _checkpoint(
-        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    weighted = _by_key(
+        _checkpoint(
+            edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+        ),
+        "src",
     )
     flagged = _checkpoint(
         vertices.join(out_deg.withColumnRenamed("src", "address"), "address", "left").select(
@@ -117,7 +144,11 @@ def pagerank(
     n = flagged.count()
     if n == 0:
         return flagged.select("address", F.lit(None).cast("double").alias("rank"))
-    ranks = flagged.select("address", "dangling", F.lit(1.0 / n).alias("rank")).cache()
+    ranks = _by_key(flagged.select("address", "dangling", F.lit(1.0 / n).alias("rank")), "address")
+    # Cached rounds since the last checkpoint.  Releasing a cached parent
+    # would invalidate its cached children, so rounds are released only
+    # once a checkpoint has cut the lineage.
+    held = [ranks]
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for i in range(1, max_iterations + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -126,29 +157,31 @@ def pagerank(
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
-        new = (
-            ranks.join(contrib, "address", "left")
-            .select(
-                "address",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                F.abs(
-                    F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) - F.col("rank")
-                ).alias("delta"),
-            )
+        value = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        new = ranks.join(contrib, "address", "left").select(
+            "address",
+            "dangling",
+            value.alias("rank"),
+            F.abs(value - F.col("rank")).alias("delta"),
         )
-        new = (_checkpoint(new) if i % checkpoint_every == 0 else new).cache()
+        cut = i % checkpoint_every == 0
+        new = _by_key(_checkpoint(new), "address") if cut else new.cache()
         stats = new.agg(
             F.sum("delta").alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
         ).first()
-        ranks.unpersist()
-        ranks = new.select("address", "dangling", "rank")
+        if cut:
+            for old in held:
+                old.unpersist()
+            held = []
+        held.append(new)
+        ranks = new
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
+    weighted.unpersist()
     return ranks.select("address", "rank")
 
 
