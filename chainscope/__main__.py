@@ -28,6 +28,7 @@ def available() -> dict:
                 callable(fn)
                 and getattr(fn, "__module__", "") == module.__name__
                 and not name.startswith("_")
+                and fn.__code__.co_argcount == 2
                 and fn.__code__.co_varnames[:2] == ("spark", "folder")
             ):
                 found[name] = fn
