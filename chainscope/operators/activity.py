@@ -364,3 +364,40 @@ FROM eth_transactions
 WHERE gas IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL
 GROUP BY 1
 """
+
+
+def monthly_new_addresses(tx: DataFrame) -> DataFrame:
+    """Addresses seen for the first time per UTC month (as sender or recipient).
+
+    Each address's first appearance is a partially aggregated minimum over
+    its rows (a hot address costs one row per task), then first months are
+    counted.  The empty recipient is not an address.
+    """
+    dated = tx.where(F.col("block_timestamp").isNotNull())
+    appearances = dated.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("from_address").alias("address"), F.col("block_timestamp").alias("ts")),
+                F.struct(F.col("to_address").alias("address"), F.col("block_timestamp").alias("ts")),
+            )
+        ).alias("a")
+    ).select("a.*")
+    first_seen = (
+        appearances.where(F.col("address").isNotNull() & (F.col("address") != ""))
+        .groupBy("address")
+        .agg(F.min("ts").alias("first_ts"))
+    )
+    return agg_by_month(first_seen, "first_ts", F.count(F.lit(1)).alias("new_addresses"))
+
+
+MONTHLY_NEW_ADDRESSES_SQL = """
+WITH a AS (
+  SELECT from_address AS address, block_timestamp AS ts FROM eth_transactions
+  WHERE block_timestamp IS NOT NULL
+  UNION ALL
+  SELECT to_address, block_timestamp FROM eth_transactions WHERE block_timestamp IS NOT NULL
+), f AS (SELECT address, min(ts) AS ts FROM a WHERE address IS NOT NULL AND address <> '' GROUP BY address)
+SELECT strftime(DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER), '%Y-%m') AS month,
+       count(*) AS new_addresses
+FROM f GROUP BY 1
+"""

@@ -109,3 +109,47 @@ SELECT p.period, count(t.block_timestamp) AS tx_count,
 FROM p LEFT JOIN eth_transactions t ON t.block_timestamp >= p.lo AND t.block_timestamp < p.hi
 GROUP BY p.period
 """
+
+
+def fork_block_before_after(
+    blocks: DataFrame, fork_ts: int = FORK_TS, window_seconds: int = FORK_WINDOW_SECONDS
+) -> DataFrame:
+    """Block-side view of a fork: blocks, mean gas used, utilisation and
+    difficulty in equal windows before and after the fork instant.
+
+    Blocks count once per number; the window is an epoch range on the block
+    timestamp, pushed into the scan.  Always two rows.
+    """
+    lo, hi = fork_ts - window_seconds, fork_ts + window_seconds
+    rows = blocks.where(
+        (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+    ).dropDuplicates(["number"])
+    period = F.when(F.col("timestamp") < F.lit(fork_ts), F.lit("before")).otherwise(F.lit("after"))
+    agg = rows.groupBy(period.alias("period")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.avg("gas_used").alias("avg_gas_used"),
+        F.avg(F.when(F.col("gas_limit") > 0, F.col("gas_used") / F.col("gas_limit"))).alias(
+            "avg_utilization"
+        ),
+        F.avg("difficulty").alias("avg_difficulty"),
+    )
+    periods = blocks.sparkSession.createDataFrame([("before",), ("after",)], "period string")
+    return periods.join(agg, "period", "left").select(
+        "period",
+        F.coalesce("blocks", F.lit(0)).cast("bigint").alias("blocks"),
+        "avg_gas_used",
+        "avg_utilization",
+        "avg_difficulty",
+    )
+
+
+FORK_BLOCK_BEFORE_AFTER_SQL = """
+WITH b AS (SELECT DISTINCT ON (number) * FROM eth_blocks
+           WHERE timestamp >= 1506902400 AND timestamp < 1509321600),
+p(period, lo, hi) AS (VALUES ('before', 1506902400, 1508112000), ('after', 1508112000, 1509321600))
+SELECT p.period, count(b.number) AS blocks, avg(b.gas_used) AS avg_gas_used,
+       avg(CASE WHEN b.gas_limit > 0 THEN b.gas_used / b.gas_limit END) AS avg_utilization,
+       avg(b.difficulty) AS avg_difficulty
+FROM p LEFT JOIN b ON b.timestamp >= p.lo AND b.timestamp < p.hi
+GROUP BY p.period
+"""

@@ -422,3 +422,13 @@ def scam_income_by_status_at_payment(spark: SparkSession, folder: str) -> DataFr
         t.scam_registry(spark, folder),
         reg.registry_status_history(entries),
     )
+
+
+def monthly_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses seen for the first time per UTC month (sender or recipient)."""
+    return activity.monthly_new_addresses(t.transactions(spark, folder))
+
+
+def fork_block_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks, mean gas used, utilisation and difficulty in 14-day windows around the fork."""
+    return forks.fork_block_before_after(t.blocks(spark, folder))

@@ -36,6 +36,8 @@ CASES = [
     (jobs.fork_daily_activity, forks.FORK_DAILY_ACTIVITY_SQL),
     (jobs.fork_top_recipients, forks.FORK_TOP_RECIPIENTS_SQL),
     (jobs.fork_before_after, forks.FORK_BEFORE_AFTER_SQL),
+    (jobs.fork_block_before_after, forks.FORK_BLOCK_BEFORE_AFTER_SQL),
+    (jobs.monthly_new_addresses, activity.MONTHLY_NEW_ADDRESSES_SQL),
     (jobs.scam_addresses, scams.SCAM_ADDRESSES_SQL),
     (jobs.scam_monthly, scams.SCAM_MONTHLY_SQL),
     (jobs.scam_monthly_distinct, scams.SCAM_MONTHLY_DISTINCT_SQL),
