@@ -230,13 +230,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``line_class`` is header, blank, wrong_width, bad_value or clean; the
     checks apply in that order, splitting as the folder's reader splits.
+    The fields are split once, in their own projection, and every check
+    reads that array.
     """
-    text = strip_one_cr("line")
-    kind = folder_kind("file")
+    split = F.when(folder_kind("file") == F.lit(SCAMS.name), split_quoted("text")).otherwise(
+        split_plain("text")
+    )
+    staged = lines.select(
+        "file", "line_no", "line", strip_one_cr("line").alias("text")
+    ).select("file", "line_no", "line", "text", folder_kind("file").alias("kind"), split.alias("f"))
+    f, text, kind = F.col("f"), F.col("text"), F.col("kind")
     cls = F.lit(None).cast("string")
     bad_col = F.lit(None).cast("string")
     for name, k in KINDS.items():
-        f = _fields(k, text)
         first_bad = F.lit(None).cast("string")
         for i in reversed(range(k.width)):
             c = k.columns[i]
@@ -252,11 +258,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         cls = F.when(kind == name, this_cls).otherwise(cls)
         bad_col = F.when((kind == name) & (this_cls == "bad_value"), first_bad).otherwise(bad_col)
     unknown = F.when(text == F.lit(""), F.lit("blank")).otherwise(F.lit("wrong_width"))
-    return lines.select(
+    return staged.select(
         "file",
         "line_no",
         "line",
-        kind.alias("kind"),
+        "kind",
         F.coalesce(cls, unknown).alias("line_class"),
         bad_col.alias("column"),
     )
