@@ -73,3 +73,14 @@ def parse_bool(field: Column) -> Column:
 
 def bool_ok(field: Column) -> Column:
     return parse_bool(field).isNotNull()
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    ``body`` maps a Column (a lambda variable holding ``value``) to a
+    Column.  Going through ``transform`` over a one-element array binds the
+    value to a variable, so an expensive expression such as a line split
+    is not copied into every place that reads it.
+    """
+    return F.transform(F.array(value), body)[0]

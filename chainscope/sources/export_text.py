@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.parsing import (
+    bind,
     bool_ok,
     number_ok,
     parse_bool,
@@ -136,14 +137,15 @@ def read_export(lines: DataFrame, kind: ExportKind, by_folder: bool = True) -> D
     keep = [c for c in ("file", "line_no") if c in lines.columns]
     if by_folder:
         lines = lines.where(F.col("file").startswith(f"landing/{kind.name}/"))
-    rows = lines.select(*keep, _fields(kind, strip_one_cr("line")).alias("f"))
-    kept = rows.where(
-        (F.size("f") == kind.width) & (F.get(F.col("f"), 0) != F.lit(kind.header))
-    )
-    return kept.select(
-        *keep,
-        *[_typed(kind, F.col("f"), i, c) for i, c in enumerate(kind.columns)],
-    )
+
+    def parse(f: Column) -> Column:
+        kept = (F.size(f) == kind.width) & (F.get(f, 0) != F.lit(kind.header))
+        return F.struct(
+            kept.alias("_kept"), *[_typed(kind, f, i, c) for i, c in enumerate(kind.columns)]
+        )
+
+    rows = lines.select(*keep, bind(_fields(kind, strip_one_cr("line")), parse).alias("r"))
+    return rows.where(F.col("r._kept")).select(*keep, *[f"r.{c}" for c in kind.columns])
 
 
 def read_text_lines(spark, paths) -> DataFrame:
@@ -214,32 +216,22 @@ def read_mixed_export(lines: DataFrame) -> DataFrame:
     Quotes are ignored here, so a quoted scam line with a comma inside a
     field may be routed to another table; that is the defined behaviour.
     """
-    f = split_plain(strip_one_cr("line"))
-    n = F.size(f)
-    kind = F.lit(None).cast("string")
-    for width, name in _WIDTH_TO_KIND.items():
-        kind = F.when(n == width, F.lit(name)).otherwise(kind)
-    routed = lines.select("file", "line_no", kind.alias("kind"), F.get(f, 0).alias("first"))
-    return routed.where(
-        F.col("kind").isNotNull() & ~F.col("first").isin(*_HEADERS)
-    ).select("file", "line_no", "kind")
 
+    def route(f: Column) -> Column:
+        n = F.size(f)
+        kind = F.lit(None).cast("string")
+        for width, name in _WIDTH_TO_KIND.items():
+            kind = F.when(n == width, F.lit(name)).otherwise(kind)
+        return F.struct(kind.alias("kind"), F.get(f, 0).alias("first"))
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each export line with its folder kind, class and first bad column.
+    routed = lines.select("file", "line_no", bind(split_plain(strip_one_cr("line")), route).alias("r"))
+    return routed.where(
+        F.col("r.kind").isNotNull() & ~F.col("r.first").isin(*_HEADERS)
+    ).select("file", "line_no", F.col("r.kind").alias("kind"))
 
-    ``line_class`` is header, blank, wrong_width, bad_value or clean; the
-    checks apply in that order, splitting as the folder's reader splits.
-    The fields are split once, in their own projection, and every check
-    reads that array.
-    """
-    split = F.when(folder_kind("file") == F.lit(SCAMS.name), split_quoted("text")).otherwise(
-        split_plain("text")
-    )
-    staged = lines.select(
-        "file", "line_no", "line", strip_one_cr("line").alias("text")
-    ).select("file", "line_no", "line", "text", folder_kind("file").alias("kind"), split.alias("f"))
-    f, text, kind = F.col("f"), F.col("text"), F.col("kind")
+
+def _classify(f: Column, text: Column, kind: Column) -> Column:
+    """struct(line_class, column) for one line's split fields ``f``."""
     cls = F.lit(None).cast("string")
     bad_col = F.lit(None).cast("string")
     for name, k in KINDS.items():
@@ -258,14 +250,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         cls = F.when(kind == name, this_cls).otherwise(cls)
         bad_col = F.when((kind == name) & (this_cls == "bad_value"), first_bad).otherwise(bad_col)
     unknown = F.when(text == F.lit(""), F.lit("blank")).otherwise(F.lit("wrong_width"))
-    return staged.select(
-        "file",
-        "line_no",
-        "line",
-        "kind",
-        F.coalesce(cls, unknown).alias("line_class"),
-        bad_col.alias("column"),
-    )
+    return F.struct(F.coalesce(cls, unknown).alias("line_class"), bad_col.alias("column"))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Each export line with its folder kind, class and first bad column.
+
+    ``line_class`` is header, blank, wrong_width, bad_value or clean; the
+    checks apply in that order, splitting as the folder's reader splits.
+    The split array is bound once per line with a higher-order function
+    (``transform`` over a one-element array), so the many checks that read
+    it do not each split the line again.
+    """
+    text = strip_one_cr("line")
+    kind = folder_kind("file")
+    split = F.when(kind == F.lit(SCAMS.name), split_quoted(text)).otherwise(split_plain(text))
+    verdict = bind(split, lambda f: _classify(f, text, kind))
+    return lines.select(
+        "file", "line_no", "line", kind.alias("kind"), verdict.alias("v")
+    ).select("file", "line_no", "line", "kind", "v.line_class", "v.column")
 
 
 FAILURES = ("blank", "wrong_width", "bad_value")
