@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainscope import schemas
-from chainscope.functions.calendar import utc_hour_start, utc_month
+from chainscope.functions.calendar import utc_month
 from chainscope.functions.units import WIDE
 from chainscope.operators.activity import TX_COLUMNS
 from chainscope.operators.common import nonzero_value
@@ -149,16 +149,19 @@ HOURLY = T.StructType(
 def hourly_gas_price_stream(stream: DataFrame, store_path: str, checkpoint: str) -> None:
     """Running hourly count and exact gas-price sum, by block time.
 
-    The hour is derived from epoch seconds (UTC), and the updated hours of
-    each micro-batch replace their stored rows.
+    Tumbling one-hour event-time windows over the block time (hour windows
+    are aligned to the epoch, so they are UTC hours in any session zone).
+    No watermark is set, so a late row still updates its hour; the updated
+    hours of each micro-batch replace their stored rows.
     """
     hourly = (
         stream.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
-        .groupBy(utc_hour_start("block_timestamp").alias("window_start"))
+        .groupBy(F.window(F.timestamp_seconds("block_timestamp"), "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
             F.sum(F.col("gas_price").cast(WIDE)).cast(WIDE).alias("gas_price_sum"),
         )
+        .select(F.col("w.start").alias("window_start"), "tx_count", "gas_price_sum")
     )
 
     def sink(batch: DataFrame, epoch: int) -> None:
