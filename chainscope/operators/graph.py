@@ -1,14 +1,15 @@
 """Graph analyses over who pays whom, as iterative DataFrame jobs.
 
-Vertices are addresses; edges come from transaction rows.  Each iteration
-is a join of the edge list with the current vertex state followed by a
-partially aggregated group-by, so per-iteration cost is one shuffle of the
-edges.  Edge lists are deduplicated first, so a pair that transacts a
-million times is one edge.  Iterations cut their lineage with
+Vertices are addresses; edges come from transaction rows.  Edge lists are
+deduplicated first, so a pair that transacts a million times is one edge.
+The edge list is then hash-partitioned by source and cached, and the
+vertex state is kept hash-partitioned by address, so each iteration joins
+the two without moving the edges and shuffles only the per-destination
+partial aggregates.  Iterations cut their lineage with
 ``DataFrame.checkpoint()`` (reliable storage under the session's checkpoint
-folder), so a lost executor recomputes one iteration, not the whole chain.
-The loop on the driver only reads a single number per iteration (how many
-labels changed, or the total rank change).
+folder), so a lost executor recomputes a few iterations, not the whole
+chain.  The loop on the driver only reads a single aggregate per iteration
+(whether any label changed, or the total rank change).
 """
 
 from __future__ import annotations
