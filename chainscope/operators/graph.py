@@ -25,6 +25,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` into the session's shuffle partition count
+    and cache, so later joins on ``key`` find both sides co-partitioned."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).cache()
+
+
 def address_vertices(tx: DataFrame) -> DataFrame:
     """All senders and all non-empty recipients, once each."""
     senders = tx.select(F.col("from_address").alias("address"))
@@ -98,13 +105,6 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
     ).select("address", "component", "size")
 
 
-def _by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` into the session's shuffle partition count
-    and cache, so later joins on ``key`` find both sides co-partitioned."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).cache()
-
-
 def pagerank(
     tx: DataFrame,
     damping: float = 0.85,
@@ -193,12 +193,15 @@ def taint_hops(tx: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
     distinct non-zero payment edges and keeps addresses not reached before.
     Seeds themselves are excluded from the result.
     """
-    edges = _checkpoint(
-        tx.where(
-            F.col("value").isNotNull() & (F.col("value") != 0) & (F.col("to_address") != "")
-        )
-        .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
-        .distinct()
+    edges = _by_key(
+        _checkpoint(
+            tx.where(
+                F.col("value").isNotNull() & (F.col("value") != 0) & (F.col("to_address") != "")
+            )
+            .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
+            .distinct()
+        ),
+        "src",
     )
     seed_set = seeds.select(F.col("address")).where(F.col("address").isNotNull()).distinct()
     visited = _checkpoint(seed_set.select("address", F.lit(0).alias("hops")))
@@ -215,4 +218,5 @@ def taint_hops(tx: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
             visited.unionByName(reached.select("address", F.lit(hop).alias("hops")))
         )
         frontier = reached
+    edges.unpersist()
     return visited.where(F.col("hops") >= 1).select("address", F.col("hops").cast("int"))
