@@ -218,3 +218,70 @@ def registry_status_history(spark: SparkSession, folder: str) -> DataFrame:
     store = VersionedTable(spark, new_work_dir(spark, "registry_history"), HISTORY, ["scam_id", "valid_from"])
     store.replace(history, "full")
     return store.current()
+
+
+def _write_and_reread(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the stored table."""
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated transaction table to a new folder and return it."""
+    return _write_and_reread(jobs.dedupe_transactions(spark, folder), new_work_dir(spark, "deduped"))
+
+
+def split_export_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Split raw export lines, in one pass, into failing lines (with reason
+    and column) and passing lines (headers included) for the readers.
+
+    Both outcomes go to one Parquet folder at ``path`` partitioned by
+    ``outcome`` (``quarantine`` or ``passing``), so each line is classified
+    once and written once.  Returns the stored quarantine table.
+    """
+    from chainscope.sources import export_text
+
+    classified = export_text.classify_lines(lines)
+    failing = F.col("line_class").isin(*export_text.FAILURES)
+    (
+        classified.select(
+            "file",
+            "line_no",
+            "kind",
+            F.when(failing, F.col("line_class")).alias("reason"),
+            "column",
+            "line",
+            F.when(failing, F.lit("quarantine")).otherwise(F.lit("passing")).alias("outcome"),
+        )
+        .write.partitionBy("outcome")
+        .parquet(path)
+    )
+    stored = lines.sparkSession.read.parquet(path)
+    return stored.where(F.col("outcome") == "quarantine").select(
+        "file", "line_no", "kind", "reason", "column", "line"
+    )
+
+
+def export_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw export lines to a new folder split into quarantine and
+    passing lines; return the quarantine table as stored."""
+    return split_export_lines(tables.export_lines(spark, folder), new_work_dir(spark, "export_lines"))
+
+
+def registry_snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unusable registry downloads to a quarantine table; return it."""
+    bad = reg_src.registry_snapshot_quarantine(tables.registry_snapshots(spark, folder))
+    return _write_and_reread(bad, new_work_dir(spark, "registry_quarantine"))
+
+
+def read_mixed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Route every raw export line to a table by its field count, writing one
+    table per kind (a folder partition per kind); return the routing."""
+    from chainscope.sources import export_text
+
+    routed = export_text.read_mixed_export(tables.export_lines(spark, folder))
+    stored = _write_and_reread(routed, new_work_dir(spark, "mixed_export"), partition_by=("kind",))
+    return stored.select("file", "line_no", "kind")

@@ -95,3 +95,30 @@ def test_ranking_lines_follow_the_rankings(spark, sf_dir):
     want = {("contracts", i + 1): f"{r.address},{r.total_ether}" for i, r in enumerate(contracts)}
     want.update({("miners", i + 1): f"{r.miner} - {r.total_size}" for i, r in enumerate(miners)})
     assert got == want
+
+
+def _same_rows(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_written_results_equal_their_jobs(spark, sf_dir):
+    _same_rows(outputs.dedupe_transactions(spark, sf_dir), jobs.dedupe_transactions(spark, sf_dir))
+    _same_rows(outputs.read_mixed_export(spark, sf_dir), jobs.read_mixed_export(spark, sf_dir))
+    _same_rows(
+        outputs.registry_snapshot_quarantine(spark, sf_dir),
+        jobs.registry_snapshot_quarantine(spark, sf_dir),
+    )
+    _same_rows(outputs.export_line_quarantine(spark, sf_dir), jobs.export_line_quarantine(spark, sf_dir))
+
+
+def test_quarantine_and_passing_lines_cover_the_export(spark, sf_dir, tmp_path):
+    from chainscope.sources import tables
+
+    lines = tables.export_lines(spark, sf_dir)
+    quarantine = outputs.split_export_lines(lines, str(tmp_path / "split"))
+    _same_rows(quarantine, jobs.export_line_quarantine(spark, sf_dir))
+    stored = spark.read.parquet(str(tmp_path / "split"))
+    assert stored.count() == lines.count()
+    passing = stored.where(F.col("outcome") == "passing").select("file", "line_no", "line")
+    assert passing.join(quarantine, ["file", "line_no"]).count() == 0
+    _same_rows(passing.unionByName(quarantine.select("file", "line_no", "line")), lines)
