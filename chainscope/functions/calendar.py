@@ -103,7 +103,9 @@ def utc_month_key(ts: Column | str) -> Column:
 def month_key_label(key: Column | str) -> Column:
     """``yyyy * 100 + MM`` back to the ``yyyy-MM`` label."""
     k = _col(key)
-    return F.format_string("%04d-%02d", (k / 100).cast("int"), (k % 100).cast("int"))
+    return F.when(
+        k.isNotNull(), F.format_string("%04d-%02d", (k / 100).cast("int"), (k % 100).cast("int"))
+    )
 
 
 def agg_by_month(df, ts: str, *aggs: Column, keys: tuple = (), name: str = "month"):
