@@ -31,26 +31,37 @@ def transaction_stream(
     return reader.parquet(source)
 
 
-def _run(writer) -> None:
+def _run(writer, trigger: dict | None = None):
+    """Start the query.
+
+    With no ``trigger`` the query processes everything available and stops
+    (``availableNow``), which suits scheduled runs; a later run resumes from
+    the checkpoint.  With a trigger such as ``{"processingTime": "1 minute"}``
+    the query keeps running and is returned to the caller to manage.
+    """
+    if trigger is not None:
+        return writer.trigger(**trigger).start()
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return None
 
 
-def ingest_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
+def ingest_stream(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
     """Append every streamed row to a Parquet table exactly once.
 
     The file sink records committed files in ``target/_spark_metadata``, and
     readers of ``target`` see only committed files, so a restart from the
     checkpoint neither loses nor duplicates rows.
     """
-    _run(
+    return _run(
         stream.select(*TX_COLUMNS)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", target)
-        .outputMode("append")
+        .outputMode("append"),
+        trigger,
     )
 
 
@@ -63,7 +74,12 @@ MONTHLY = T.StructType(
 )
 
 
-def monthly_count_stream(stream: DataFrame, store_path: str, checkpoint: str) -> None:
+def monthly_count_stream(
+    stream: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Maintain stored monthly counts from a stream.
 
     The streaming aggregation keeps one running count per month in the state
@@ -80,10 +96,11 @@ def monthly_count_stream(stream: DataFrame, store_path: str, checkpoint: str) ->
         store = VersionedTable(batch.sparkSession, store_path, MONTHLY, ["month"])
         store.upsert(batch, f"epoch-{epoch}")
 
-    _run(
+    return _run(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(sink),
+        trigger,
     )
 
 
@@ -102,7 +119,13 @@ ALERT_COLUMNS = [
 ]
 
 
-def scam_alert_stream(stream: DataFrame, registry: DataFrame, target: str, checkpoint: str) -> None:
+def scam_alert_stream(
+    stream: DataFrame,
+    registry: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Append one alert per (incoming paying row, registry entry listing its recipient).
 
     A stream-static join: the registry's distinct (entry, address) pairs are
@@ -112,11 +135,12 @@ def scam_alert_stream(stream: DataFrame, registry: DataFrame, target: str, check
         F.col("address").alias("to_address"), "scam_id", "category"
     )
     alerts = nonzero_value(stream).join(entries, "to_address").select(*ALERT_COLUMNS)
-    _run(
+    return _run(
         alerts.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", target)
-        .outputMode("append")
+        .outputMode("append"),
+        trigger,
     )
 
 
@@ -146,7 +170,12 @@ HOURLY = T.StructType(
 )
 
 
-def hourly_gas_price_stream(stream: DataFrame, store_path: str, checkpoint: str) -> None:
+def hourly_gas_price_stream(
+    stream: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Running hourly count and exact gas-price sum, by block time.
 
     Tumbling one-hour event-time windows over the block time (hour windows
@@ -169,10 +198,11 @@ def hourly_gas_price_stream(stream: DataFrame, store_path: str, checkpoint: str)
             batch, f"epoch-{epoch}"
         )
 
-    _run(
+    return _run(
         hourly.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(sink),
+        trigger,
     )
 
 
@@ -190,7 +220,12 @@ RECIPIENT_COUNTS = T.StructType(
 )
 
 
-def recipient_count_stream(stream: DataFrame, log_path: str, checkpoint: str) -> None:
+def recipient_count_stream(
+    stream: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Running row count per recipient; each batch appends its updated counts.
 
     Only recipients touched in a batch are written (update mode), tagged with
@@ -212,10 +247,11 @@ def recipient_count_stream(stream: DataFrame, log_path: str, checkpoint: str) ->
                 .parquet(log_path)
             )
 
-    _run(
+    return _run(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(sink),
+        trigger,
     )
 
 
