@@ -401,3 +401,39 @@ SELECT strftime(DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER), '%Y-%m') AS mo
        count(*) AS new_addresses
 FROM f GROUP BY 1
 """
+
+
+def monthly_measures(tx: DataFrame) -> DataFrame:
+    """One pass over the transactions for all monthly means and counts.
+
+    Per UTC month: rows with a timestamp, and the exact sum and count of the
+    non-null values and gas prices among them.  The monthly count, mean
+    value and mean gas price all derive from this one aggregate.
+    """
+    return agg_by_month(
+        tx.where(F.col("block_timestamp").isNotNull()),
+        "block_timestamp",
+        F.count(F.lit(1)).alias("tx_count"),
+        exact_sum("value").alias("value_sum"),
+        F.count("value").alias("value_n"),
+        exact_sum("gas_price").alias("gas_price_sum"),
+        F.count("gas_price").alias("gas_price_n"),
+    )
+
+
+def monthly_results(measures: DataFrame) -> dict[str, DataFrame]:
+    """monthly_tx_count, monthly_avg_value and monthly_avg_gas_price from
+    :func:`monthly_measures` (a month without values has no mean row)."""
+    return {
+        "monthly_tx_count": measures.select("month", "tx_count"),
+        "monthly_avg_value": measures.where(F.col("value_n") > 0).select(
+            "month",
+            (F.col("value_sum").cast("double") / F.col("value_n") / F.lit(float(GWEI))).alias(
+                "avg_value_gwei"
+            ),
+        ),
+        "monthly_avg_gas_price": measures.where(F.col("gas_price_n") > 0).select(
+            "month",
+            (F.col("gas_price_sum").cast("double") / F.col("gas_price_n")).alias("avg_gas_price"),
+        ),
+    }

@@ -331,3 +331,38 @@ SELECT month, miner, blocks, blocks / sum(blocks) OVER (PARTITION BY month) AS s
        CAST(row_number() OVER (PARTITION BY month ORDER BY blocks DESC, miner) AS INTEGER) AS rank
 FROM c
 """
+
+
+def recipient_value_sums(tx: DataFrame) -> DataFrame:
+    """Exact wei received per recipient over rows with a value, and how many
+    of those rows moved a non-zero value; both contract rankings derive
+    from this one aggregate (zero-value rows add nothing to a sum)."""
+    return (
+        tx.where(F.col("value").isNotNull())
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(
+            exact_sum("value").alias("total_wei"),
+            F.count(F.when(F.col("value") != 0, 1)).alias("nonzero_n"),
+        )
+    )
+
+
+def contract_rankings(sums: DataFrame, contracts: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """top_contracts_wei and top_contracts_ether from :func:`recipient_value_sums`."""
+    order = [F.col("total_wei").desc(), F.col("address")]
+    wei = (
+        contract_addresses(contracts)
+        .join(sums.select("address", "total_wei"), "address", "left")
+        .select("address", F.coalesce("total_wei", F.lit(0).cast(WIDE)).cast(WIDE).alias("total_wei"))
+        .orderBy(*order)
+        .limit(k)
+    )
+    listed = contracts.where(F.col("address").isNotNull()).select("address")
+    ether = (
+        sums.where(F.col("nonzero_n") > 0)
+        .join(listed, "address", "left_semi")
+        .orderBy(*order)
+        .limit(k)
+        .select("address", trunc_div("total_wei", 10**18).alias("total_ether"))
+    )
+    return {"top_contracts_wei": wei, "top_contracts_ether": ether}

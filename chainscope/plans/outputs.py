@@ -41,6 +41,31 @@ LEDGER_ANALYSES = {
 }
 
 
+def ledger_analysis_results(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
+    """The eleven ledger analyses, sharing passes over the transactions.
+
+    The three monthly analyses come from one monthly aggregate and the two
+    contract rankings from one per-recipient aggregate; both aggregates are
+    persisted while the results are written.  Returns the results by name
+    and the persisted frames to release afterwards.
+    """
+    from pyspark import StorageLevel
+
+    from chainscope.operators import rankings
+
+    tx = tables.transactions(spark, folder)
+    measures = activity.monthly_measures(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = rankings.recipient_value_sums(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    results = {
+        **activity.monthly_results(measures),
+        **rankings.contract_rankings(sums, tables.contracts(spark, folder)),
+    }
+    for name, job in LEDGER_ANALYSES.items():
+        if name not in results:
+            results[name] = job(spark, folder)
+    return {name: results[name] for name in LEDGER_ANALYSES}, [measures, sums]
+
+
 def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Run every ledger analysis, write each in its report format to
     ``out_root/<name>``, and report the rows written per analysis.
@@ -48,16 +73,18 @@ def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFra
     Row counts are read back from the written folders, so they state what
     was actually committed.
     """
+    results, held = ledger_analysis_results(spark, folder)
     written = []
-    for name, job in LEDGER_ANALYSES.items():
+    for name, result in results.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        result = job(spark, folder)
         sinks.write_report(name, result, path)
         if name in sinks.CSV_REPORTS:
             rows = read_csv_results(spark, path, result.schema).count()
         else:
             rows = spark.read.text(path).count()
         written.append((name, rows))
+    for frame in held:
+        frame.unpersist()
     return spark.createDataFrame(written, "analysis string, rows bigint")
 
 

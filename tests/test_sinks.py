@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainscope.plans import jobs, outputs
@@ -122,3 +123,17 @@ def test_quarantine_and_passing_lines_cover_the_export(spark, sf_dir, tmp_path):
     passing = stored.where(F.col("outcome") == "passing").select("file", "line_no", "line")
     assert passing.join(quarantine, ["file", "line_no"]).count() == 0
     _same_rows(passing.unionByName(quarantine.select("file", "line_no", "line")), lines)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
+def test_shared_passes_equal_standalone_jobs(spark, request, folder_fixture):
+    sf_dir = request.getfixturevalue(folder_fixture)
+    results, held = outputs.ledger_analysis_results(spark, sf_dir)
+    try:
+        for name, df in results.items():
+            want = outputs.LEDGER_ANALYSES[name](spark, sf_dir)
+            assert df.columns == want.columns, name
+            assert normalised(spark_rows(df)) == normalised(spark_rows(want)), name
+    finally:
+        for frame in held:
+            frame.unpersist()
