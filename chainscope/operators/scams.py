@@ -367,3 +367,48 @@ def scam_income_by_status_at_payment(
         (F.sum("wei").cast("double") / F.lit(float(WEI_PER_ETHER))).alias("total_ether"),
         F.sum("n").cast("bigint").alias("tx_count"),
     )
+
+
+def scam_listing_spelling_report(tx: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry listings spelled differently from the ledger (case or padding).
+
+    Exact matching, as the income jobs use, misses payments to a listing
+    such as ``0xAB..`` or ``0xab.. `` (trailing space).  For each entry and
+    listed address whose lower-cased, trimmed form differs from the listing,
+    report the normalised address and the non-zero payments it received,
+    i.e. what exact matching leaves out.  Payments are aggregated per
+    recipient before the join.
+    """
+    listings = (
+        registry.select("scam_id", F.explode(F.array_distinct("addresses")).alias("listed_address"))
+        .withColumn("address", F.lower(F.trim("listed_address")))
+        .where(F.col("listed_address") != F.col("address"))
+    )
+    paid = (
+        nonzero_value(tx)
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(F.count(F.lit(1)).alias("missed_payments"), exact_sum("value").alias("missed_wei"))
+    )
+    return listings.join(paid, "address", "left").select(
+        "scam_id",
+        "listed_address",
+        F.col("address").alias("ledger_address"),
+        F.coalesce("missed_payments", F.lit(0)).cast("bigint").alias("missed_payments"),
+        F.coalesce("missed_wei", F.lit(0).cast(WIDE)).cast(WIDE).alias("missed_wei"),
+    )
+
+
+SCAM_LISTING_SPELLING_REPORT_SQL = """
+WITH l AS (
+  SELECT DISTINCT scam_id, unnest(addresses) AS listed_address FROM scam_registry
+), n AS (
+  SELECT scam_id, listed_address, lower(trim(listed_address)) AS address FROM l
+  WHERE listed_address <> lower(trim(listed_address))
+), p AS (
+  SELECT to_address, count(*) AS c, sum(CAST(value AS HUGEINT)) AS w FROM eth_transactions
+  WHERE value IS NOT NULL AND value <> 0 GROUP BY to_address
+)
+SELECT n.scam_id, n.listed_address, n.address AS ledger_address,
+       coalesce(p.c, 0) AS missed_payments, coalesce(p.w, 0)::DECIMAL(38,0) AS missed_wei
+FROM n LEFT JOIN p ON p.to_address = n.address
+"""

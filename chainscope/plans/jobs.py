@@ -432,3 +432,10 @@ def monthly_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def fork_block_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks, mean gas used, utilisation and difficulty in 14-day windows around the fork."""
     return forks.fork_block_before_after(t.blocks(spark, folder))
+
+
+def scam_listing_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry listings spelled unlike the ledger, with the payments exact matching misses."""
+    return scams.scam_listing_spelling_report(
+        t.transactions(spark, folder), t.scam_registry(spark, folder)
+    )

@@ -46,6 +46,7 @@ CASES = [
     (jobs.scam_top_entries, scams.SCAM_TOP_ENTRIES_SQL),
     (jobs.scam_first_last_payment, scams.SCAM_FIRST_LAST_PAYMENT_SQL),
     (jobs.scam_victim_counts, scams.SCAM_VICTIM_COUNTS_SQL),
+    (jobs.scam_listing_spelling_report, scams.SCAM_LISTING_SPELLING_REPORT_SQL),
 ]
 
 
