@@ -42,7 +42,8 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chainscope-ckpt-"))
+        # No shared folder configured (as on a laptop): use a scratch folder.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chainscope-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
