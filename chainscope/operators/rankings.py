@@ -18,6 +18,18 @@ from chainscope.functions.units import WIDE, exact_sum, trunc_div
 from chainscope.operators.common import nonzero_value
 
 
+def only_contracts(pre_aggregated: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Keep rows of an aggregate keyed by ``address`` that name a contract.
+
+    Written after the aggregate on purpose: Catalyst moves a semi join below
+    an aggregate only when the contract list passes the broadcast size
+    check, so a small list filters raw rows before the shuffle and a large
+    one is joined after aggregation.
+    """
+    listed = contracts.where(F.col("address").isNotNull()).select("address")
+    return pre_aggregated.join(listed, "address", "left_semi")
+
+
 def contract_addresses(contracts: DataFrame) -> DataFrame:
     """Distinct contract addresses (a contract may be listed more than once)."""
     return contracts.where(F.col("address").isNotNull()).select("address").distinct()
@@ -25,10 +37,11 @@ def contract_addresses(contracts: DataFrame) -> DataFrame:
 
 def top_contracts_wei(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """The k contracts that received the most wei; idle contracts score 0."""
-    sums = (
+    sums = only_contracts(
         tx.where(F.col("value").isNotNull())
         .groupBy(F.col("to_address").alias("address"))
-        .agg(exact_sum("value").alias("total_wei"))
+        .agg(exact_sum("value").alias("total_wei")),
+        contracts,
     )
     scored = contract_addresses(contracts).join(sums, "address", "left").select(
         "address", F.coalesce("total_wei", F.lit(0).cast(WIDE)).cast(WIDE).alias("total_wei")
@@ -53,12 +66,8 @@ def _top_nonzero_contracts(tx: DataFrame, contracts: DataFrame, k: int) -> DataF
         .groupBy(F.col("to_address").alias("address"))
         .agg(exact_sum("value").alias("total_wei"))
     )
-    # Catalyst pushes this semi join below the aggregate only when the
-    # contract list is small enough to broadcast (filtering rows early);
-    # a larger list is joined after aggregation, on one row per recipient.
-    listed = contracts.where(F.col("address").isNotNull()).select("address")
     return (
-        sums.join(listed, "address", "left_semi")
+        only_contracts(sums, contracts)
         .orderBy(F.col("total_wei").desc(), F.col("address"))
         .limit(k)
     )
@@ -128,9 +137,7 @@ def contract_activity_span(tx: DataFrame, contracts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
         )
     )
-    # Pushed below the pre-aggregation only when the list can be broadcast.
-    listed = contracts.where(F.col("address").isNotNull()).select("address")
-    called = pairs.join(listed, "address", "left_semi")
+    called = only_contracts(pairs, contracts)
     return called.groupBy("address").agg(
         utc_timestamp(F.min("first")).alias("first_call"),
         utc_timestamp(F.max("last")).alias("last_call"),
@@ -177,7 +184,7 @@ def erc_token_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame
         )
         .agg(F.count(F.lit(1)).alias("n"), exact_sum("value").alias("wei"))
     )
-    joined = pre.join(contract_kinds(contracts), "address")
+    joined = only_contracts(pre, contracts).join(contract_kinds(contracts), "address")
     # One row per (month, kind, sender) first, so the distinct-sender count
     # is a plain count and no row expansion is needed.
     per_sender = joined.groupBy("month", "kind", "from_address").agg(
@@ -357,10 +364,8 @@ def contract_rankings(sums: DataFrame, contracts: DataFrame, k: int = 10) -> dic
         .orderBy(*order)
         .limit(k)
     )
-    listed = contracts.where(F.col("address").isNotNull()).select("address")
     ether = (
-        sums.where(F.col("nonzero_n") > 0)
-        .join(listed, "address", "left_semi")
+        only_contracts(sums.where(F.col("nonzero_n") > 0), contracts)
         .orderBy(*order)
         .limit(k)
         .select("address", trunc_div("total_wei", 10**18).alias("total_ether"))

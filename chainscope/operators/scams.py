@@ -60,6 +60,23 @@ def entry_addresses(registry: DataFrame) -> DataFrame:
     )
 
 
+def listed_addresses(registry: DataFrame) -> DataFrame:
+    """Every address the registry lists, exactly as listed (one column)."""
+    return registry.select(F.explode("addresses").alias("address"))
+
+
+def only_listed(pre_aggregated: DataFrame, registry: DataFrame) -> DataFrame:
+    """Keep rows of an aggregate keyed by ``address`` whose address is listed.
+
+    Written after the aggregate on purpose: Catalyst moves a semi join below
+    an aggregate only when the registry passes the broadcast size check, so
+    with a small registry raw transfers are filtered (scam payments are a
+    small share of all rows) before anything is shuffled, and with a large
+    one the join waits until the transfers are aggregated.
+    """
+    return pre_aggregated.join(listed_addresses(registry), "address", "left_semi")
+
+
 def _monthly_payments(tx: DataFrame) -> DataFrame:
     """Non-zero dated transfers reduced to (recipient, month): wei and count."""
     return (
@@ -101,7 +118,7 @@ def scam_monthly(tx: DataFrame, registry: DataFrame, dedupe: bool = False) -> Da
     pairs = scam_addresses(registry).select("category", "address")
     if dedupe:
         pairs = pairs.distinct()
-    joined = _monthly_payments(tx).join(pairs, "address")
+    joined = only_listed(_monthly_payments(tx), registry).join(pairs, "address")
     return _shape_monthly(joined)
 
 
@@ -152,7 +169,8 @@ def scam_income_by_status(tx: DataFrame, registry: DataFrame) -> DataFrame:
     )
     total, n = _income_columns()
     return (
-        per_recipient.join(pairs, "address")
+        only_listed(per_recipient, registry)
+        .join(pairs, "address")
         .groupBy("category", "status")
         .agg(total.alias("wei"), n.alias("tx_count"))
         .select(
@@ -187,7 +205,8 @@ def scam_category_totals(tx: DataFrame, registry: DataFrame) -> DataFrame:
     )
     total, n = _income_columns()
     return (
-        per_recipient.join(pairs, "address")
+        only_listed(per_recipient, registry)
+        .join(pairs, "address")
         .groupBy("category")
         .agg(total.alias("total_wei"), n.alias("tx_count"))
         .select(
@@ -223,7 +242,7 @@ def _entry_payments(tx: DataFrame, registry: DataFrame, dated: bool) -> DataFram
         F.min("block_timestamp").alias("first_ts"),
         F.max("block_timestamp").alias("last_ts"),
     )
-    return per_recipient.join(entry_addresses(registry), "address")
+    return only_listed(per_recipient, registry).join(entry_addresses(registry), "address")
 
 
 def scam_top_entries(tx: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
@@ -296,7 +315,8 @@ def scam_victim_counts(tx: DataFrame, registry: DataFrame) -> DataFrame:
     )
     pairs = scam_addresses(registry).select("category", "address").distinct()
     return (
-        triples.join(pairs, "address")
+        only_listed(triples, registry)
+        .join(pairs, "address")
         .select("category", "month", "from_address")
         .distinct()
         .groupBy("category", "month")
@@ -340,7 +360,7 @@ def scam_income_by_status_at_payment(
         .agg(exact_sum("value").alias("wei"), F.count(F.lit(1)).alias("n"))
     )
     entries = entry_addresses(registry).select("scam_id", "category", "address")
-    paid = per_time.join(entries, "address").select(
+    paid = only_listed(per_time, registry).join(entries, "address").select(
         "scam_id",
         "category",
         utc_timestamp("block_timestamp").alias("paid_at"),

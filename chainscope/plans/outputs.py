@@ -55,10 +55,13 @@ def ledger_analysis_results(spark: SparkSession, folder: str) -> tuple[dict[str,
 
     tx = tables.transactions(spark, folder)
     measures = activity.monthly_measures(tx).persist(StorageLevel.MEMORY_AND_DISK)
-    sums = rankings.recipient_value_sums(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    contracts = tables.contracts(spark, folder)
+    sums = rankings.only_contracts(rankings.recipient_value_sums(tx), contracts).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     results = {
         **activity.monthly_results(measures),
-        **rankings.contract_rankings(sums, tables.contracts(spark, folder)),
+        **rankings.contract_rankings(sums, contracts),
     }
     for name, job in LEDGER_ANALYSES.items():
         if name not in results:
