@@ -408,6 +408,8 @@ def scam_listing_spelling_report(tx: DataFrame, registry: DataFrame) -> DataFram
         nonzero_value(tx)
         .groupBy(F.col("to_address").alias("address"))
         .agg(F.count(F.lit(1)).alias("missed_payments"), exact_sum("value").alias("missed_wei"))
+        # Below the aggregate when the listings can be broadcast.
+        .join(listings.select("address"), "address", "left_semi")
     )
     return listings.join(paid, "address", "left").select(
         "scam_id",
