@@ -100,8 +100,9 @@ def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     of every row), the distinct (month, sender) and (month, recipient) pairs
     are reduced separately, each with a map-side partial aggregate, and
     joined on (month, address); one small aggregation then counts senders,
-    recipients and addresses with either role.  Measured at 100x sf0.1 this
-    takes about 60% of the time of exploding each row into two role rows.
+    recipients and addresses with either role.  On 45 million rows on one
+    machine this took about 60% of the time of exploding each row into two
+    role rows.
     """
     dated = tx.where(F.col("block_timestamp").isNotNull()).select(
         utc_month_key("block_timestamp").alias("month"), "from_address", "to_address"
@@ -256,8 +257,8 @@ def address_net_flow(tx: DataFrame) -> DataFrame:
     Received and sent are two partially aggregated sums (by recipient and by
     sender), joined on the address; each side has one row per address, so
     the join carries no hot key.  A self transfer counts on both sides.
-    Measured at 100x sf0.1 this takes about 70% of the time of exploding
-    each row into a received and a sent leg.
+    On 45 million rows on one machine this took about 70% of the time of
+    exploding each row into a received and a sent leg.
     """
     valued = tx.where(F.col("value").isNotNull())
     received = (
