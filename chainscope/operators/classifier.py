@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.units import WEI_PER_ETHER
+from chainscope.session import ensure_checkpoint_dir
 
 FEATURES = [
     "log_in_count",
@@ -122,10 +123,15 @@ def scam_address_scores(tx: DataFrame, registry: DataFrame, seed: int = 7) -> Da
     """
     feats = address_features(tx)
     labels = listed_addresses(registry).select("address", F.lit(1.0).alias("label"))
+    # The feature table is written once (reliable checkpoint) and read by
+    # both the fit and the scoring pass, instead of aggregating the
+    # transactions twice.
+    ensure_checkpoint_dir(tx.sparkSession)
     data = (
         feats.join(labels, "address", "left")
         .withColumn("label", F.coalesce("label", F.lit(0.0)))
         .withColumn("split", split_of())
+        .checkpoint(eager=True)
     )
     train = data.where(F.col("split") == "train")
     # Balance the classes: positives are rare.
