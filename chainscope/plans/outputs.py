@@ -9,18 +9,20 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainscope import schemas
 from chainscope.functions.calendar import utc_month
-from chainscope.operators import activity, reports
+from chainscope.operators import activity, rankings, reports
 from chainscope.operators import registry as reg
 from chainscope.operators.activity import TX_COLUMNS
 from chainscope.plans import jobs
 from chainscope.plans.store import VersionedTable
 from chainscope.session import new_work_dir
+from chainscope.sources import export_text
 from chainscope.sources import registry as reg_src
 from chainscope.sources import sinks, tables
 from chainscope.sources.results import read_csv_results
@@ -49,10 +51,6 @@ def ledger_analysis_results(spark: SparkSession, folder: str) -> tuple[dict[str,
     persisted while the results are written.  Returns the results by name
     and the persisted frames to release afterwards.
     """
-    from pyspark import StorageLevel
-
-    from chainscope.operators import rankings
-
     tx = tables.transactions(spark, folder)
     measures = activity.monthly_measures(tx).persist(StorageLevel.MEMORY_AND_DISK)
     contracts = tables.contracts(spark, folder)
@@ -176,8 +174,6 @@ def keyed_result_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The contract and miner rankings as text lines, each written as a text file."""
-    from chainscope.operators import rankings
-
     tx = tables.transactions(spark, folder)
     lines = reports.ranking_lines(
         rankings.ranked_contracts_ether(tx, tables.contracts(spark, folder)),
@@ -272,8 +268,6 @@ def split_export_lines(lines: DataFrame, path: str) -> DataFrame:
     ``outcome`` (``quarantine`` or ``passing``), so each line is classified
     once and written once.  Returns the stored quarantine table.
     """
-    from chainscope.sources import export_text
-
     classified = export_text.classify_lines(lines)
     failing = F.col("line_class").isin(*export_text.FAILURES)
     (
@@ -310,8 +304,6 @@ def registry_snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def read_mixed_export(spark: SparkSession, folder: str) -> DataFrame:
     """Route every raw export line to a table by its field count, writing one
     table per kind (a folder partition per kind); return the routing."""
-    from chainscope.sources import export_text
-
     routed = export_text.read_mixed_export(tables.export_lines(spark, folder))
     stored = _write_and_reread(routed, new_work_dir(spark, "mixed_export"), partition_by=("kind",))
     return stored.select("file", "line_no", "kind")
