@@ -148,3 +148,28 @@ def test_csv_round_trip_keeps_commas(spark, ledger, tmp_path):
     sinks.write_csv(flat, str(tmp_path / "scams"))
     back = results.read_csv_results(spark, str(tmp_path / "scams"), schemas.SCAMS)
     assert sorted(rows(back)) == sorted(rows(flat))
+
+
+def test_convert_raw_exports_then_run_jobs(spark, tmp_path):
+    from chainscope.plans import jobs
+    from chainscope.plans.convert import convert_raw_exports
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for name, text in (("transactions", TRANSACTIONS), ("contracts", CONTRACTS), ("blocks", BLOCKS)):
+        (raw / f"{name}.csv").write_text(text)
+    (raw / "scams.json").write_text(json.dumps(REGISTRY))
+    out = str(tmp_path / "tables")
+    written = convert_raw_exports(
+        spark,
+        out,
+        transactions=str(raw / "transactions.csv"),
+        blocks=str(raw / "blocks.csv"),
+        contracts=str(raw / "contracts.csv"),
+        registry_json=str(raw / "scams.json"),
+    )
+    assert sorted(written) == ["eth_blocks", "eth_contracts", "eth_transactions", "scam_registry"]
+    assert rows(jobs.top_contracts_ether(spark, out)) == [("0xc1", 21)]
+    assert rows(jobs.top_miners(spark, out)) == [("0xa1", 700), ("0xa2", 700), ("0xa3", 100)]
+    got = sorted(rows(jobs.scam_monthly(spark, out)))
+    assert got == [("Scamming", "2017-10", 3.0, 3, 2, 1.5), ("Scamming", "2017-11", 0.8, 0, 2, 0.4)]
