@@ -84,15 +84,17 @@ GROUP BY 1
 """
 
 
-def gas_price_forecast(monthly_gas: DataFrame, window_months: int = 12) -> DataFrame:
+def gas_price_forecast(monthly_gas: DataFrame, window_months: int = 6) -> DataFrame:
     """One-step-ahead forecast of the monthly mean gas price.
 
-    Each month's forecast is the least-squares line through the log mean gas
-    price of the preceding ``window_months`` months, extended one month; the
-    last row is the forecast for the month after the history.  Rows carry
-    the actual value where it exists, so the forecast can be scored on the
-    history (backtest).  The monthly series is tiny (one row per month), so
-    an unpartitioned window over it is cheap.
+    Each month's forecast is the median of the mean gas prices of the
+    preceding ``window_months`` calendar months (fewer at the start of the
+    history); the last row forecasts the month after the history.  Monthly
+    means are driven by a few extreme prices, and in backtests on the
+    ledger tables this median beat both the previous month's value and a
+    log-linear trend.  Rows carry the actual value where it exists, so the
+    forecast can be scored on the history.  The monthly series has one row
+    per month, so an unpartitioned window over it is cheap.
     """
     idx = F.col("year") * 12 + F.col("month_num") - 1
     hist = monthly_gas.select(
@@ -101,10 +103,7 @@ def gas_price_forecast(monthly_gas: DataFrame, window_months: int = 12) -> DataF
         F.split_part("month", F.lit("-"), F.lit(2)).cast("int").alias("month_num"),
         "avg_gas_price",
     ).withColumn("t", idx)
-    last = hist.agg(F.max("t").alias("t"))
-    future = last.select(
-        (F.col("t") + 1).alias("t"),
-    ).select(
+    future = hist.agg((F.max("t") + 1).alias("t")).select(
         F.format_string(
             "%04d-%02d", (F.col("t") / 12).cast("int"), (F.col("t") % 12 + 1).cast("int")
         ).alias("month"),
@@ -113,23 +112,26 @@ def gas_price_forecast(monthly_gas: DataFrame, window_months: int = 12) -> DataF
     )
     series = hist.select("month", "avg_gas_price", "t").unionByName(future)
     w = Window.orderBy("t").rangeBetween(-window_months, -1)
-    y = F.log(F.when(F.col("avg_gas_price") > 0, F.col("avg_gas_price")))
-    fitted = series.select(
-        "month",
-        "t",
-        "avg_gas_price",
-        F.regr_slope(y, F.col("t").cast("double")).over(w).alias("slope"),
-        F.regr_intercept(y, F.col("t").cast("double")).over(w).alias("intercept"),
-        F.avg(y).over(w).alias("level"),
-        F.regr_count(y, F.col("t").cast("double")).over(w).alias("points"),
-    )
-    log_pred = F.when(
-        F.col("points") >= 2, F.col("intercept") + F.col("slope") * F.col("t")
-    ).when(F.col("points") == 1, F.col("level"))
-    return fitted.select(
+    # At most ``window_months`` values per row, so collecting them is bounded.
+    prior = F.sort_array(F.collect_list("avg_gas_price").over(w))
+    return series.select(
         "month",
         F.col("avg_gas_price").alias("actual_gas_price"),
-        F.exp(log_pred).alias("forecast_gas_price"),
-        F.col("points").cast("bigint").alias("history_months"),
+        _array_median(prior).alias("forecast_gas_price"),
+        F.count("avg_gas_price").over(w).alias("history_months"),
         F.col("avg_gas_price").isNull().alias("is_future"),
     ).orderBy("month")
+
+
+def _array_median(sorted_values) -> F.Column:
+    """Median of a sorted numeric array (mean of the two middle values when
+    the count is even); null for an empty array."""
+    n = F.size(sorted_values)
+    half = (n / 2).cast("int")
+    return (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(n % 2 == 1, F.element_at(sorted_values, half + 1))
+        .otherwise(
+            (F.element_at(sorted_values, half) + F.element_at(sorted_values, half + 1)) / 2
+        )
+    )

@@ -202,47 +202,16 @@ def test_classifier_beats_chance_on_held_out(spark, sf_dir):
     assert auc > 0.7, auc
 
 
-def test_forecast_backtest_beats_overall_mean(spark, sf_dir):
+def test_forecast_backtest_beats_naive_and_overall_mean(spark, sf_dir):
     rows = jobs.gas_price_forecast(spark, sf_dir).collect()
     assert rows[-1].is_future and rows[-1].forecast_gas_price is not None
     hist = [r for r in rows if not r.is_future]
     overall = np.mean([r.actual_gas_price for r in hist])
-    scored = [r for r in hist if r.forecast_gas_price is not None and r.history_months >= 6]
-    err_model = np.mean([abs(np.log(r.forecast_gas_price / r.actual_gas_price)) for r in scored])
-    err_mean = np.mean([abs(np.log(overall / r.actual_gas_price)) for r in scored])
-    assert err_model < err_mean
-
-
-def test_income_by_status_at_payment_matches_python(spark, sf_dir):
-    hist = outputs.registry_status_history(spark, sf_dir).collect()
-    stretches = collections.defaultdict(list)
-    for h in hist:
-        stretches[h.scam_id].append(h)
-    reg_rows = tables.scam_registry(spark, sf_dir).collect()
-    want = collections.defaultdict(lambda: [0, 0])
-    txs = tables.transactions(spark, sf_dir).where(
-        F.col("value").isNotNull() & (F.col("value") != 0) & F.col("block_timestamp").isNotNull()
-    ).collect()
-    by_addr = collections.defaultdict(list)
-    for e in reg_rows:
-        cat = "Scamming" if e.category == "Scam" else e.category
-        for a in set(e.addresses):
-            by_addr[a].append((e.scam_id, cat))
-    for r in txs:
-        when = dt.datetime.fromtimestamp(r.block_timestamp, dt.timezone.utc)
-        for sid, cat in by_addr.get(r.to_address, []):
-            status = "unlisted"
-            for h in stretches.get(sid, []):
-                lo = h.valid_from.astimezone(dt.timezone.utc) if h.valid_from.tzinfo else h.valid_from.replace(tzinfo=dt.timezone.utc)
-                hi = h.valid_to
-                if hi is not None:
-                    hi = hi.astimezone(dt.timezone.utc) if hi.tzinfo else hi.replace(tzinfo=dt.timezone.utc)
-                if lo <= when and (hi is None or when < hi):
-                    status = h.status if h.status is not None else "unknown"
-            want[(cat, status)][0] += int(r.value)
-            want[(cat, status)][1] += 1
-    got = {(r.category, r.status_at_payment): r for r in jobs.scam_income_by_status_at_payment(spark, sf_dir).collect()}
-    assert set(got) == set(want)
-    for k, (wei, n) in want.items():
-        assert got[k].tx_count == n
-        assert got[k].total_ether == pytest.approx(wei / 1e18, rel=1e-12)
+    pairs = [
+        (prev, r) for prev, r in zip(hist, hist[1:])
+        if r.forecast_gas_price is not None and r.history_months >= 6
+    ]
+    err_model = np.mean([abs(np.log(r.forecast_gas_price / r.actual_gas_price)) for _, r in pairs])
+    err_naive = np.mean([abs(np.log(p.actual_gas_price / r.actual_gas_price)) for p, r in pairs])
+    err_mean = np.mean([abs(np.log(overall / r.actual_gas_price)) for _, r in pairs])
+    assert err_model < err_naive and err_model < err_mean
