@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.operators.activity import TX_COLUMNS
+from chainscope.session import ensure_checkpoint_dir
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:
-    """One row per distinct transaction row (all seven columns equal)."""
+    """One row per distinct transaction row (all seven columns equal).
+
+    One exact pass: copies collapse in the map-side partial aggregate, so a
+    row copied many times costs one row per task in the shuffle.  (A
+    pre-pass over 64-bit row hashes was measured and not used: it only pays
+    when the repeated rows are few enough to broadcast, which a table with
+    0.5% copies at full scale is not.)
+    """
     return tx.select(*TX_COLUMNS).distinct()
 
 
@@ -53,28 +61,56 @@ def blocks_distinct(blocks: DataFrame) -> DataFrame:
 BLOCKS_DISTINCT_SQL = "SELECT DISTINCT ON (number) * FROM eth_blocks"
 
 
-def block_tx_count_reconcile(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+# Largest set of disagreeing blocks broadcast to the transaction scan
+# (block numbers are 8 bytes each, so this bounds the broadcast near 16 MB).
+RECONCILE_BROADCAST_BLOCKS = 2_000_000
+
+
+def block_tx_count_reconcile(
+    blocks: DataFrame, tx: DataFrame, broadcast_limit: int = RECONCILE_BROADCAST_BLOCKS
+) -> DataFrame:
     """Blocks whose declared transaction count differs from exported rows.
 
-    Transaction rows are reduced per block in two partially aggregated
-    steps (distinct rows with their copies, then per block), so the join
-    with the block list sees one row per block on each side.
+    Rows per block come from a narrow aggregate on block_number alone.  The
+    distinct-row count, which needs every column, is then computed only for
+    the blocks that disagree: when their number is at most
+    ``broadcast_limit`` (counted first), they are broadcast to filter the
+    transaction scan, so only their rows are shuffled; above the limit the
+    whole table is reduced to distinct rows in one pass instead.  Both
+    aggregations are partial before their shuffle, so a block with a huge
+    number of copies stays cheap.
     """
-    per_row = tx.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_block = per_row.groupBy(F.col("block_number").alias("number")).agg(
-        F.sum("copies").cast("bigint").alias("tx_rows"),
-        F.count(F.lit(1)).alias("distinct_tx_rows"),
+    per_block = tx.groupBy(F.col("block_number").alias("number")).agg(
+        F.count(F.lit(1)).alias("tx_rows")
     )
     declared = blocks_distinct(blocks).select(
         "number", F.col("transaction_count").alias("declared")
     )
-    joined = declared.join(per_block, "number", "left").select(
+    differing = (
+        declared.join(per_block, "number", "left")
+        .select("number", "declared", F.coalesce("tx_rows", F.lit(0)).cast("bigint").alias("tx_rows"))
+        .where(~F.col("tx_rows").eqNullSafe(F.col("declared")))
+    )
+    # The disagreeing blocks are used three times; a reliable checkpoint
+    # computes them once and survives executor loss.
+    ensure_checkpoint_dir(differing.sparkSession)
+    differing = differing.checkpoint(eager=True)
+    rows = tx.select(*TX_COLUMNS)
+    if differing.count() <= broadcast_limit:
+        keys = F.broadcast(differing.select(F.col("number").alias("block_number")))
+        rows = rows.join(keys, "block_number", "left_semi")
+    distinct_rows = (
+        rows.groupBy(*TX_COLUMNS)
+        .agg(F.lit(1).alias("_one"))
+        .groupBy(F.col("block_number").alias("number"))
+        .agg(F.count(F.lit(1)).alias("distinct_tx_rows"))
+    )
+    return differing.join(distinct_rows, "number", "left").select(
         "number",
         "declared",
-        F.coalesce("tx_rows", F.lit(0)).cast("bigint").alias("tx_rows"),
+        "tx_rows",
         F.coalesce("distinct_tx_rows", F.lit(0)).cast("bigint").alias("distinct_tx_rows"),
     )
-    return joined.where(~F.col("tx_rows").eqNullSafe(F.col("declared")))
 
 
 BLOCK_TX_COUNT_RECONCILE_SQL = """
