@@ -61,3 +61,12 @@ def test_ranking_scan_reads_two_columns(spark, sf_dir):
 def test_monthly_count_scan_reads_one_column(spark, sf_dir):
     plan = plan_of(jobs.monthly_tx_count(spark, sf_dir))
     assert "ReadSchema: struct<block_timestamp:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["scam_monthly", "top_contracts_ether", "scam_category_totals"])
+def test_small_lists_filter_rows_before_the_shuffle(spark, sf_dir, name):
+    # The plan prints top-down: a semi join listed after the partial
+    # aggregate sits below it, i.e. filters raw rows before the shuffle.
+    plan = plan_of(getattr(jobs, name)(spark, sf_dir))
+    assert "LeftSemi" in plan
+    assert plan.index("LeftSemi") > plan.index("partial_sum")
