@@ -88,7 +88,11 @@ def block_tx_count_reconcile(
     )
     differing = (
         declared.join(per_block, "number", "left")
-        .select("number", "declared", F.coalesce("tx_rows", F.lit(0)).cast("bigint").alias("tx_rows"))
+        .select(
+            "number",
+            "declared",
+            F.coalesce("tx_rows", F.lit(0)).cast("bigint").alias("tx_rows"),
+        )
         .where(~F.col("tx_rows").eqNullSafe(F.col("declared")))
     )
     # The disagreeing blocks are used three times; a reliable checkpoint
@@ -100,8 +104,7 @@ def block_tx_count_reconcile(
         keys = F.broadcast(differing.select(F.col("number").alias("block_number")))
         rows = rows.join(keys, "block_number", "left_semi")
     distinct_rows = (
-        rows.groupBy(*TX_COLUMNS)
-        .agg(F.lit(1).alias("_one"))
+        rows.distinct()
         .groupBy(F.col("block_number").alias("number"))
         .agg(F.count(F.lit(1)).alias("distinct_tx_rows"))
     )
