@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files chainscope.zip chainscope/__main__.py JOB FOLDER OUTPUT [--format parquet|csv]
+    spark-submit --py-files chainscope.zip chainscope/__main__.py \
+        JOB FOLDER OUTPUT [--format parquet|csv]
     python -m chainscope JOB FOLDER OUTPUT
 
 ``FOLDER`` holds the ledger tables as ``<table>.parquet``; the result is

@@ -364,8 +364,12 @@ def monthly_new_addresses(tx: DataFrame) -> DataFrame:
     appearances = dated.select(
         F.explode(
             F.array(
-                F.struct(F.col("from_address").alias("address"), F.col("block_timestamp").alias("ts")),
-                F.struct(F.col("to_address").alias("address"), F.col("block_timestamp").alias("ts")),
+                F.struct(
+                    F.col("from_address").alias("address"), F.col("block_timestamp").alias("ts")
+                ),
+                F.struct(
+                    F.col("to_address").alias("address"), F.col("block_timestamp").alias("ts")
+                ),
             )
         ).alias("a")
     ).select("a.*")

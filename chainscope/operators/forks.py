@@ -76,7 +76,8 @@ def fork_before_after(
     even when a period is empty.
     """
     lo, hi = fork_ts - window_seconds, fork_ts + window_seconds
-    rows = tx.where((F.col("block_timestamp") >= F.lit(lo)) & (F.col("block_timestamp") < F.lit(hi)))
+    ts = F.col("block_timestamp")
+    rows = tx.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
     period = F.when(F.col("block_timestamp") < F.lit(fork_ts), F.lit("before")).otherwise(
         F.lit("after")
     )

@@ -113,7 +113,9 @@ def ingest_by_month(tx: DataFrame, target: str, max_records_per_file: int = 5_00
     """
     store = ingest_store(tx.sparkSession, target)
     staged = tx.select(*TX_COLUMNS, utc_month("block_timestamp").alias("month"))
-    store.write_version(staged, f"run-{uuid.uuid4().hex}", maxRecordsPerFile=str(max_records_per_file))
+    store.write_version(
+        staged, f"run-{uuid.uuid4().hex}", maxRecordsPerFile=str(max_records_per_file)
+    )
     return store.current()
 
 
@@ -191,11 +193,16 @@ def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 REGISTRY_CURRENT = T.StructType(
     [f for f in schemas.SCAM_REGISTRY.fields]
-    + [T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())]
+    + [
+        T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()),
+    ]
 )
 
 
-def merge_registry_downloads(spark: SparkSession, snapshots: DataFrame, store_path: str) -> DataFrame:
+def merge_registry_downloads(
+    spark: SparkSession, snapshots: DataFrame, store_path: str
+) -> DataFrame:
     """Upsert usable registry downloads, oldest first, into a stored table.
 
     Only the list of download ids and times (one row per download) is
@@ -241,7 +248,9 @@ def registry_status_history(spark: SparkSession, folder: str) -> DataFrame:
     have a null valid_to)."""
     entries = reg_src.read_registry_snapshots(tables.registry_snapshots(spark, folder))
     history = reg.registry_status_history(entries)
-    store = VersionedTable(spark, new_work_dir(spark, "registry_history"), HISTORY, ["scam_id", "valid_from"])
+    store = VersionedTable(
+        spark, new_work_dir(spark, "registry_history"), HISTORY, ["scam_id", "valid_from"]
+    )
     store.replace(history, "full")
     return store.current()
 
@@ -257,7 +266,8 @@ def _write_and_reread(df: DataFrame, path: str, partition_by: tuple = ()) -> Dat
 
 def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated transaction table to a new folder and return it."""
-    return _write_and_reread(jobs.dedupe_transactions(spark, folder), new_work_dir(spark, "deduped"))
+    deduped = jobs.dedupe_transactions(spark, folder)
+    return _write_and_reread(deduped, new_work_dir(spark, "deduped"))
 
 
 def split_export_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -292,7 +302,8 @@ def split_export_lines(lines: DataFrame, path: str) -> DataFrame:
 def export_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw export lines to a new folder split into quarantine and
     passing lines; return the quarantine table as stored."""
-    return split_export_lines(tables.export_lines(spark, folder), new_work_dir(spark, "export_lines"))
+    lines = tables.export_lines(spark, folder)
+    return split_export_lines(lines, new_work_dir(spark, "export_lines"))
 
 
 def registry_snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,9 @@ class VersionedTable:
             .parquet(self.path)
         )
 
-    def upsert(self, updates: DataFrame, batch_id: str, merge: dict[str, Column] | None = None) -> bool:
+    def upsert(
+        self, updates: DataFrame, batch_id: str, merge: dict[str, Column] | None = None
+    ) -> bool:
         """Merge ``updates`` into the table by key; skip a batch seen before.
 
         ``merge`` maps value columns to an expression over ``old.<col>`` and

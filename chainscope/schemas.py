@@ -63,7 +63,9 @@ SCAM_REGISTRY = T.StructType(
 SCAMS = T.StructType(
     [
         T.StructField(name, T.StringType())
-        for name in ("scam_id", "name", "url", "coin", "category", "subcategory", "address", "status")
+        for name in (
+            "scam_id", "name", "url", "coin", "category", "subcategory", "address", "status"
+        )
     ]
 )
 

@@ -224,7 +224,8 @@ def read_mixed_export(lines: DataFrame) -> DataFrame:
             kind = F.when(n == width, F.lit(name)).otherwise(kind)
         return F.struct(kind.alias("kind"), F.get(f, 0).alias("first"))
 
-    routed = lines.select("file", "line_no", bind(split_plain(strip_one_cr("line")), route).alias("r"))
+    fields = split_plain(strip_one_cr("line"))
+    routed = lines.select("file", "line_no", bind(fields, route).alias("r"))
     return routed.where(
         F.col("r.kind").isNotNull() & ~F.col("r.first").isin(*_HEADERS)
     ).select("file", "line_no", F.col("r.kind").alias("kind"))

@@ -43,7 +43,10 @@ def read_registry_snapshots(snapshots: DataFrame) -> DataFrame:
         "snapshot_id", "fetched_at", F.explode("result").alias("scam_id", "e")
     )
     return entries.select(
-        "snapshot_id", "fetched_at", "scam_id", *[F.col("e").getField(f).alias(f) for f in ENTRY_FIELDS]
+        "snapshot_id",
+        "fetched_at",
+        "scam_id",
+        *[F.col("e").getField(f).alias(f) for f in ENTRY_FIELDS],
     )
 
 

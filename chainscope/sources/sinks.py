@@ -52,13 +52,17 @@ def _quoted(c: str):
 
 
 def _pair(a: str, b: str):
-    return F.concat(F.lit("["), F.col(a).cast("string"), F.lit(", "), F.col(b).cast("string"), F.lit("]"))
+    return F.concat(
+        F.lit("["), F.col(a).cast("string"), F.lit(", "), F.col(b).cast("string"), F.lit("]")
+    )
 
 
 # How each ledger analysis prints its result, one text line per row.
 # Keyed results: a quoted key, a tab, then a scalar or a two-item list.
 REPORT_LINES = {
-    "monthly_tx_count": lambda df: F.concat(_quoted("month"), F.lit("\t"), F.col("tx_count").cast("string")),
+    "monthly_tx_count": lambda df: F.concat(
+        _quoted("month"), F.lit("\t"), F.col("tx_count").cast("string")
+    ),
     "monthly_avg_value": lambda df: F.concat(
         _quoted("month"), F.lit("\t"), F.col("avg_value_gwei").cast("string")
     ),
@@ -68,7 +72,9 @@ REPORT_LINES = {
     "top_contracts_ether": lambda df: F.concat(
         F.col("address"), F.lit(","), F.col("total_ether").cast("string")
     ),
-    "top_miners": lambda df: F.concat(F.col("miner"), F.lit(" - "), F.col("total_size").cast("string")),
+    "top_miners": lambda df: F.concat(
+        F.col("miner"), F.lit(" - "), F.col("total_size").cast("string")
+    ),
     "monthly_avg_gas_price": lambda df: F.concat(
         _quoted("month"), F.lit("\t"), F.col("avg_gas_price").cast("string")
     ),
