@@ -1,9 +1,12 @@
 """Streaming ingest, monthly counts, scam alerts, hourly gas price and
 running top recipients.
 
-No job sets a watermark: late rows must still count in their month or hour,
-and the state kept per key is one small aggregate (months, hours, or
-recipients), so state grows with the key space, not with the row count.
+By default no job sets a watermark: late rows must still count in their
+month or hour, and the state kept per key is one small aggregate (months,
+hours, or recipients), so state grows with the key space, not with the row
+count.  The hourly job can bound its state with an opt-in watermark.
+Every job writes through an exactly-once sink and resumes from its
+checkpoint; ``trigger`` turns a scheduled run into a long-running query.
 """
 
 from __future__ import annotations
