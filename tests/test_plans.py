@@ -70,3 +70,11 @@ def test_small_lists_filter_rows_before_the_shuffle(spark, sf_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, sf_dir))
     assert "LeftSemi" in plan
     assert plan.index("LeftSemi") > plan.index("partial_sum")
+
+
+@pytest.mark.parametrize("name", ["monthly_tx_count", "monthly_avg_value", "scam_monthly"])
+def test_monthly_groups_use_an_integer_key(spark, sf_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf_dir))
+    aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert aggregates
+    assert not any("date_format" in line for line in aggregates)
