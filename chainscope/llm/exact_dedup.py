@@ -91,6 +91,22 @@ def deduplicate_once(documents: DataFrame) -> DataFrame:
     return decisions
 
 
+def drop_copies(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each text, that of the smallest doc_id."""
+    kept = (
+        deduplicate_once(documents)
+        .where("kept")
+        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    )
+    key = F.struct(F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    rows = documents.withColumn("_key", key).join(
+        kept,
+        F.col("_key.digest").eqNullSafe(F.col("_digest")) & F.col("_key.id").eqNullSafe(F.col("_id")),
+        "left_semi",
+    )
+    return rows.dropDuplicates(["_key"]).drop("_key")
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the folder's documents repeat an earlier text exactly."""
     return deduplicate_once(read(spark, folder, "documents"))

@@ -212,9 +212,18 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = 50_000) -
     return pieces.join(places, "_item").drop("_item")
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece of the folder's documents with its place in a sequence and a
-    checksum of its token ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenise(read(spark, folder, "documents"), tokenizer)
+def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Every piece of ``documents`` with its place in a sequence and a checksum of
+    its token ids."""
+    pieces = tokenise(documents, tokenizer)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def word_tokenizer() -> str:
+    """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents, packed."""
+    return pack_documents(read(spark, folder, "documents"), word_tokenizer())

@@ -209,6 +209,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> D
     )
 
 
+def drop_near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
+    """``documents`` with one document of each component, that of the smallest
+    doc_id.  Rows that share a doc_id share the decision."""
+    groups = near_duplicates(documents, shingle, reach)
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return documents.join(dropped, "doc_id", "left_anti")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents in the folder's corpus."""
     return near_duplicates(read(spark, folder, "documents"))
