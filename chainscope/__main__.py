@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("output", nargs="?")
-    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--format", choices=["parquet", "csv", "report"], default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     table = available()
@@ -52,9 +52,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.folder or not args.output:
         parser.error("give a known JOB, a FOLDER of tables and an OUTPUT folder")
+    if args.format == "report" and args.job not in {*sinks.REPORT_LINES, *sinks.CSV_REPORTS}:
+        parser.error(f"{args.job} has no report format")
     spark = SparkSession.builder.appName(f"chainscope-{args.job}").getOrCreate()
     result = table[args.job](spark, args.folder)
-    if args.format == "csv":
+    if args.format == "report":
+        sinks.write_report(args.job, result, args.output)
+    elif args.format == "csv":
         sinks.write_csv(result, args.output)
     else:
         result.write.parquet(args.output)

@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional spaces, optional sign, ASCII digits, optional spaces.
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # One CSV field: a double-quoted run (doubled quotes inside) or plain text,
 # always followed by the comma that ends it.
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+# Possessive quantifiers keep the match flat, so a field may have any length.
+CSV_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def _col(c: Column | str) -> Column:

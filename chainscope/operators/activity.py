@@ -311,10 +311,13 @@ FROM eth_transactions WHERE value >= 1000000000000000000000
 def sample_transactions(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row occurrence kept independently with ``fraction``.
 
-    The sample is a per-partition random filter (no shuffle), repeatable for
-    the same input files, seed and fraction.
+    A row is drawn by a hash of the seed, its file and its place there, so the
+    same files, seed and fraction give the same sample however they are split.
+    ``tx`` has to be read from files.
     """
-    return tx.sample(withReplacement=False, fraction=fraction, seed=seed).select(*TX_COLUMNS)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = F.pmod(place, F.lit(1 << 53)) < fraction * (1 << 53)
+    return tx.where(drawn).select(*TX_COLUMNS)
 
 
 def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:

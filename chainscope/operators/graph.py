@@ -2,10 +2,10 @@
 
 Vertices are addresses; edges come from transaction rows.  Edge lists are
 deduplicated first, so a pair that transacts a million times is one edge.
-The edge list is then hash-partitioned by source and cached, and the
-vertex state is kept hash-partitioned by address, so each iteration joins
-the two without moving the edges and shuffles only the per-destination
-partial aggregates.  Iterations cut their lineage with
+The edge list is then hash-partitioned by source and cached; the edges of an
+address with very many are spread over several parts.  Each iteration sends
+the vertex state to the edges, a copy to each part, and shuffles the
+per-destination partial aggregates.  Iterations cut their lineage with
 ``DataFrame.checkpoint()`` (reliable storage under the session's checkpoint
 folder), so a lost executor recomputes a few iterations, not the whole
 chain.  The loop on the driver only reads a single aggregate per iteration
@@ -14,6 +14,8 @@ chain.  The loop on the driver only reads a single aggregate per iteration
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,36 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` into the session's shuffle partition count
-    and cache, so later joins on ``key`` find both sides co-partitioned."""
+#: Edges of one address that stay together in a partition.
+HUB_EDGES = 100_000
+
+
+def _by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the session's shuffle partition count
+    and cache, so later joins on them find this side in place."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).cache()
+    return df.repartition(n, *keys).cache()
+
+
+def split_hubs(edges: DataFrame, hub_edges: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Spread each source's edges over parts of about ``hub_edges``.
+
+    Returns the edges with their ``part``, cached by (src, part), and the hubs
+    (src, parts), the sources with more than one part.
+    """
+    size = hub_edges or HUB_EDGES
+    degrees = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("parts"))
+    hubs = _checkpoint(degrees.where("parts > 1"))
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    parted = edges.join(hubs, "src", "left").withColumn("part", part).drop("parts")
+    return _by_key(parted, "src", "part"), hubs
+
+
+def at_edges(state: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Rows of ``state`` (src, ...) for joining with split edges: a copy for each part."""
+    last = F.coalesce("parts", F.lit(1)) - 1
+    copies = state.join(hubs, "src", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+    return copies.drop("parts")
 
 
 def address_vertices(tx: DataFrame) -> DataFrame:
@@ -50,7 +77,7 @@ def undirected_edges(tx: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(tx: DataFrame) -> DataFrame:
     """Label every address with the smallest address of its connected group.
 
     Min-label propagation with pointer jumping: each round every vertex takes
@@ -60,16 +87,14 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
     member.  Pointer jumping shortens long chains to logarithmic rounds.
     """
     vertices = address_vertices(tx)
-    # Edges stay hash-partitioned by source and cached; labels are kept
-    # partitioned by address, so the message join moves neither side.
-    edges = _by_key(_checkpoint(undirected_edges(tx)), "src")
+    edges, hubs = split_hubs(_checkpoint(undirected_edges(tx)))
     labels = _by_key(
         _checkpoint(vertices.select(F.col("address"), F.col("address").alias("label"))), "address"
     )
     cached = labels
-    for _ in range(max_iterations):
+    while True:
         msgs = (
-            edges.join(labels.withColumnRenamed("address", "src"), "src")
+            edges.join(at_edges(labels.withColumnRenamed("address", "src"), hubs), ["src", "part"])
             .groupBy(F.col("dst").alias("address"))
             .agg(F.min("label").alias("nlabel"))
         )
@@ -94,10 +119,6 @@ def connected_components(tx: DataFrame, max_iterations: int = 200) -> DataFrame:
         labels = jumped.select("address", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(
-            f"connected components did not converge in {max_iterations} rounds"
-        )
     edges.unpersist()
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.select("address", F.col("label").alias("component")).join(
@@ -109,7 +130,6 @@ def pagerank(
     tx: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank over distinct payer -> payee edges with dangling-mass spreading.
@@ -118,11 +138,9 @@ def pagerank(
     total rank of vertices without out-edges, by power iteration until the
     L1 change is below ``tolerance``.  Ranks sum to 1.
 
-    The weighted edge list is checkpointed once, then hash-partitioned by
-    source and cached; the rank table is kept hash-partitioned by address
-    with the same partition count.  Each iteration therefore joins edges
-    and ranks without moving either, and only the per-destination partial
-    sums are shuffled.  The rank table is checkpointed every
+    The weighted edge list is checkpointed once and stays where it is cached.
+    Each iteration sends the ranks to it and shuffles the per-destination
+    partial sums.  The rank table is checkpointed every
     ``checkpoint_every`` iterations to cut lineage; the driver reads one
     aggregate per iteration (rank change and dangling mass together).
     """
@@ -131,11 +149,10 @@ def pagerank(
         (F.col("to_address") != "") & (F.col("from_address") != F.col("to_address"))
     ).select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _by_key(
+    weighted, hubs = split_hubs(
         _checkpoint(
             edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-        ),
-        "src",
+        )
     )
     flagged = _checkpoint(
         vertices.join(out_deg.withColumnRenamed("src", "address"), "address", "left").select(
@@ -151,10 +168,12 @@ def pagerank(
     # once a checkpoint has cut the lineage.
     held = [ranks]
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
+    for i in itertools.count(1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         contrib = (
-            weighted.join(ranks.select(F.col("address").alias("src"), "rank"), "src")
+            weighted.join(
+                at_edges(ranks.select(F.col("address").alias("src"), "rank"), hubs), ["src", "part"]
+            )
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
@@ -180,8 +199,6 @@ def pagerank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     weighted.unpersist()
     return ranks.select("address", "rank")
 
@@ -193,22 +210,21 @@ def taint_hops(tx: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
     distinct non-zero payment edges and keeps addresses not reached before.
     Seeds themselves are excluded from the result.
     """
-    edges = _by_key(
+    edges, hubs = split_hubs(
         _checkpoint(
             tx.where(
                 F.col("value").isNotNull() & (F.col("value") != 0) & (F.col("to_address") != "")
             )
             .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
             .distinct()
-        ),
-        "src",
+        )
     )
     seed_set = seeds.select(F.col("address")).where(F.col("address").isNotNull()).distinct()
     visited = _checkpoint(seed_set.select("address", F.lit(0).alias("hops")))
     frontier = seed_set
     for hop in range(1, max_hops + 1):
         reached = (
-            edges.join(frontier.withColumnRenamed("address", "src"), "src")
+            edges.join(at_edges(frontier.withColumnRenamed("address", "src"), hubs), ["src", "part"])
             .select(F.col("dst").alias("address"))
             .distinct()
             .join(visited, "address", "left_anti")

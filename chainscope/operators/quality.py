@@ -61,24 +61,13 @@ def blocks_distinct(blocks: DataFrame) -> DataFrame:
 BLOCKS_DISTINCT_SQL = "SELECT DISTINCT ON (number) * FROM eth_blocks"
 
 
-# Largest set of disagreeing blocks broadcast to the transaction scan
-# (block numbers are 8 bytes each, so this bounds the broadcast near 16 MB).
-RECONCILE_BROADCAST_BLOCKS = 2_000_000
-
-
-def block_tx_count_reconcile(
-    blocks: DataFrame, tx: DataFrame, broadcast_limit: int = RECONCILE_BROADCAST_BLOCKS
-) -> DataFrame:
+def block_tx_count_reconcile(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """Blocks whose declared transaction count differs from exported rows.
 
     Rows per block come from a narrow aggregate on block_number alone.  The
     distinct-row count, which needs every column, is then computed only for
-    the blocks that disagree: when their number is at most
-    ``broadcast_limit`` (counted first), they are broadcast to filter the
-    transaction scan, so only their rows are shuffled; above the limit the
-    whole table is reduced to distinct rows in one pass instead.  Both
-    aggregations are partial before their shuffle, so a block with a huge
-    number of copies stays cheap.
+    the blocks that disagree.  Both aggregations are partial before their
+    shuffle, so a block with a huge number of copies stays cheap.
     """
     per_block = tx.groupBy(F.col("block_number").alias("number")).agg(
         F.count(F.lit(1)).alias("tx_rows")
@@ -99,10 +88,8 @@ def block_tx_count_reconcile(
     # computes them once and survives executor loss.
     ensure_checkpoint_dir(differing.sparkSession)
     differing = differing.checkpoint(eager=True)
-    rows = tx.select(*TX_COLUMNS)
-    if differing.count() <= broadcast_limit:
-        keys = F.broadcast(differing.select(F.col("number").alias("block_number")))
-        rows = rows.join(keys, "block_number", "left_semi")
+    keys = differing.select(F.col("number").alias("block_number"))
+    rows = tx.select(*TX_COLUMNS).join(keys, "block_number", "left_semi")
     distinct_rows = (
         rows.distinct()
         .groupBy(F.col("block_number").alias("number"))

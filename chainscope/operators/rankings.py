@@ -265,13 +265,12 @@ def top_contract_gas_correlation(
     paired = traffic.join(monthly_gas.select("month", "avg_gas_price"), "month")
     stats = paired.groupBy("to_address").agg(
         F.count(F.lit(1)).alias("months"),
-        F.corr(F.col("tx_count").cast("double"), F.col("avg_gas_price")).alias("r"),
+        F.covar_pop(F.col("tx_count").cast("double"), F.col("avg_gas_price")).alias("sxy"),
         F.stddev_pop(F.col("tx_count").cast("double")).alias("sx"),
         F.stddev_pop("avg_gas_price").alias("sy"),
     )
-    corr = F.when(
-        (F.col("months") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("r")
-    )
+    # A constant series has no deviation and so no correlation.
+    corr = F.when(F.col("months") >= 2, F.try_divide("sxy", F.col("sx") * F.col("sy")))
     # ``stats`` has at most k rows (one per top address), so it broadcasts.
     return (
         top.join(F.broadcast(stats), "to_address", "left")

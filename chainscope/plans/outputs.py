@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,19 +71,15 @@ def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFra
     """Run every ledger analysis, write each in its report format to
     ``out_root/<name>``, and report the rows written per analysis.
 
-    Row counts are read back from the written folders, so they state what
-    was actually committed.
+    Rows are counted while they are written.
     """
     results, held = ledger_analysis_results(spark, folder)
     written = []
     for name, result in results.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        sinks.write_report(name, result, path)
-        if name in sinks.CSV_REPORTS:
-            rows = read_csv_results(spark, path, result.schema).count()
-        else:
-            rows = spark.read.text(path).count()
-        written.append((name, rows))
+        seen = Observation()
+        counted = result.observe(seen, F.count(F.lit(1)).alias("rows"))
+        sinks.write_report(name, counted, f"{out_root.rstrip('/')}/{name}")
+        written.append((name, seen.get["rows"]))
     for frame in held:
         frame.unpersist()
     return spark.createDataFrame(written, "analysis string, rows bigint")
@@ -124,12 +120,8 @@ def ingest_store(spark: SparkSession, target: str) -> VersionedTable:
 
 
 def ingest_transactions_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Load transactions into a new month-partitioned table (run twice: a rerun
-    replaces, never appends) and return the table as stored."""
-    target = new_work_dir(spark, "ingest_by_month")
-    ingest_by_month(tables.transactions(spark, folder), target)
-    # Running again into the same target must leave the same table.
-    return ingest_by_month(tables.transactions(spark, folder), target)
+    """Load transactions into a new month-partitioned table and return it as stored."""
+    return ingest_by_month(tables.transactions(spark, folder), new_work_dir(spark, "ingest_by_month"))
 
 
 MONTHLY_COUNTS = T.StructType(
@@ -170,8 +162,9 @@ def csv_result_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts as keyed lines, also written as text files to a new folder."""
     lines = reports.keyed_result_lines(jobs.monthly_tx_count(spark, folder))
-    sinks.write_lines(lines, "line", new_work_dir(spark, "keyed_result_lines"))
-    return lines
+    path = new_work_dir(spark, "keyed_result_lines")
+    sinks.write_lines(lines, "line", path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +175,7 @@ def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
         rankings.top_miners(tables.blocks(spark, folder)),
     )
     out = new_work_dir(spark, "ranking_lines")
+    lines = _write_and_reread(lines, f"{out}/rows")
     for ranking in ("contracts", "miners"):
         sinks.write_lines(
             lines.where(F.col("ranking") == ranking).orderBy("rank").coalesce(1),
@@ -203,25 +197,14 @@ REGISTRY_CURRENT = T.StructType(
 def merge_registry_downloads(
     spark: SparkSession, snapshots: DataFrame, store_path: str
 ) -> DataFrame:
-    """Upsert usable registry downloads, oldest first, into a stored table.
+    """Upsert usable registry downloads, as if oldest first, into a stored table.
 
-    Only the list of download ids and times (one row per download) is
-    brought to the driver to fix the order; entries stay distributed.
+    All downloads are merged in one pass; merging some of them again changes
+    nothing.
     """
-    entries = reg_src.read_registry_snapshots(snapshots).cache()
-    order = (
-        snapshots.where(reg_src.body_problem("body").isNull())
-        .select("snapshot_id", "fetched_at")
-        .orderBy("fetched_at", "snapshot_id")
-        .collect()
-    )
     store = VersionedTable(spark, store_path, REGISTRY_CURRENT, ["scam_id"])
-    for row in order:
-        batch = entries.where(F.col("snapshot_id") == F.lit(row.snapshot_id))
-        current = store.current()
-        merged = reg.registry_current_merge(batch, current)
-        store.replace(merged, f"snapshot-{row.snapshot_id}")
-    entries.unpersist()
+    entries = reg_src.read_registry_snapshots(snapshots)
+    store.write_version(reg.registry_current_merge(entries, store.current()), uuid.uuid4().hex)
     return store.current()
 
 

@@ -1,26 +1,31 @@
 """Stored tables with versioned, idempotent upserts on plain Parquet.
 
-A stored table is a Parquet folder partitioned by ``version`` and
-``batch``: every upsert writes the table's complete new state as version
-N+1, tagged with the id of the batch that produced it.  Readers take the
-highest version (partition pruning reads only that folder).  Because a
-batch's id is recorded inside the same atomic write as its result, a batch
-replayed after a failure is recognised and skipped, so it is never counted
-twice.  Older versions remain as history and can be removed by retention
-outside the job.
+Every upsert writes the table's complete new state into a folder of its own
+under ``data`` and then publishes it with one small marker file under ``log``,
+which names the version, the batch that produced it and the folder.  Readers
+follow the markers only, so what a stopped write left behind is never read, and
+a batch counts as applied exactly when its result is published: replayed after a
+failure it is either skipped or done again in full.  Older versions remain as
+history and can be removed by retention outside the job.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = "version"
-BATCH = "batch"
+
+class Version(NamedTuple):
+    number: int
+    batch: str
+    folder: str
 
 
 class VersionedTable:
@@ -38,57 +43,46 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        # Extra partition columns inside each version (for example a month).
+        # Partition columns inside each version (for example a month).
         self.partition_by = list(partition_by)
 
-    def _all(self) -> DataFrame | None:
-        cols = list(self.schema.fields) + [
-            T.StructField(VERSION, T.LongType()),
-            T.StructField(BATCH, T.StringType()),
-        ]
-        cols += [
-            T.StructField(c, self.schema[c].dataType)
-            for c in self.partition_by
-            if c not in self.schema.fieldNames()
-        ]
+    def versions(self) -> list[Version]:
+        """The published versions, oldest first; only file names are read."""
         try:
-            # A missing folder fails here, when the reader resolves the path.
-            return self.spark.read.schema(T.StructType(cols)).parquet(self.path)
-        except AnalysisException:
-            return None
+            markers = self.spark.read.format("binaryFile").load(f"{self.path}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        found = []
+        for row in markers.select("path").distinct().collect():
+            number, batch, folder = row.path.split("/version=v-")[1].split("/")[0].split("~")
+            found.append(Version(int(number), unquote(unquote(batch)), folder))
+        return sorted(found)
 
     def latest_version(self) -> int:
-        df = self._all()
-        if df is None:
-            return 0
-        v = df.agg(F.max(VERSION)).first()[0]
-        return int(v) if v is not None else 0
+        return max((v.number for v in self.versions()), default=0)
 
     def current(self) -> DataFrame:
         """The latest version (empty with the declared schema if none)."""
-        df = self._all()
-        v = df.agg(F.max(VERSION)).first()[0] if df is not None else None
-        if v is None:
+        versions = self.versions()
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return df.where(F.col(VERSION) == F.lit(v)).select(*self.schema.fieldNames())
+        folder = f"{self.path}/data/{versions[-1].folder}"
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.fieldNames())
 
     def has_batch(self, batch_id: str) -> bool:
-        df = self._all()
-        if df is None:
-            return False
-        return df.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count() > 0
+        return any(v.batch == batch_id for v in self.versions())
 
     def write_version(self, state: DataFrame, batch_id: str, **options: str) -> None:
-        v = self.latest_version() + 1
-        (
-            state.select(*self.schema.fieldNames())
-            .withColumn(VERSION, F.lit(v).cast("bigint"))
-            .withColumn(BATCH, F.lit(batch_id))
-            .write.options(**options)
-            .mode("append")
-            .partitionBy(VERSION, BATCH, *self.partition_by)
-            .parquet(self.path)
-        )
+        number, folder = self.latest_version() + 1, uuid.uuid4().hex
+        writer = state.select(*self.schema.fieldNames()).write.options(**options)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/data/{folder}")
+        marker = f"v-{number}~{quote(batch_id, safe='')}~{folder}"
+        published = self.spark.range(1).select(F.lit("").alias("value"), F.lit(marker).alias("version"))
+        published.coalesce(1).write.mode("append").partitionBy("version").text(f"{self.path}/log")
 
     def upsert(
         self, updates: DataFrame, batch_id: str, merge: dict[str, Column] | None = None

@@ -16,18 +16,25 @@ from chainscope import schemas
 ENTRY_FIELDS = ["name", "url", "coin", "category", "subcategory", "addresses", "status"]
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+
+
 def body_problem(body: Column | str = "body") -> Column:
     """Why a body is unusable: invalid_json, no_result, or null when usable.
 
-    ``get_json_object(body, '$')`` is null exactly when the text does not
-    parse; a usable body's ``result`` member is a JSON object.
+    A body is one JSON document when it is the only element of an array and
+    also the only member of an object: text after the document would have to
+    close both.  The ``result`` of a usable body is a JSON object.
     """
     b = F.col(body) if isinstance(body, str) else body
-    whole = F.get_json_object(b, "$")
-    result = F.get_json_object(b, "$.result")
-    return (
-        F.when(whole.isNull(), F.lit("invalid_json"))
-        .when(~F.coalesce(F.ltrim(result).startswith("{"), F.lit(False)), F.lit("no_result"))
+    element = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT_JSON)
+    member = F.from_json(
+        F.concat(F.lit('{"document":'), b, F.lit("}")), "map<string,string>", STRICT_JSON
+    )
+    result = F.from_json(b, "result map<string,string>", STRICT_JSON)["result"]
+    one = (F.size(element) == 1) & (F.size(member) == 1)
+    return F.when(~F.coalesce(one, F.lit(False)), F.lit("invalid_json")).when(
+        result.isNull(), F.lit("no_result")
     )
 
 

@@ -58,11 +58,13 @@ def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV result folder with a declared schema.
 
-    Fields written as ``\\N`` read as null and ``""`` as an empty string.
+    Fields written as ``\\N`` read as null and ``""`` as an empty string; a quoted
+    field may hold newlines.
     """
     return (
         spark.read.schema(schema)
         .option("header", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
         .option("emptyValue", "")

@@ -19,7 +19,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
     An empty string is written as ``""`` and a null as ``\\N``.  Doubles are
     written with Java's shortest round-trip representation, so reading back
-    with the same schema returns equal values.
+    with the same schema returns equal values.  Outer spaces are kept.
     """
     (
         df.write.mode(mode)
@@ -28,6 +28,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

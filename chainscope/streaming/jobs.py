@@ -178,24 +178,18 @@ def hourly_gas_price_stream(
     store_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    late_limit: str | None = None,
 ):
     """Running hourly count and exact gas-price sum, by block time.
 
     Tumbling one-hour event-time windows over the block time (hour windows
     are aligned to the epoch, so they are UTC hours in any session zone).
-    By default no watermark is set, so a late row still updates its hour
-    and the state keeps every hour; ``late_limit`` (for example
-    ``"30 days"``) trades that for bounded state.  The updated hours of each
-    micro-batch replace their stored rows.
+    No watermark is set, so a late row still updates its hour and the state
+    keeps every hour.  The updated hours of each micro-batch replace their
+    stored rows.
     """
     timed = stream.where(
         F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull()
     ).withColumn("event_time", F.timestamp_seconds("block_timestamp"))
-    if late_limit is not None:
-        # Opt-in: rows later than this behind the newest block time are
-        # dropped, and hours older than that leave the state store.
-        timed = timed.withWatermark("event_time", late_limit)
     hourly = (
         timed.groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(

@@ -85,10 +85,3 @@ def test_report_matches_duckdb_on_odd_rows(spark, odd_dir, odd_duck, name, sql):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_duck, sql)
 
 
-def test_reconcile_fallback_without_broadcast(spark, sf_dir, duck):
-    from chainscope.sources import tables
-
-    df = quality.block_tx_count_reconcile(
-        tables.blocks(spark, sf_dir), tables.transactions(spark, sf_dir), broadcast_limit=0
-    )
-    assert_same(df, duck, quality.BLOCK_TX_COUNT_RECONCILE_SQL)

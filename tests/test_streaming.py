@@ -30,16 +30,6 @@ def test_late_rows_count_without_a_limit(spark, tmp_path):
     assert got == [(1, 7.0), (2, 20.0)]
 
 
-def test_late_limit_drops_rows_behind_the_watermark(spark, tmp_path):
-    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    batch(spark, src, [tx(BASE + 10 * HOUR, 10)])
-    sj.hourly_gas_price_stream(sj.transaction_stream(spark, src, 1), out, ck, late_limit="1 hour")
-    batch(spark, src, [tx(BASE, 7), tx(BASE + 10 * HOUR + 60, 30)])
-    sj.hourly_gas_price_stream(sj.transaction_stream(spark, src, 1), out, ck, late_limit="1 hour")
-    got = sorted((r.tx_count, r.avg_gas_price) for r in sj.read_hourly(spark, out).collect())
-    assert got == [(2, 20.0)]
-
-
 def test_ingest_restart_adds_each_row_once(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     batch(spark, src, [tx(BASE, 1), tx(BASE, 1)])  # a repeated row stays repeated
