@@ -1,8 +1,8 @@
 """Chat formatting: conversations to training windows of bounded length.
 
-Prefix sums of turn tokens place every turn on its conversation's token axis,
-and that position alone decides the turn's window, so no step walks through a
-conversation.  Every window starts with the system turn, repeats the end of the
+Prefix sums of turn tokens place every turn on its conversation's token axis.
+Short stretches of that axis are then divided into windows that end with a turn,
+so no step walks through a whole conversation.  Every window starts with the system turn, repeats the end of the
 window before it, and marks in its loss spans only the assistant texts that no
 earlier window trains on.
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 MARKER = r"([<\[]/?(?:s|INST|ROLE|TURN)\\*)"
 #: Rows of a conversation that are summed in one group.
 BLOCK = 256
+#: Windows' worth of tokens that are divided into windows in one group.
+STRETCH = 16
 #: Tokens that the markers of a turn take.
 MARKER_TOKENS = 4
 
@@ -37,7 +39,8 @@ def estimated_tokens(text: Column) -> Column:
 
 
 def _positions(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Adds each turn's start on its conversation's token axis and its window.
+    """Adds each turn's start on its conversation's token axis, the conversation's
+    system turn and the room that it and the history leave.
 
     Sums are taken over blocks of rows first, then over the blocks' totals, so
     that a conversation with a large part of all rows is not one group.
@@ -49,46 +52,60 @@ def _positions(turns: DataFrame, budget: int, history: int) -> DataFrame:
         F.col("first.text").alias("system_text"),
         (estimated_tokens(F.col("first.text")) + MARKER_TOKENS).alias("system_tokens"),
     )
-    room = F.greatest(
-        F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(budget // 4)
-    )
-    turns = (
-        turns.join(system, F.col("conv_id").eqNullSafe(F.col("sys_conv")), "left")
-        .withColumn("room", room)
-        # A long turn gets a window of its own; the others fill up to the room.
-        .withColumn("long", (F.col("tokens") > F.floor(F.col("room") / 4)).cast("long"))
-        .withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK))
-    )
-    totals = turns.groupBy("conv_id", "block").agg(
-        F.sum("tokens").alias("tokens"), F.sum("long").alias("longs")
-    )
+    room = F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0))
+    turns = turns.withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK))
+    totals = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("conv_id").alias("at_conv"),
         F.col("block").alias("at_block"),
-        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("tokens_before"),
-        F.coalesce(F.sum("longs").over(earlier), F.lit(0)).alias("longs_before"),
+        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"),
     )
     within = (
         Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    turns = (
+    return (
         turns.withColumn("start", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-        .withColumn("longs", F.coalesce(F.sum("long").over(within), F.lit(0)))
         .join(
             offsets,
             F.col("conv_id").eqNullSafe(F.col("at_conv")) & (F.col("block") == F.col("at_block")),
         )
-        .withColumn("start", F.col("start") + F.col("tokens_before"))
-        .withColumn("longs", F.col("longs") + F.col("longs_before"))
+        .withColumn("start", F.col("start") + F.col("before"))
+        .join(system, F.col("conv_id").eqNullSafe(F.col("sys_conv")), "left")
+        .withColumn("room", F.greatest(room, F.lit(budget // 4)))
     )
-    # Short turns that start in one step of three quarters of the room end
-    # within the room.
-    step = F.floor(F.col("start") / F.floor(F.col("room") * 3 / 4))
-    group = Window.partitionBy("conv_id", step, 2 * F.col("longs") + F.col("long"))
-    return turns.withColumn("window", F.min("start").over(group)).withColumn(
-        "window_end", F.max(F.col("start") + F.col("tokens")).over(group)
+
+
+def _spans(turns: DataFrame) -> DataFrame:
+    """Adds the start and end of each turn's window.
+
+    A window takes turns while they end within its room.  The token axis is cut
+    into stretches of STRETCH rooms, and windows are filled in each by itself.
+    """
+    columns = ["start", "tokens", "role", "text"]
+    stretch = F.floor(F.col("start") / (F.col("room") * STRETCH))
+
+    def fill(starts: Column, turn: Column) -> Column:
+        last = F.element_at(starts, -1)
+        full = (turn["start"] > last) & (turn["start"] + turn["tokens"] - last > F.col("room"))
+        return F.when(full, F.concat(starts, F.array(turn["start"]))).otherwise(starts)
+
+    def place(turn: Column) -> Column:
+        window = F.array_max(F.filter("starts", lambda s: s <= turn["start"]))
+        return F.struct(*[turn[c].alias(c) for c in columns], window.alias("window"))
+
+    system = ["system_text", "system_tokens"]
+    placed = (
+        turns.groupBy("conv_id", stretch.alias("stretch"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct(*columns))).alias("turns"),
+            *[F.first(c).alias(c) for c in ["room", *system]],
+        )
+        .withColumn("starts", F.aggregate("turns", F.array(F.col("turns")[0]["start"]), fill))
+        .select("conv_id", *system, F.inline(F.transform("turns", place)))
     )
+    window = Window.partitionBy("conv_id", "window")
+    return placed.withColumn("window_end", F.max(F.col("start") + F.col("tokens")).over(window))
 
 
 def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
@@ -112,7 +129,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
         text.alias("text"),
         (estimated_tokens(text) + MARKER_TOKENS).alias("tokens"),
     )
-    placed = _positions(turns, budget, history)
+    placed = _spans(_positions(turns, budget, history))
     opens = (F.col("start") == 0) & F.col("system_text").isNotNull()
     repeats = (F.col("window_end") - F.col("start") <= history) & ~opens
     own = F.struct(F.col("window").alias("window"), F.lit(False).alias("repeated"))
