@@ -164,7 +164,8 @@ def keyed_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = reports.keyed_result_lines(jobs.monthly_tx_count(spark, folder))
     path = new_work_dir(spark, "keyed_result_lines")
     sinks.write_lines(lines, "line", path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    # A month is the seven characters after the opening quote.
+    return spark.read.text(path).select(F.substring("value", 2, 7).alias("month"), F.col("value").alias("line"))
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:

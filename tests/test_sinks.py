@@ -79,7 +79,8 @@ def test_ingest_rerun_leaves_the_same_table(spark, sf_dir, tmp_path):
     second = outputs.ingest_by_month(tx, target)
     assert second.count() == tx.count()
     assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
-    months = {r.month for r in spark.read.parquet(target).select("month").distinct().collect()}
+    stored = f"{target}/data/{outputs.ingest_store(spark, target).versions()[-1].folder}"
+    months = {r.month for r in spark.read.parquet(stored).select("month").distinct().collect()}
     assert months == {r.month for r in want.select("month").distinct().collect()}
 
 
