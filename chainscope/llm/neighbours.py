@@ -201,6 +201,9 @@ def build_index(rows: DataFrame, k: int, shard_size: int = 8192) -> DataFrame:
 
     schema = "size int, vectors binary, ids array<array<long>>, links array<binary>"
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
+    # Graphs take long for their few bytes, so shards should not share a task; with
+    # more partitions than shards they seldom do.
+    dealt = dealt.repartition(8 * shards, "size", "shard")
     return materialise(dealt.groupBy("size", "shard").applyInArrow(build, schema), "neighbours")
 
 
