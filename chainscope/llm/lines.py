@@ -4,7 +4,8 @@ Two lines are one edit apart if deleting the same place from both makes them
 equal, or deleting a place from one makes it the other.  So every line stands
 under hashed keys for all its deletions, and lines meet where keys are equal.
 Only lines that share their first or second half with another line can be that
-close, and only those get keys.  A key holds its earliest line, never pairs.
+close, and only those get keys, for deletions from the other half.  A key holds its
+earliest line, never pairs.
 """
 
 from __future__ import annotations
@@ -25,9 +26,14 @@ BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, a, b): all lines that aren't blank; a and b are hashes."""
+    """(doc_id, version, line_no, line, a, b): all lines that aren't blank.
+
+    a and b are hashes of the line; version is one of the text, which tells rows
+    that share a doc_id apart.
+    """
     lines = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64("text").alias("version"),
         F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"),
     )
     hashes = F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")
@@ -35,7 +41,7 @@ def split_lines(documents: DataFrame) -> DataFrame:
 
 
 def _halves(lines: DataFrame) -> DataFrame:
-    """(half, a): hashes of each long line's halves.
+    """(half, first, a): hashes of each long line's halves; first tells which half.
 
     Of two lines one edit apart, the shorter decides where both are split, so
     every line is also split as one that is a character shorter.
@@ -51,7 +57,8 @@ def _halves(lines: DataFrame) -> DataFrame:
 
     size = F.length("line")
     keys = F.array(*halves(size), *halves(size - 1))
-    return lines.where(size >= SHORTEST).select(F.explode(keys).alias("half"), "a")
+    halves = lines.where(size >= SHORTEST).select(F.posexplode(keys).alias("at", "half"), "a")
+    return halves.select("half", (F.col("at") % 2 == 0).alias("first"), "a")
 
 
 def deletions(line: str) -> tuple[np.ndarray, int]:
@@ -68,27 +75,35 @@ def deletions(line: str) -> tuple[np.ndarray, int]:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each key: where ``place`` >= 0, lines with this key differ in that
-    character at most; at -1 stand whole lines and those with one character more."""
+    character at most; at -1 stand whole lines and those with one character more.
+
+    A line that shares its first half differs from the middle on, one that shares
+    its second half up to there.
+    """
     for batch in batches:
-        for a, line in zip(batch.column("a").to_pylist(), batch.column("line")):
-            without, whole = deletions(line.as_py())
-            n = len(without)
+        columns = (batch.column(c).to_pylist() for c in ("number", "line", "first_half", "second_half"))
+        for number, line, first_half, second_half in zip(*columns):
+            without, whole = deletions(line)
+            middle = (len(without) - 1) // 2
+            places = np.arange(0 if second_half else middle, len(without) if first_half else middle + 1)
+            without, n = without[places], len(places)
             key = np.concatenate([without, without, [np.uint64(whole)]]).astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(2 * n + 1, a)),
+                    pa.array(np.full(2 * n + 1, number)),
                     pa.array(key.view(np.int64)),
-                    pa.array(np.concatenate([np.arange(n), np.full(n + 1, -1)]).astype(np.int32)),
+                    pa.array(np.concatenate([places, np.full(n + 1, -1)]).astype(np.int32)),
                     pa.array(np.arange(2 * n + 1) == 2 * n),
                 ],
-                names=["a", "key", "place", "whole"],
+                names=["number", "key", "place", "whole"],
             )
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no) of the lines of ``documents`` that repeat an earlier one.
+    """(doc_id, version, line_no) of the lines of ``documents`` that repeat an earlier one.
 
     Earlier means a smaller doc_id, or the same and a smaller line number.  Lines
+    are judged on the input: one that is removed itself still counts as earlier.
     """
     job = "lines"
     lines = split_lines(documents)
@@ -97,43 +112,48 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     halves = _halves(lines)
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high"))
     shared = materialise(shared.where("low != high").select("half"), job)
-    close = materialise(halves.join(shared, "half", "left_semi").select("a").distinct(), job)
+    close = halves.join(shared, "half", "left_semi").groupBy("a")
+    close = close.agg(F.max("first").alias("first_half"), F.max(~F.col("first")).alias("second_half"))
+    close = materialise(close, job)
     texts = lines.join(close, "a", "left_semi").groupBy("a", "b").agg(F.first("line").alias("line"))
-    texts = materialise(texts.join(distinct, ["a", "b"]).select("a", "line", "first"), job)
+    # Numbers in the lines' order, which are cheaper to compare than places.
+    texts = texts.join(distinct, ["a", "b"]).join(close, "a").orderBy("first", "a", "b")
+    texts = texts.withColumn("number", F.monotonically_increasing_id())
+    texts = materialise(texts.drop("count"), job)
 
-    keys = texts.select("a", "line").mapInArrow(_keys, "a long, key long, place int, whole boolean")
-    keys = materialise(keys.join(texts.select("a", "first"), "a"), job)
+    keys = texts.select("number", "line", "first_half", "second_half")
+    keys = materialise(keys.mapInArrow(_keys, "number long, key long, place int, whole boolean"), job)
     # Replacements look at all lines of a key; the other keys join whole lines
     # with longer ones.
+    whole, number = F.col("whole"), F.col("number")
     earliest = keys.groupBy("key", "place").agg(
-        F.min_by(F.struct("first", "a"), F.when(F.col("whole") | (F.col("place") >= 0), F.col("first"))).alias("plain"),
-        F.min_by(F.struct("first", "a"), F.when(~F.col("whole"), F.col("first"))).alias("longer"),
+        F.min(F.when(whole | (F.col("place") >= 0), number)).alias("plain"),
+        F.min(F.when(~whole, number)).alias("longer"),
         F.count(F.lit(1)).alias("lines"),
     )
     earliest = materialise(earliest.where("lines > 1").drop("lines"), job)
-    other = F.when(F.col("whole"), F.col("longer")).otherwise(F.col("plain"))
     pairs = (
         keys.join(earliest, ["key", "place"])
-        .where(other["first"] < F.col("first"))
-        .select("a", other["a"].alias("other"))
+        .select("number", F.when(whole, F.col("longer")).otherwise(F.col("plain")).alias("other"))
+        .where("other < number")
         .distinct()
     )
-    left = texts.select("a", F.col("line").alias("mine"))
-    right = texts.select(F.col("a").alias("other"), F.col("line").alias("earlier"))
+    left = texts.select("number", "a", "b", F.col("line").alias("mine"), F.col("first").alias("at"))
+    right = texts.select(F.col("number").alias("other"), F.col("line").alias("earlier"), F.col("first").alias("before"))
     near = (
-        pairs.join(left, "a")
+        pairs.join(left, "number")
         .join(right, "other")
-        .where(F.levenshtein("mine", "earlier", 1) >= 0)
-        .select("a", F.lit(True).alias("near"))
+        .where((F.col("before") < F.col("at")) & (F.levenshtein("mine", "earlier", 1) >= 0))
+        .select("a", "b", F.lit(True).alias("near"))
         .distinct()
     )
-    decided = distinct.join(near, "a", "left").where("count > 1 or near")
+    decided = distinct.join(near, ["a", "b"], "left").where("count > 1 or near")
     decided = materialise(decided.select("a", "b", "first", "near"), job)
     return (
-        lines.select("doc_id", "line_no", "a", "b")
+        lines.select("doc_id", "version", "line_no", "a", "b")
         .join(decided, ["a", "b"])
         .where(F.col("near") | (F.struct("doc_id", "line_no") > F.col("first")))
-        .select("doc_id", "line_no")
+        .select("doc_id", "version", "line_no")
     )
 
 
@@ -142,19 +162,20 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Blank lines always stay.  A null text stays null.  A null doc_id is smaller
     than any other.  Rows with one doc_id and equal texts share their decisions,
-    so the text stays in both.  Other columns remain; columns of the added names
+    so the text stays in both; rows with one doc_id and different texts are
+    judged apart.  Other columns remain; columns of the added names
     are replaced.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set("line_no").alias("_gone")
-    )
+    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+    gone = gone.agg(F.collect_set("line_no").alias("_gone"))
     lines = F.split(F.col("text").cast("string"), "\n")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
     kept = F.transform(F.array_except(numbers, "_gone"), lambda at: F.get(lines, at))
     plain = documents.drop("n_lines", "n_removed")
     removed = F.coalesce(F.size("_gone"), F.lit(0))
+    same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version"))
     return (
-        plain.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+        plain.join(gone, same_row, "left")
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
         .withColumn("n_removed", removed)
         .withColumn("text", F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))

@@ -121,6 +121,12 @@ def test_lines_match_brute_force(spark):
         assert got[doc_id] == "\n".join(kept)
 
 
+def test_lines_tell_texts_with_one_id_apart(spark):
+    docs = [(1, "seen before"), (2, "seen before\nnew"), (2, "only here\nseen before"), (2, "only here too\nlast")]
+    got = lines.remove_repeated_lines(table(spark, docs)).collect()
+    assert sorted(r.text for r in got) == ["new", "only here", "only here too\nlast", "seen before"]
+
+
 def test_lines_odd_rows(spark):
     got = lines.remove_repeated_lines(clashing(table(spark, ODD), "line", "n_lines"))
     assert got.columns == ["doc_id", "text", "line", "n_lines", "n_removed"]
