@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainscope.llm.common import materialise
+
 MARKER = r"([<\[]/?(?:s|INST|ROLE|TURN)\\*)"
 #: Rows of a conversation that are summed in one group.
 BLOCK = 256
@@ -263,6 +265,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     each turn in order), loss_chars and loss_sha256 (over the text to train on),
     formatted_chars and windows.
     """
+    # Read twice below, so formatted only once.
+    windows = materialise(windows, "chat")
     ordered = F.array_sort(F.collect_list(F.struct("window", "place", "role", "text", "trained")))
     said = F.array_join(
         F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""
