@@ -28,6 +28,9 @@ STEMS = range(4, 9)
 THRESHOLD = 0.7
 #: Voters that look at how many terms a text has.
 PATTERNS = 3
+#: Share of a voter's votes that are right, as assumed before the votes are compared.
+#: Terms get into the lexicon at this precision.
+ACCURACY = 0.99
 #: Words whose lexicon terms a Python worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
 
@@ -68,7 +71,7 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     )
 
 
-def find_lexicon(sample: DataFrame, size: int, precision: float = 0.99) -> list[str]:
+def find_lexicon(sample: DataFrame, size: int, precision: float = ACCURACY) -> list[str]:
     """The terms that occur in the most toxic texts of ``sample`` and rarely in clean ones."""
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not totals.get(1) or not totals.get(0):
@@ -127,7 +130,7 @@ def label_model(table: np.ndarray, rounds: int = 50) -> np.ndarray:
     side = np.ones(x.shape[1])
     side[-1] = -1
     cast = x.sum(axis=0)
-    right, share = np.full(x.shape[1], 0.9), np.ones(x.shape[1])
+    right, share = np.full(x.shape[1], ACCURACY), np.ones(x.shape[1])
     posterior = np.full(len(x), 0.5)
     for _ in range(rounds):
         odds = x @ (side * share * np.log(right / (1 - right)))
@@ -136,8 +139,8 @@ def label_model(table: np.ndarray, rounds: int = 50) -> np.ndarray:
         if done:
             break
         toxic = posterior @ x
-        # Nine right votes out of ten are assumed for each voter beforehand.
-        right = (np.where(side > 0, toxic, cast - toxic) + 9) / (cast + 10)
+        # The assumption weighs as much as ten votes.
+        right = (np.where(side > 0, toxic, cast - toxic) + 10 * ACCURACY) / (cast + 10)
         given = np.outer(posterior, toxic / max(posterior.sum(), 1e-9))
         given += np.outer(1 - posterior, (cast - toxic) / max((1 - posterior).sum(), 1e-9))
         rest = x - given
