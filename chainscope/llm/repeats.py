@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainscope.llm.common import materialise, read
@@ -32,6 +32,8 @@ GRAM = 24
 REACH = LENGTH - GRAM + 1
 #: Bytes of a text that are hashed at a time.
 SLICE = 1 << 20
+#: Texts that share a doc_id are laid out so many bytes apart, as if they were one.
+APART = 31
 #: Regions with one anchor that are sorted in one task; windows of anchors with
 #: more are compared one by one across the cluster.
 COMMON = 20_000
@@ -110,13 +112,13 @@ def _batch(**columns) -> pa.RecordBatch:
 
 def _find_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, nth, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "nth")), batch.column("text")):
             for grams, content, *places in regions(np.frombuffer(text.as_py(), np.uint8)):
                 yield _batch(
                     anchor=grams.view(np.int64),
                     content=content.view(np.int64),
                     doc=np.full(len(grams), doc),
-                    place=_pack(*places),
+                    place=_pack(*places) + (nth << APART + 16),
                 )
 
 
@@ -245,7 +247,7 @@ def _cut_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text, found in zip(*columns):
             text = bytes(REACH - 1) + text.as_py() + bytes(LENGTH)
             for region in found.as_py():
-                at = region["place"] >> 16
+                at = (region["place"] >> 16) % (1 << APART)
                 rows.append((region["anchor"], doc, region["place"], text[at : at + REACH - 1 + LENGTH]))
         kinds = {"anchor": pa.int64(), "doc": pa.int64(), "place": pa.int64(), "around": pa.binary()}
         columns = list(zip(*rows)) or [[]] * 4
@@ -291,8 +293,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(doc, start, stop) byte spans of ``texts`` (doc, text as binary) that are
-    covered by windows which occur earlier.  Spans may overlap."""
+    """(doc, start, stop) byte spans of ``texts`` (doc, nth, text as binary) that are
+    covered by windows which occur earlier.  Spans may overlap.  The ``nth`` text of
+    a doc begins at nth * 2**APART."""
     job = "repeats"
     found = texts.where(F.length("text") >= LENGTH).mapInArrow(_find_regions, REGION)
     compared = materialise(
@@ -306,11 +309,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     last = anchor + F.col("place").bitwiseAND(F.lit(255)) - REACH
     whole = compared.where("repeated").select("doc", first.alias("start"), (last + LENGTH).alias("stop"))
 
-    open_regions = compared.where("not repeated").groupBy("doc").agg(
+    nth = F.shiftright("place", APART + 16).alias("nth")
+    open_regions = compared.where("not repeated").groupBy("doc", nth).agg(
         F.collect_list(F.struct("anchor", "place")).alias("regions")
     )
     around = materialise(
-        texts.join(open_regions, "doc").mapInArrow(
+        texts.join(open_regions, ["doc", "nth"]).mapInArrow(
             _cut_around, "anchor long, doc long, place long, around binary"
         ),
         job,
@@ -357,6 +361,23 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def number_texts(texts: DataFrame) -> DataFrame:
+    """Adds nth to ``texts`` (doc, text): 0, or for the different texts of one doc
+    their number from 0."""
+    job = "repeats"
+    version = F.xxhash64("text").alias("version")
+    several = texts.select("doc", version).groupBy("doc").agg(
+        F.min("version").alias("low"), F.max("version").alias("high")
+    )
+    several = materialise(several.where("low != high").select("doc"), job)
+    versions = texts.select("doc", version).join(several, "doc", "left_semi").distinct()
+    in_order = Window.partitionBy("doc").orderBy("version")
+    numbers = materialise(versions.withColumn("number", F.row_number().over(in_order) - 1), job)
+    numbered = texts.withColumn("version", version).join(numbers, ["doc", "version"], "left")
+    nth = F.coalesce("number", F.lit(0)).cast("long").alias("nth")
+    return numbered.select(*texts.columns, nth)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Each row's doc_id, text and kept bytes, and the removed spans of bytes.
 
@@ -364,7 +385,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     in a document with a smaller doc_id or before in the same one.  All is judged
     on the input.  Null texts are empty, and a null doc_id is the smallest.  Rows
     with the same doc_id and text are one document and share their spans, so
-    copies must have ids of their own to be removed.  Other columns are ignored.
+    copies must have ids of their own to be removed.  Different texts with one
+    doc_id are documents of their own, in any order.  Other columns are ignored.
     """
     doc_id = F.col("doc_id").cast("long")
     texts = documents.select(
@@ -372,10 +394,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.coalesce(doc_id, F.lit(-(2**63))).alias("doc"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    spans = repeated_spans(texts.select("doc", "text")).groupBy("doc")
-    spans = spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    texts = number_texts(texts)
+    nth = F.shiftright("start", APART)
+    begin = F.shiftleft(nth, APART)
+    span = F.struct((F.col("start") - begin).alias("start"), (F.col("stop") - begin).alias("stop"))
+    spans = repeated_spans(texts.select("doc", "nth", "text")).groupBy("doc", nth.alias("nth"))
+    spans = spans.agg(F.collect_list(span).alias("spans"))
     schema = "doc_id long, text binary, kept binary, removed array<struct<start: long, stop: long>>"
-    return texts.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema)
+    return texts.join(spans, ["doc", "nth"], "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

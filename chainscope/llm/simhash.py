@@ -46,7 +46,8 @@ def _fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) for each row: the text's fingerprint as a signed long.
+    """(doc_id, version, fp) for each row: the text's fingerprint as a signed long.
+    version is a hash of the text, which tells rows that share a doc_id apart.
 
     Words are separated by blanks, A-Z is lower-cased, repeated shingles count
     each time.  A text of fewer words than a shingle is one shingle; a null,
@@ -55,13 +56,18 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = [_fingerprint(text.as_py() or b"", shingle) for text in batch.column(1)]
+            fps = [_fingerprint(text.as_py() or b"", shingle) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(fps, pa.int64())], names=["doc_id", "fp"]
+                [batch.column(0), batch.column(1), pa.array(fps, pa.int64())],
+                names=["doc_id", "version", "fp"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, fp long")
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        F.col("text").cast("binary").alias("text"),
+    )
+    return texts.mapInArrow(hashed, "doc_id long, version long, fp long")
 
 
 def _distances(points: np.ndarray, vantage: np.uint64) -> np.ndarray:
@@ -185,15 +191,8 @@ def near_links(
     return shards.groupBy("shard").applyInArrow(linked, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for each row of ``documents``.
-
-    Documents whose fingerprints differ in at most ``reach`` bits are linked;
-    component_id is the smallest doc_id reachable over links.  Copies share a
-    fingerprint and are compared once.  Rows with a null doc_id take part, and
-    a component that has no id at all has a null component_id.  Other columns
-    are ignored; an empty table gives an empty result.
-    """
+def _grouped(documents: DataFrame, shingle: int, reach: int) -> DataFrame:
+    """:func:`fingerprints` of ``documents`` with each row's component."""
     job = "simhash"
     prints = materialise(fingerprints(documents, shingle), job)
     distinct = materialise(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), job)
@@ -203,18 +202,32 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> D
     )
     named = materialise(named, job)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = materialise(named.join(smallest, "component").select("fp", "component_id"), job)
-    return prints.join(ids, "fp").select(
+    ids = materialise(named.join(smallest, "component").select("fp", "component", "component_id"), job)
+    return prints.join(ids, "fp")
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for each row of ``documents``.
+
+    Documents whose fingerprints differ in at most ``reach`` bits are linked;
+    component_id is the smallest doc_id reachable over links.  Copies share a
+    fingerprint and are compared once.  Rows with a null doc_id take part, and
+    a component that has no id at all has a null component_id.  Other columns
+    are ignored; an empty table gives an empty result.
+    """
+    return _grouped(documents, shingle, reach).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
     """``documents`` with one document of each component, that of the smallest
-    doc_id.  Rows that share a doc_id share the decision."""
-    groups = near_duplicates(documents, shingle, reach)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return documents.join(dropped, "doc_id", "left_anti")
+    doc_id; null comes after all others.  Rows that repeat both doc_id and text are
+    one document, while different texts that share a doc_id are judged apart."""
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    kept = _grouped(documents, shingle, reach).groupBy("component").agg(F.min(document).alias("_kept"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept.doc_id")) & (F.xxhash64("text") == F.col("_kept.version"))
+    return documents.join(kept.select("_kept"), same, "left_semi")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

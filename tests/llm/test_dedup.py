@@ -62,6 +62,16 @@ def test_simhash_fingerprints_and_groups(spark):
     }
 
 
+def test_near_duplicates_leave_one_document_of_each_group(spark):
+    # Made-up texts: ids 5 and 6 stand for two different texts each.
+    a, b, c = ("".join(f"{w}{i} " for i in range(40)) for w in "abc")
+    rows = [(5, a), (5, b), (3, b), (6, a), (6, c), (None, c), (None, "d"), (7, "e"), (7, "e")]
+    kept = simhash.drop_near_duplicates(clashing(table(spark, rows), "component", "_key")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(5, a), (3, b), (6, c), (0, "d"), (7, "e"), (7, "e")]
+    )
+
+
 @pytest.mark.parametrize("reach", [1, 2, 3])
 def test_tree_finds_every_link(spark, reach):
     # Made-up fingerprints: chains of small changes from some random starts.
@@ -165,6 +175,18 @@ def test_passages_match_brute_force(spark, monkeypatch, common):
         assert (bytes(row.kept), len(row.removed)) == want[row.doc_id]
 
 
+def test_passages_tell_texts_with_one_id_apart(spark):
+    # Made-up texts of random letters; id 1 stands for three of them.
+    rng = random.Random(6)
+    a, b, c, d = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(4))
+    rows = [(1, a), (1, b + "." + b), (1, c), (2, a[50:] + "-" + d), (3, d + "!" + c[:150]), (None, c[150:])]
+    got = repeats.remove_repeats(clashing(table(spark, rows), "nth", "version")).collect()
+    kept = {bytes(r.text).decode(): bytes(r.kept).decode() for r in got}
+    assert kept == {
+        a: a, b + "." + b: b + ".", c: c[:150], a[50:] + "-" + d: "-" + d, d + "!" + c[:150]: "!", c[150:]: c[150:],
+    }
+
+
 def test_suffixes_are_sorted_and_measured():
     rng = np.random.default_rng(1)
     texts = rng.integers(97, 99, (500, 12)).astype(np.uint8)
