@@ -75,8 +75,8 @@ def components(links: DataFrame, job: str) -> DataFrame:
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each non-null ``label``, or all if there are fewer.
 
-    Rows are chosen by a hash of their doc_id and text, so a rerun chooses the
-    same.  The number of labels has to be small.
+    Rows are chosen by a hash of their doc_id and text, if they have one, so a rerun
+    chooses the same.  The number of labels has to be small.
     """
     rows = rows.where(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
@@ -84,4 +84,5 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     for value, count in counts.items():
         if count > per_label:
             share = F.when(F.col(label) == value, per_label / count).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20))
+    key = [c for c in ("doc_id", "text") if c in rows.columns]
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < share * (1 << 20))

@@ -213,10 +213,16 @@ def fit(labelled: DataFrame, per_label: int = 4000, lexicon_size: int = 400) ->
     return ToxicityModel(lexicon, weights, bias)
 
 
-def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on ``labels`` (doc_id, toxic) of ``documents`` outside the held-out third."""
-    labels = labels.select("doc_id", "toxic").where(~held_out())
-    return fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+def train(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
+    """Fit on ``labels`` (doc_id, toxic) of ``documents`` outside the held-out third.
+
+    About ``per_label`` documents of either label are chosen before their texts are
+    read, so the broadcast list is that short and no other text is moved.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.where(~held_out() & F.col("toxic").isin(0, 1)).distinct()
+    chosen = F.broadcast(labelled_sample(labels, "toxic", per_label))
+    return fit(documents.select("doc_id", "text").join(chosen, "doc_id"), per_label)
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
