@@ -213,10 +213,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = 50_000) -
 
 
 def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Every piece of ``documents`` with its place in a sequence and a checksum of
-    its token ids."""
-    pieces = tokenise(documents, tokenizer)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Every piece of ``documents`` with its token ids and its place in a sequence."""
+    return pack(tokenise(documents, tokenizer))
 
 
 def word_tokenizer() -> str:
@@ -225,5 +223,7 @@ def word_tokenizer() -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents, packed."""
-    return pack_documents(read(spark, folder, "documents"), word_tokenizer())
+    """The folder's documents, packed, with a checksum in place of each piece's ids."""
+    packed = pack_documents(read(spark, folder, "documents"), word_tokenizer())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

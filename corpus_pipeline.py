@@ -33,7 +33,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces and their places in training sequences."""
+    """The documents' pieces with their token ids and places in training sequences."""
     return packing.pack_documents(docs, packing.word_tokenizer())
 
 

@@ -78,6 +78,22 @@ def test_sequences_are_gapless_and_few(spark):
     assert packing.pack(table(spark, [], "doc_id long, length long")).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    path = packing.word_tokenizer()
+    texts = {1: "one two three", 2: "word " * 5000, 3: None}
+    sequences, pieces = defaultdict(dict), []
+    for r in packing.pack_documents(table(spark, list(texts.items())), path).collect():
+        sequences[r.sequence_id][r.offset] = np.frombuffer(r.ids, "<u4").tolist()
+        pieces.append((r.doc_id, r.piece, r.sequence_id, r.offset, r.length))
+    joined = {s: [i for _, ids in sorted(parts.items()) for i in ids] for s, parts in sequences.items()}
+    got = defaultdict(list)
+    for doc_id, _, sequence, offset, length in sorted(pieces):
+        got[doc_id] += joined[sequence][offset : offset + length]
+    tokenizer = Tokenizer.from_file(path)
+    for doc_id, text in texts.items():
+        assert got[doc_id] == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_bounds_never_exceed_what_is_needed():
     rng = np.random.default_rng(3)
     for _ in range(200):
@@ -115,5 +131,5 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     assert sorted({r.doc_id for r in docs.collect()}) == [1, 4, 6, 8, 9]
     packed = corpus_pipeline.run(spark, small_dir)
-    assert packed.count() > 0 and "sequence_id" in packed.columns
+    assert packed.count() > 0 and {"ids", "sequence_id", "offset"} <= set(packed.columns)
     assert os.path.isfile(packing.word_tokenizer())
