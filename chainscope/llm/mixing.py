@@ -5,7 +5,8 @@ documents gives its probability for each.  Every document then gets a rate, the
 number of times it is used on average, such that the expected tokens of each
 domain meet their targets.  Projected gradient steps find the rates.  A step is
 one number per domain, so a document's rate follows from its probabilities and
-the few steps so far, and nothing is stored per document.
+the few steps so far, and nothing is stored per document.  Where every document has
+to stay, rates start at one and Newton steps find what is added to them.
 """
 
 from __future__ import annotations
@@ -91,8 +92,70 @@ def solve_rates(
     return _rate(steps)
 
 
+def solve_repeats(scored: DataFrame, targets: np.ndarray, tolerance: float = 1e-6) -> Column:
+    """Rates of at least one for ``scored`` (tokens, posterior), as near to one as
+    the shares ``targets`` of the expected tokens by domain allow.
+
+    A rate is one and, where that is positive, the posterior times one number per
+    domain.  The total is just above the smallest for which no domain loses tokens,
+    and is raised while that brings the shares nearer to targets they don't meet.
+    """
+    n = len(targets)
+    p = [F.col("posterior")[i] for i in range(n)]
+    tokens = F.col("tokens").cast("double")
+    have = scored.agg(*[F.sum(tokens * x) for x in p]).first()
+    if have[0] is None or not sum(have):
+        return F.lit(1.0)
+    have = np.array(have, float)
+
+    def added(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum(x * F.lit(float(w)) for x, w in zip(p, weights)))
+
+    def at(weights: np.ndarray, need: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The function that the best weights minimise, its descent and curvature."""
+        rows = scored.select(tokens.alias("tokens"), "posterior", added(weights).alias("x"))
+        used = F.when(F.col("x") > 0, F.col("tokens")).otherwise(0.0)
+        found = rows.agg(
+            F.sum(used * F.col("x") * F.col("x")),
+            *[F.sum(used * F.col("x") * a) for a in p],
+            *[F.sum(used * a * b) for a in p for b in p],
+        ).first()
+        sums, shape = np.array(found[1 : n + 1], float), np.array(found[n + 1 :], float)
+        return found[0] / 2 - weights @ need, need - sums, shape.reshape(n, n)
+
+    def meet(total: float) -> tuple[np.ndarray, float]:
+        """The weights for ``total``, and the share of it that they leave open."""
+        need = targets * total - have
+        weights = np.ones(n)
+        value, gap, shape = at(weights, need)
+        size, passes = 1.0, 0
+        while np.abs(gap).max() > tolerance * total and passes < 40:
+            step = np.linalg.solve(shape + np.eye(n) * (1e-9 * shape.max() + 1e-9), gap)
+            tried = at(weights + size * step, need)
+            passes += 1
+            if tried[0] <= value - 1e-4 * size * (gap @ step):
+                weights, (value, gap, shape), size = weights + size * step, tried, 1.0
+            else:
+                size /= 2
+        return weights, np.abs(gap).max() / total
+
+    total = 1.05 * float((have / targets).max())
+    weights, left = meet(total)
+    while left > tolerance:
+        total *= 2
+        more, still_left = meet(total)
+        if still_left > 0.9 * left:
+            break
+        weights, left = more, still_left
+    return F.lit(1.0) + added(weights)
+
+
 def mix(
-    documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], total: float | None = None
+    documents: DataFrame,
+    labelled: DataFrame,
+    targets: Mapping[str, float],
+    total: float | None = None,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Adds tokens, posterior, rate and copies to ``documents`` (doc_id, text).
 
@@ -101,7 +164,8 @@ def mix(
     the domains that occur.  copies is a whole number that is the rate on
     average, drawn from a hash of the row.  Words count as tokens.  Null texts
     have none and keep rate and copies like any other; columns of the added
-    names are replaced.  With fewer than two domains every rate is one.
+    names are replaced.  With ``keep_all`` no rate is below one, and the total
+    follows from the targets.  With fewer than two domains every rate is one.
     """
     known = labelled.where(F.col("domain").isin(*targets))
     domains = sorted(r.domain for r in known.select("domain").distinct().collect())
@@ -120,7 +184,8 @@ def mix(
     )
     aim = np.array([targets[d] for d in domains], float)
     small = materialise(scored.select("tokens", "posterior"), "mixing")
-    rate = solve_rates(small, aim / aim.sum(), total)
+    aim = aim / aim.sum()
+    rate = solve_repeats(small, aim) if keep_all else solve_rates(small, aim, total)
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / (1 << 20)
     return (
         scored.withColumn("rate", rate)
@@ -130,9 +195,10 @@ def mix(
 
 
 def repeat_to_targets(documents: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """``documents`` (with doc_id, text and lang), each as often as its copies say."""
+    """``documents`` (with doc_id, text and lang), each at least once and as often
+    as the targets ask."""
     labelled = documents.select("doc_id", "text", F.col("lang").alias("domain"))
-    mixed = mix(documents, labelled, targets).where("copies > 0")
+    mixed = mix(documents, labelled, targets, keep_all=True)
     copies = F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")
     return mixed.select(*[F.col(f"`{c}`") for c in documents.columns], copies).drop("_copy")
 

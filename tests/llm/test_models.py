@@ -73,6 +73,29 @@ def test_rates_meet_targets(spark):
         assert total is None or sums.sum() == pytest.approx(total, rel=1e-3)
 
 
+@pytest.mark.parametrize("targets", [[0.7, 0.3], [0.2, 0.8], [0.97, 0.03]])
+def test_rates_of_at_least_one_meet_targets(spark, targets):
+    rng = np.random.default_rng(2)
+    rows = [(int(rng.integers(1, 500)), [float(p), float(1 - p)]) for p in rng.beta(0.3, 0.2, 400)]
+    scored = table(spark, rows, "tokens int, posterior array<double>")
+    got = scored.withColumn("rate", mixing.solve_repeats(scored, np.array(targets))).collect()
+    sums = sum(np.array(r.posterior) * r.tokens * r.rate for r in got)
+    assert min(r.rate for r in got) >= 1
+    assert sums / sums.sum() == pytest.approx(targets, abs=1e-3)
+
+
+def test_repeating_keeps_every_document_beside_a_rare_language(spark):
+    # Made-up texts; some of the frequent language's share words with the rare one.
+    rng = random.Random(3)
+    text = lambda letters: " ".join(rng.choices(letters, k=12))
+    rows = [(i, text("abcdefgh" if i % 3 else "abcdwxyz"), "en") for i in range(600)]
+    rows += [(600 + i, text("stuvwxyz"), "es") for i in range(6)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    got = mixing.repeat_to_targets(docs, {"en": 0.5, "es": 0.5}).groupBy("doc_id").count().collect()
+    assert len(got) == len(rows)
+    assert min(r["count"] for r in got if r.doc_id >= 600) > 10
+
+
 def test_mix_keeps_columns_and_odd_rows(spark):
     labelled = table(spark, [(i, "red sun" if i % 2 else "blue sea", "ab"[i % 2]) for i in range(20)], "doc_id long, text string, domain string")
     docs = clashing(table(spark, ODD), "rate", "words")
