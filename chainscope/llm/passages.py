@@ -231,7 +231,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """(doc, version, start, stop): the spans of words of ``texts`` (doc, version, text)
     that are covered by windows which occur again.  Spans may overlap."""
     found = materialise(_find(texts, window), JOB)
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written out, so that the join may split the partition of a common anchor.
+    again = materialise(found.groupBy("anchor").count().where("count > 1").select("anchor"), JOB)
     found = materialise(found.join(again, "anchor", "left_semi"), JOB)
     place = F.struct("doc", "version", "first", "windows")
     kinds = found.groupBy("anchor", "a", "b").agg(F.count(F.lit(1)).alias("weight"), F.min(place).alias("at"))
