@@ -431,3 +431,47 @@ def monthly_results(measures: DataFrame) -> dict[str, DataFrame]:
             (F.col("gas_price_sum").cast("double") / F.col("gas_price_n")).alias("avg_gas_price"),
         ),
     }
+
+
+def sender_cohort_retention(tx: DataFrame) -> DataFrame:
+    """How many of the senders who joined in each month still send in later months.
+
+    A sender joins in the month of its first transfer.  Each sender becomes one row with
+    its months, which holds at most one entry for each month of the ledger.
+    """
+    day = utc_date("block_timestamp")
+    months = (
+        tx.where(F.col("block_timestamp").isNotNull() & (F.col("from_address") != ""))
+        .groupBy("from_address")
+        .agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+    )
+    joined = F.array_min("months").alias("joined")
+    counts = (
+        months.select(joined, F.explode("months").alias("month"))
+        .groupBy("joined", (F.col("month") - F.col("joined")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("senders"))
+    )
+    # All of a cohort send in its first month.
+    cohort_size = F.max("senders").over(Window.partitionBy("joined"))
+    label = month_key_label((F.floor(F.col("joined") / 12) * 100 + F.col("joined") % 12 + 1).cast("int"))
+    return counts.select(
+        label.alias("cohort"),
+        "months_since",
+        "senders",
+        cohort_size.alias("cohort_size"),
+        (F.col("senders") / cohort_size).alias("retention"),
+    )
+
+
+SENDER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT from_address AS a,
+         date_trunc('month', DATE '1970-01-01' + CAST(block_timestamp // 86400 AS INTEGER)) AS month
+  FROM eth_transactions WHERE block_timestamp IS NOT NULL AND from_address <> ''
+), j AS (SELECT a, month, min(month) OVER (PARTITION BY a) AS joined FROM m),
+s AS (SELECT joined, count(DISTINCT a) AS size FROM j GROUP BY joined)
+SELECT strftime(j.joined, '%Y-%m') AS cohort,
+       CAST(date_diff('month', j.joined, month) AS INTEGER) AS months_since,
+       count(*) AS senders, size AS cohort_size, count(*) / size AS retention
+FROM j JOIN s USING (joined) GROUP BY j.joined, month, size
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainscope.functions.calendar import agg_by_month
+from chainscope.functions.calendar import agg_by_month, utc_date
 from chainscope.functions.units import exact_sum, trunc_div
 
 
@@ -135,3 +135,51 @@ def _array_median(sorted_values) -> F.Column:
             (F.element_at(sorted_values, half) + F.element_at(sorted_values, half + 1)) / 2
         )
     )
+
+
+def contract_gas_by_deployment_year(tx: DataFrame, contracts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Mean gas allowed per contract call, by year of deployment and of call.
+
+    The year of deployment is that of the contract's block, null if the block export
+    lacks it.  Calls are summed per recipient and year before they meet the contracts.
+    """
+    mined = blocks.groupBy(F.col("number").alias("block_number")).agg(F.min("timestamp").alias("mined"))
+    deployed = (
+        contracts.groupBy("address")
+        .agg(F.min("block_number").alias("block_number"))
+        .join(mined, "block_number", "left")
+        .select("address", F.year(utc_date("mined")).alias("deployed_year"))
+    )
+    calls = (
+        tx.where(F.col("gas").isNotNull() & F.col("block_timestamp").isNotNull())
+        .groupBy(F.col("to_address").alias("address"), F.year(utc_date("block_timestamp")).alias("call_year"))
+        .agg(F.count(F.lit(1)).alias("calls"), exact_sum("gas").alias("gas"))
+        # Below the aggregate when the contracts can be broadcast.
+        .join(contracts.select("address"), "address", "left_semi")
+    )
+    return (
+        calls.join(deployed, "address")
+        .groupBy("deployed_year", "call_year")
+        .agg(F.count(F.lit(1)).alias("contracts"), F.sum("calls").alias("calls"), exact_sum("gas").alias("gas"))
+        .select(
+            "deployed_year",
+            "call_year",
+            "contracts",
+            "calls",
+            (F.col("gas").cast("double") / F.col("calls")).alias("avg_gas"),
+        )
+    )
+
+
+CONTRACT_GAS_BY_DEPLOYMENT_YEAR_SQL = """
+WITH b AS (SELECT number, min(timestamp) AS ts FROM eth_blocks GROUP BY number),
+c AS (SELECT address, min(block_number) AS n FROM eth_contracts GROUP BY address),
+d AS (SELECT c.address, year(DATE '1970-01-01' + CAST(b.ts // 86400 AS INTEGER)) AS y FROM c LEFT JOIN b ON b.number = c.n)
+SELECT CAST(d.y AS INTEGER) AS deployed_year,
+       CAST(year(DATE '1970-01-01' + CAST(t.block_timestamp // 86400 AS INTEGER)) AS INTEGER) AS call_year,
+       count(DISTINCT d.address) AS contracts, count(*) AS calls,
+       CAST(sum(CAST(t.gas AS HUGEINT)) AS DOUBLE) / count(*) AS avg_gas
+FROM eth_transactions t JOIN d ON d.address = t.to_address
+WHERE t.gas IS NOT NULL AND t.block_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

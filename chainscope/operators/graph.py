@@ -77,17 +77,17 @@ def undirected_edges(tx: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(tx: DataFrame) -> DataFrame:
-    """Label every address with the smallest address of its connected group.
+def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """(address, label): the smallest vertex of each vertex's connected group.
 
+    ``vertices`` has each address once, ``links`` (src, dst) both directions of each link.
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then jumps to its
     label's label.  Labels only decrease and always name a vertex of the
     same group, so at the fixed point every group carries its smallest
     member.  Pointer jumping shortens long chains to logarithmic rounds.
     """
-    vertices = address_vertices(tx)
-    edges, hubs = split_hubs(_checkpoint(undirected_edges(tx)))
+    edges, hubs = split_hubs(_checkpoint(links))
     labels = _by_key(
         _checkpoint(vertices.select(F.col("address"), F.col("address").alias("label"))), "address"
     )
@@ -120,6 +120,12 @@ def connected_components(tx: DataFrame) -> DataFrame:
         if changed == 0:
             break
     edges.unpersist()
+    return labels
+
+
+def connected_components(tx: DataFrame) -> DataFrame:
+    """Label every address with the smallest address of its connected group."""
+    labels = component_labels(address_vertices(tx), undirected_edges(tx))
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.select("address", F.col("label").alias("component")).join(
         sizes, "component"

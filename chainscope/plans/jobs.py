@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainscope.operators import activity, blocks as blk, classifier, forks, gas, graph
-from chainscope.operators import quality, rankings, reports, scams
+from chainscope.operators import activity, blocks as blk, classifier, flows, forks, gas, graph
+from chainscope.operators import quality, rankings, reports, scam_cases, scams
 from chainscope.operators import registry as reg
 from chainscope.sources import export_text
 from chainscope.sources import registry as registry_src
@@ -415,7 +415,7 @@ def miner_monthly_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def scam_income_by_status_at_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Scam income by the status each entry had in the registry when paid."""
-    entries = registry_src.read_registry_snapshots(t.registry_snapshots(spark, folder))
+    entries = registry_src.read_registry_snapshots(t.registry_downloads(spark, folder))
     return scams.scam_income_by_status_at_payment(
         t.transactions(spark, folder),
         t.scam_registry(spark, folder),
@@ -438,3 +438,54 @@ def scam_listing_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     return scams.scam_listing_spelling_report(
         t.transactions(spark, folder), t.scam_registry(spark, folder)
     )
+
+
+# --- flows of ether and cases of scams --------------------------------------
+
+def month_end_top_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten addresses holding the most ether at each month's end, with their share."""
+    return flows.month_end_top_holders(t.transactions(spark, folder))
+
+
+def ether_holding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long ether had rested at an address when it was sent on, per UTC month."""
+    return flows.ether_holding_time(t.transactions(spark, folder))
+
+
+def scam_funds_traced(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the ether paid to reported scams ends up, with amounts."""
+    return flows.trace_funds(
+        t.transactions(spark, folder), scams.listed_addresses(t.scam_registry(spark, folder))
+    )
+
+
+def scam_offline_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Scam income by week before and after each entry went offline."""
+    entries = registry_src.read_registry_snapshots(t.registry_downloads(spark, folder))
+    return scam_cases.scam_offline_event_study(t.transactions(spark, folder), entries)
+
+
+def scam_operation_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry entries joined by shared addresses, with what each operation earned."""
+    return scam_cases.scam_operation_groups(
+        t.transactions(spark, folder), t.scam_registry(spark, folder)
+    )
+
+
+def scam_victim_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What each victim paid to reported scams, what came back, and the loss."""
+    return scam_cases.scam_victim_losses(
+        t.transactions(spark, folder), t.scam_registry(spark, folder)
+    )
+
+
+def sender_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the senders who joined in each UTC month still send later."""
+    return activity.sender_cohort_retention(t.transactions(spark, folder))
+
+
+def contract_gas_by_deployment_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean gas allowed per contract call, by year of deployment and of call."""
+    return gas.contract_gas_by_deployment_year(
+        t.transactions(spark, folder), t.contracts(spark, folder), t.blocks(spark, folder)
+    )

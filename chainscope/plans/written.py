@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainscope.operators import rankings
 from chainscope.plans import jobs
 from chainscope.session import new_work_dir
-from chainscope.sources import sinks
+from chainscope.sources import sinks, tables
 
 
 def written(name: str, result: DataFrame, path: str | None = None) -> DataFrame:
@@ -40,10 +41,11 @@ def top_contracts_wei(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_contracts_ether(spark: SparkSession, folder: str) -> DataFrame:
     """The ten contracts that received the most ether, as printed ``address,ether`` lines."""
-    rows = written("top_contracts_ether", jobs.top_contracts_ether(spark, folder))
-    for row in rows.orderBy(rows.total_ether.desc(), "address").collect():
+    ranked = rankings.ranked_contracts_ether(tables.transactions(spark, folder), tables.contracts(spark, folder))
+    rows = written("top_contracts_ether", ranked.orderBy("rank")).orderBy("rank")
+    for row in rows.collect():
         print(f"{row.address},{row.total_ether}")
-    return rows
+    return rows.select("address", "total_ether")
 
 
 def top_miners(spark: SparkSession, folder: str) -> DataFrame:

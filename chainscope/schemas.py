@@ -90,8 +90,9 @@ REGISTRY_ENTRY = T.StructType(
     ]
 )
 
+# A download's entries stay text until each is parsed by itself.
 REGISTRY_DOCUMENT = T.StructType(
-    [T.StructField("result", T.MapType(T.StringType(), REGISTRY_ENTRY))]
+    [T.StructField("result", T.MapType(T.StringType(), T.StringType()))]
 )
 
 EXPORT_LINES = T.StructType(
@@ -109,5 +110,6 @@ TABLES = {
     "eth_contracts": CONTRACTS,
     "scam_registry": SCAM_REGISTRY,
     "registry_snapshots": REGISTRY_SNAPSHOTS,
+    "registry_archive": REGISTRY_SNAPSHOTS,
     "export_lines": EXPORT_LINES,
 }

@@ -1,9 +1,9 @@
 """Registry downloads: raw JSON bodies to one row per snapshot and entry.
 
-The registry's keys are scam ids, i.e. data, so the body is parsed with a
-declared ``MapType(string, entry)`` and exploded; schema inference would
-make one column per scam.  Parsing is a per-row projection, so snapshots
-are parsed in parallel however large their bodies grow.
+The registry's keys are scam ids, i.e. data, so a body is parsed as a map of
+entries, not as a column for each scam.  Each entry is then parsed by itself with
+the declared entry schema, so an odd one costs only its own fields.  Parsing is a
+per-row projection, so snapshots are parsed in parallel.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from chainscope import schemas
 ENTRY_FIELDS = ["name", "url", "coin", "category", "subcategory", "addresses", "status"]
 
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def body_problem(body: Column | str = "body") -> Column:
@@ -38,18 +42,24 @@ def body_problem(body: Column | str = "body") -> Column:
     )
 
 
+def parsed_entry() -> Column:
+    """The declared fields of an entry's text; null where it has none of that kind."""
+    return F.from_json("entry", schemas.REGISTRY_ENTRY, STRICT_JSON)
+
+
 def read_registry_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per (usable snapshot, registry entry), fields as listed."""
+    """One row per (usable snapshot, registry entry), fields as listed.
+
+    An entry that isn't an object has a row without fields.
+    """
     usable = snapshots.where(body_problem("body").isNull())
     parsed = usable.select(
         "snapshot_id",
         "fetched_at",
-        F.from_json("body", schemas.REGISTRY_DOCUMENT).getField("result").alias("result"),
+        F.from_json("body", schemas.REGISTRY_DOCUMENT, STRICT_JSON)["result"].alias("result"),
     )
-    entries = parsed.select(
-        "snapshot_id", "fetched_at", F.explode("result").alias("scam_id", "e")
-    )
-    return entries.select(
+    entries = parsed.select("snapshot_id", "fetched_at", F.explode("result").alias("scam_id", "entry"))
+    return entries.withColumn("e", parsed_entry()).select(
         "snapshot_id",
         "fetched_at",
         "scam_id",
@@ -77,6 +87,7 @@ def read_registry_document(spark, paths) -> DataFrame:
     the result has the columns of the ``scam_registry`` table.
     """
     doc = spark.read.schema(schemas.REGISTRY_DOCUMENT).option("multiLine", True).json(paths)
-    return doc.select(F.explode("result").alias("scam_id", "e")).select(
+    entries = doc.select(F.explode("result").alias("scam_id", "entry")).withColumn("e", parsed_entry())
+    return entries.select(
         "scam_id", *[F.col("e").getField(f).alias(f) for f in ENTRY_FIELDS]
     ).select(*schemas.SCAM_REGISTRY.fieldNames())

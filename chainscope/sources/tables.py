@@ -42,5 +42,10 @@ def registry_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "registry_snapshots")
 
 
+def registry_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every download of the scam registry, from the archive and after it."""
+    return read_table(spark, folder, "registry_archive").union(registry_snapshots(spark, folder))
+
+
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines")

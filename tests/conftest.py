@@ -17,6 +17,7 @@ LEDGER_TABLES = [
     "eth_contracts",
     "scam_registry",
     "registry_snapshots",
+    "registry_archive",
     "export_lines",
 ]
 

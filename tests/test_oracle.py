@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainscope.operators import activity, blocks, forks, gas, rankings, scams
+from chainscope.operators import activity, blocks, flows, forks, gas, rankings, scam_cases, scams
 from chainscope.plans import jobs
 from tests.oracle import assert_same
 
@@ -47,6 +47,10 @@ CASES = [
     (jobs.scam_first_last_payment, scams.SCAM_FIRST_LAST_PAYMENT_SQL),
     (jobs.scam_victim_counts, scams.SCAM_VICTIM_COUNTS_SQL),
     (jobs.scam_listing_spelling_report, scams.SCAM_LISTING_SPELLING_REPORT_SQL),
+    (jobs.month_end_top_holders, flows.MONTH_END_TOP_HOLDERS_SQL),
+    (jobs.scam_victim_losses, scam_cases.SCAM_VICTIM_LOSSES_SQL),
+    (jobs.sender_cohort_retention, activity.SENDER_COHORT_RETENTION_SQL),
+    (jobs.contract_gas_by_deployment_year, gas.CONTRACT_GAS_BY_DEPLOYMENT_YEAR_SQL),
 ]
 
 
