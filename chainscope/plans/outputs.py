@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +19,7 @@ from chainscope.operators import activity, rankings, reports
 from chainscope.operators import registry as reg
 from chainscope.operators.activity import TX_COLUMNS
 from chainscope.plans import jobs
+from chainscope.plans.analyses import all_analyses, stored_ledger
 from chainscope.plans.store import VersionedTable
 from chainscope.session import new_work_dir
 from chainscope.sources import export_text
@@ -27,53 +27,13 @@ from chainscope.sources import registry as reg_src
 from chainscope.sources import sinks, tables
 from chainscope.sources.results import read_csv_results
 
-# The eleven ledger analyses a full run produces, in report order.
-LEDGER_ANALYSES = {
-    "monthly_tx_count": jobs.monthly_tx_count,
-    "monthly_avg_value": jobs.monthly_avg_value,
-    "top_contracts_wei": jobs.top_contracts_wei,
-    "top_contracts_ether": jobs.top_contracts_ether,
-    "top_miners": jobs.top_miners,
-    "monthly_avg_gas_price": jobs.monthly_avg_gas_price,
-    "contract_block_load": jobs.contract_block_load,
-    "scam_monthly": jobs.scam_monthly,
-    "fork_daily_activity": jobs.fork_daily_activity,
-    "fork_top_recipients": jobs.fork_top_recipients,
-    "scam_addresses": jobs.scam_addresses,
-}
-
-
-def ledger_analysis_results(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
-    """The eleven ledger analyses, sharing passes over the transactions.
-
-    The three monthly analyses come from one monthly aggregate and the two
-    contract rankings from one per-recipient aggregate; both aggregates are
-    persisted while the results are written.  Returns the results by name
-    and the persisted frames to release afterwards.
-    """
-    tx = tables.transactions(spark, folder)
-    measures = activity.monthly_measures(tx).persist(StorageLevel.MEMORY_AND_DISK)
-    contracts = tables.contracts(spark, folder)
-    sums = rankings.only_contracts(rankings.recipient_value_sums(tx), contracts).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    results = {
-        **activity.monthly_results(measures),
-        **rankings.contract_rankings(sums, contracts),
-    }
-    for name, job in LEDGER_ANALYSES.items():
-        if name not in results:
-            results[name] = job(spark, folder)
-    return {name: results[name] for name in LEDGER_ANALYSES}, [measures, sums]
-
-
 def run_all_analyses(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Run every ledger analysis, write each in its report format to
     ``out_root/<name>``, and report the rows written per analysis.
 
     Rows are counted while they are written.
     """
-    results, held = ledger_analysis_results(spark, folder)
+    results, held = all_analyses(stored_ledger(spark, folder))
     written = []
     for name, result in results.items():
         seen = Observation()

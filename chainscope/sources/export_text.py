@@ -116,6 +116,12 @@ def _typed(kind: ExportKind, fields: Column, i: int, name: str) -> Column:
     return raw.alias(name)
 
 
+def _row(kind: ExportKind, f: Column) -> Column:
+    """The typed fields ``f`` of a line; null for a header or another width."""
+    kept = (F.size(f) == kind.width) & (F.get(f, 0) != F.lit(kind.header))
+    return F.when(kept, F.struct(*[_typed(kind, f, i, c) for i, c in enumerate(kind.columns)]))
+
+
 def _field_ok(kind: ExportKind, raw: Column, name: str) -> Column:
     t = kind.checked[name]
     return bool_ok(raw) if t == "boolean" else number_ok(raw, t)
@@ -138,14 +144,9 @@ def read_export(lines: DataFrame, kind: ExportKind, by_folder: bool = True) -> D
     if by_folder:
         lines = lines.where(F.col("file").startswith(f"landing/{kind.name}/"))
 
-    def parse(f: Column) -> Column:
-        kept = (F.size(f) == kind.width) & (F.get(f, 0) != F.lit(kind.header))
-        return F.struct(
-            kept.alias("_kept"), *[_typed(kind, f, i, c) for i, c in enumerate(kind.columns)]
-        )
-
-    rows = lines.select(*keep, bind(_fields(kind, strip_one_cr("line")), parse).alias("r"))
-    return rows.where(F.col("r._kept")).select(*keep, *[f"r.{c}" for c in kind.columns])
+    parsed = bind(_fields(kind, strip_one_cr("line")), lambda f: _row(kind, f))
+    rows = lines.select(*keep, parsed.alias("r"))
+    return rows.where(F.col("r").isNotNull()).select(*keep, *[f"r.{c}" for c in kind.columns])
 
 
 def read_text_lines(spark, paths) -> DataFrame:
@@ -275,6 +276,31 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 FAILURES = ("blank", "wrong_width", "bad_value")
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each export line split and checked once: its kind, the reason and first bad column
+    if it fails its schema, the text of failing lines, and a struct of typed fields in the
+    column named after its kind if the kind's reader keeps it."""
+    text = strip_one_cr("line")
+    kind = folder_kind("file")
+    split = F.when(kind == F.lit(SCAMS.name), split_quoted(text)).otherwise(split_plain(text))
+
+    def parse(f: Column) -> Column:
+        rows = [F.when(kind == name, _row(k, f)).alias(name) for name, k in KINDS.items()]
+        return F.struct(_classify(f, text, kind).alias("verdict"), *rows)
+
+    parsed = lines.select("file", "line_no", "line", kind.alias("kind"), bind(split, parse).alias("p"))
+    fails = F.col("p.verdict.line_class").isin(*FAILURES)
+    return parsed.select(
+        "file",
+        "line_no",
+        F.when(fails, F.col("p.verdict.line_class")).alias("reason"),
+        F.col("p.verdict.column").alias("column"),
+        F.when(fails, F.col("line")).alias("line"),
+        *[f"p.{name}" for name in KINDS],
+        "kind",
+    )
+
+
 def export_line_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that fail their folder's schema, with the first failing reason."""
     c = classify_lines(lines)

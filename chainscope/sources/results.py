@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,23 @@ def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line): the lines of a written text result with their place in it, from 1.
+
+    Files follow each other by name.  Only the number of lines in each piece of a file is
+    ordered, so that a long result needs no task that reads all of it.
+    """
+    piece = ["file", "begin"]
+    at = F.monotonically_increasing_id()
+    lines = spark.read.schema("value string").text(path)
+    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("begin")
+    lines = lines.select(F.col("value").alias("line"), *place).withColumn("at", at)
+    pieces = lines.groupBy(*piece).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(*piece, (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(pieces, piece).select((F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
 def read_csv_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV result folder with a declared schema.
 

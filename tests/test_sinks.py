@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chainscope.plans import jobs, outputs
+from chainscope.plans import analyses, jobs, outputs
 from chainscope.sources import results, sinks
 from tests.oracle import normalised, spark_rows
 
@@ -57,14 +57,14 @@ def test_csv_round_trip_of_scam_monthly(spark, sf_dir):
 
 def test_report_files_have_their_shapes(spark, sf_dir, tmp_path):
     manifest = {r.analysis: r.rows for r in outputs.run_all_analyses(spark, sf_dir, str(tmp_path)).collect()}
-    assert set(manifest) == set(outputs.LEDGER_ANALYSES)
+    assert set(manifest) == set(analyses.ANALYSES)
     for name, pattern in LINE_SHAPES.items():
         lines = [r.value for r in spark.read.text(str(tmp_path / name)).collect()]
         assert len(lines) == manifest[name]
         bad = [x for x in lines if not re.match(pattern, x)]
         assert not bad, (name, bad[:3])
-    for name, job in outputs.LEDGER_ANALYSES.items():
-        assert manifest[name] == job(spark, sf_dir).count()
+    for name in analyses.ANALYSES:
+        assert manifest[name] == getattr(jobs, name)(spark, sf_dir).count()
 
 
 def test_ingest_rerun_leaves_the_same_table(spark, sf_dir, tmp_path):
@@ -129,10 +129,10 @@ def test_quarantine_and_passing_lines_cover_the_export(spark, sf_dir, tmp_path):
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_shared_passes_equal_standalone_jobs(spark, request, folder_fixture):
     sf_dir = request.getfixturevalue(folder_fixture)
-    results, held = outputs.ledger_analysis_results(spark, sf_dir)
+    results, held = analyses.all_analyses(analyses.stored_ledger(spark, sf_dir))
     try:
         for name, df in results.items():
-            want = outputs.LEDGER_ANALYSES[name](spark, sf_dir)
+            want = getattr(jobs, name)(spark, sf_dir)
             assert df.columns == want.columns, name
             assert normalised(spark_rows(df)) == normalised(spark_rows(want)), name
     finally:
