@@ -311,11 +311,12 @@ FROM eth_transactions WHERE value >= 1000000000000000000000
 def sample_transactions(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row occurrence kept independently with ``fraction``.
 
-    A row is drawn by a hash of the seed, its file and its place there, so the
-    same files, seed and fraction give the same sample however they are split.
-    ``tx`` has to be read from files.
+    A row is drawn by a hash of the seed, its file with its partition folders, and its
+    place there, so the same files, seed and fraction give the same sample however they
+    are split.  ``tx`` has to be read from files.
     """
-    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    file = F.regexp_extract("_metadata.file_path", r"((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, "_metadata.row_index")
     drawn = F.pmod(place, F.lit(1 << 53)) < fraction * (1 << 53)
     return tx.where(drawn).select(*TX_COLUMNS)
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,11 +148,16 @@ def scam_address_scores(tx: DataFrame, registry: DataFrame, seed: int = 7) -> Da
             ),
         ]
     )
-    model = pipeline.fit(weighted)
-    scored = model.transform(data)
-    return scored.select(
+    _, scaler, regression = pipeline.fit(weighted).stages
+    # The fitted model as a plain expression, so that the result's plan holds numbers
+    # instead of model objects.
+    margin = F.lit(regression.intercept)
+    for name, weight, mean, std in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std:
+            margin += (F.col(name) - float(mean)) * float(weight / std)
+    return data.select(
         "address",
-        vector_to_array("probability")[1].alias("score"),
+        (1 / (1 + F.exp(-margin))).alias("score"),
         F.col("label").cast("boolean").alias("listed"),
         "split",
     )

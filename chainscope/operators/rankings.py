@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chainscope.functions.calendar import month_key_label, utc_month, utc_month_key, utc_timestamp
 from chainscope.functions.units import WIDE, exact_sum, trunc_div
 from chainscope.operators.common import nonzero_value
+from chainscope.session import stored
 
 
 def only_contracts(pre_aggregated: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -254,7 +255,9 @@ def top_contract_gas_correlation(
     transaction scan is safe at any data size; the filter runs before the
     monthly aggregation.
     """
+    # Written once, as both the filter and the result need it.
     top = top_contracts_wei(tx, contracts, k).select(F.col("address").alias("to_address"))
+    top = stored(top, "top_contracts")
     traffic = (
         tx.where(F.col("block_timestamp").isNotNull())
         .join(F.broadcast(top), "to_address", "left_semi")

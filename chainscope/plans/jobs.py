@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chainscope.operators import activity, blocks as blk, classifier, flows, forks, gas, graph
 from chainscope.operators import quality, rankings, reports, scam_cases, scams
 from chainscope.operators import registry as reg
+from chainscope.session import stored
 from chainscope.sources import export_text
 from chainscope.sources import registry as registry_src
 from chainscope.sources import tables as t
@@ -148,7 +149,8 @@ def contract_block_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def gas_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """One-step-ahead forecast of the monthly mean gas price, with a backtest per month."""
-    return gas.gas_price_forecast(gas.monthly_avg_gas_price(t.transactions(spark, folder)))
+    monthly = gas.monthly_avg_gas_price(t.transactions(spark, folder))
+    return gas.gas_price_forecast(stored(monthly, "gas_price_forecast"))
 
 
 def block_utilization_monthly(spark: SparkSession, folder: str) -> DataFrame:

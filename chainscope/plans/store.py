@@ -80,7 +80,8 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/data/{folder}")
-        marker = f"v-{number}~{quote(batch_id, safe='')}~{folder}"
+        batch = quote(batch_id, safe="").replace("~", "%7E")
+        marker = f"v-{number}~{batch}~{folder}"
         published = self.spark.range(1).select(F.lit("").alias("value"), F.lit(marker).alias("version"))
         published.coalesce(1).write.mode("append").partitionBy("version").text(f"{self.path}/log")
 

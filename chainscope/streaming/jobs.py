@@ -237,21 +237,19 @@ def recipient_count_stream(
     Only recipients touched in a batch are written (update mode), tagged with
     the batch id, so the log grows with activity rather than being rewritten
     per batch.  Counts only grow, so a recipient's current count is its
-    largest logged count.
+    largest logged count, and a batch that is logged twice changes nothing.
     """
     counts = stream.groupBy("to_address").agg(F.count(F.lit(1)).alias("tx_count"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        log = VersionedTable(batch.sparkSession, log_path, RECIPIENT_COUNTS, ["to_address"])
-        if not log.has_batch(f"epoch-{epoch}"):
-            (
-                batch.select("to_address", "tx_count")
-                .withColumn("version", F.lit(epoch).cast("bigint"))
-                .withColumn("batch", F.lit(f"epoch-{epoch}"))
-                .write.mode("append")
-                .partitionBy("version", "batch")
-                .parquet(log_path)
-            )
+        (
+            batch.select("to_address", "tx_count")
+            .withColumn("version", F.lit(epoch).cast("bigint"))
+            .withColumn("batch", F.lit(f"epoch-{epoch}"))
+            .write.mode("append")
+            .partitionBy("version", "batch")
+            .parquet(log_path)
+        )
 
     return _run(
         counts.writeStream.outputMode("update")

@@ -21,6 +21,8 @@ BATCH_JOBS = [
         "transfer_graph_components",
         "address_pagerank",
         "scam_taint_hops",
+        "scam_funds_traced",
+        "scam_operation_groups",
         "scam_address_classifier",
         "heavy_hitter_recipients",
     }

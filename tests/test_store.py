@@ -51,9 +51,9 @@ def test_replace_keeps_history_but_reads_latest(spark, tmp_path):
 
 def test_half_written_version_is_ignored_and_replayed(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path / "s"), SCHEMA, ["k"])
-    store.replace(spark.createDataFrame([("a", 1)], SCHEMA), "batch 1/é")
+    store.replace(spark.createDataFrame([("a", 1)], SCHEMA), "batch 1~/é")
     # What a stopped commit leaves: data without a marker.
     spark.createDataFrame([("b", 5)], SCHEMA).write.parquet(str(tmp_path / "s/data/stopped"))
-    assert store.has_batch("batch 1/é") and not store.has_batch("b2")
+    assert store.has_batch("batch 1~/é") and not store.has_batch("b2")
     assert store.upsert(spark.createDataFrame([("b", 5), ("c", 6)], SCHEMA), "b2")
     assert rows(store.current()) == [("a", 1), ("b", 5), ("c", 6)]
