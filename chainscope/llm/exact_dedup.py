@@ -3,8 +3,9 @@
 The index is a table with one row per distinct text seen so far, bucketed and
 sorted by digest.  A new batch is first reduced to one row per digest, which
 removes hot groups of copies before anything is joined; those rows meet the
-index in a sort-merge anti-join that neither moves nor sorts the index, and the
-unseen ones are appended.
+index in a sort-merge anti-join that doesn't move the index, and the unseen ones
+are appended.  Files are sorted, but a bucket with files of several batches is
+sorted again when it is read.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainscope.llm.common import BLANKS, materialise, read
+from chainscope.session import new_work_dir
+
+#: Distinct texts for each bucket of a new index, and its fewest buckets.
+BUCKET_TEXTS, BUCKETS = 1_000_000, 64
 
 
 def text_digest(text: str = "text") -> Column:
@@ -23,7 +28,7 @@ def text_digest(text: str = "text") -> Column:
 
 
 def open_index(
-    spark: SparkSession, table: str, path: str | None = None, buckets: int = 64
+    spark: SparkSession, table: str, path: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """The index ``table``, created when missing.
 
@@ -38,8 +43,18 @@ def open_index(
     return spark.table(table)
 
 
-def deduplicate(documents: DataFrame, table: str, buckets: int = 64) -> DataFrame:
-    """Decide every row of ``documents`` (doc_id, text) and extend the index.
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    about = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'")
+    return int(about.first()["data_type"])
+
+
+def deduplicate(
+    documents: DataFrame, table: str, path: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Decide every row of ``documents`` (doc_id, text) and extend the index ``table``.
+
+    A new index lies in ``path``, or else in the warehouse, which all machines have to
+    share.  It has as many ``buckets`` as asked for, or as its first batch needs.
 
     Returns doc_id, keep_id (the document that stands for this text),
     group_size (copies in this batch), kept and text_sha256, one row per input
@@ -60,11 +75,12 @@ def deduplicate(documents: DataFrame, table: str, buckets: int = 64) -> DataFram
         ),
         job,
     )
-    index = open_index(spark, table, buckets=buckets)
+    buckets = buckets or max(BUCKETS, -(-groups.count() // BUCKET_TEXTS))
+    index = open_index(spark, table, path, buckets)
     unseen = groups.join(index.hint("merge"), "digest", "left_anti")
     (
         unseen.select("digest", F.col("first_id").alias("keep_id"))
-        .repartition(buckets, "digest")
+        .repartition(_bucket_count(spark, table), "digest")
         .write.insertInto(table)
     )
     # Written out, so that the join below may split the partition of a hot text.
@@ -84,27 +100,27 @@ def deduplicate(documents: DataFrame, table: str, buckets: int = 64) -> DataFram
 
 
 def deduplicate_once(documents: DataFrame) -> DataFrame:
-    """:func:`deduplicate` against an index that lasts for this call only."""
-    table = f"text_digests_{uuid.uuid4().hex}"
-    decisions = deduplicate(documents, table)
-    documents.sparkSession.sql(f"DROP TABLE {table}")
-    return decisions
+    """:func:`deduplicate` against an index that lasts for this call only, in the
+    cluster's shared folder."""
+    spark, table = documents.sparkSession, f"text_digests_{uuid.uuid4().hex}"
+    try:
+        return deduplicate(documents, table, new_work_dir(spark, "text_digests"))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each text, that of the smallest doc_id."""
-    kept = (
-        deduplicate_once(documents)
-        .where("kept")
-        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    )
+    """``documents`` with one row for each text, that of the smallest doc_id.
+
+    Null texts count as empty, a null doc_id is kept only when no copy has an id, and of
+    rows that repeat both one stays.  All columns remain, whatever their names.
+    """
+    kept = deduplicate_once(documents).where("kept")
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
     key = F.struct(F.col("doc_id").alias("id"), text_digest().alias("digest"))
-    rows = documents.withColumn("_key", key).join(
-        kept,
-        F.col("_key.digest").eqNullSafe(F.col("_digest")) & F.col("_key.id").eqNullSafe(F.col("_id")),
-        "left_semi",
-    )
-    return rows.dropDuplicates(["_key"]).drop("_key")
+    same = (F.col("key.digest") == F.col("kept_digest")) & F.col("key.id").eqNullSafe(F.col("kept_id"))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
