@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt into shards at random.  Each shard builds a
 hierarchical graph and stores it as flat arrays: levels, and for each level the
-neighbours of its nodes.  A block of queries visits every shard, and the shards'
-nearest are merged.
+neighbours of its nodes.  A copy of each block of queries goes to every shard, where
+it is searched for in a task of the shard's own, and the shards' nearest are merged.
 """
 
 from __future__ import annotations
@@ -170,18 +170,18 @@ def usable(vector: Column) -> Column:
 
 
 def build_index(rows: DataFrame, k: int, shard_size: int = 8192) -> DataFrame:
-    """The index of ``rows`` (vec_id, embedding): a row for each shard, with its
-    vectors, their ids and the graph.
+    """The index of ``rows`` (vec_id, embedding): a row for each shard, with its size (of
+    a vector) and number, its vectors, their ids and the graph.
 
     Equal vectors are one node with the ``k`` + 1 smallest of their ids, enough
     for any query.  Each dimension has shards of its own.
     """
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (
-        rows.withColumn("_rank", F.row_number().over(by_vector))
+        rows.withColumn("_rank", F.dense_rank().over(by_vector))
         .where(F.col("_rank") <= k + 1)
         .groupBy("embedding")
-        .agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+        .agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
     )
     nodes = materialise(nodes.withColumn("size", F.size("embedding")), "neighbours")
     shards = max(1, -(-nodes.count() // shard_size))
@@ -193,13 +193,14 @@ def build_index(rows: DataFrame, k: int, shard_size: int = 8192) -> DataFrame:
         return pa.table(
             {
                 "size": pa.array([size], pa.int32()),
+                "shard": table.column("shard")[:1].combine_chunks(),
                 "vectors": [vectors.tobytes()],
                 "ids": pa.array([table.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))),
                 "links": pa.array([[x.astype("<i4").tobytes() for x in levels]], pa.list_(pa.binary())),
             }
         )
 
-    schema = "size int, vectors binary, ids array<array<long>>, links array<binary>"
+    schema = "size int, shard long, vectors binary, ids array<array<long>>, links array<binary>"
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
     # Graphs take long for their few bytes, so shards should not share a task; with
     # more partitions than shards they seldom do.
@@ -207,22 +208,31 @@ def build_index(rows: DataFrame, k: int, shard_size: int = 8192) -> DataFrame:
     return materialise(dealt.groupBy("size", "shard").applyInArrow(build, schema), "neighbours")
 
 
-def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096) -> DataFrame:
+def nearest(
+    rows: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096, shard_size: int = 8192
+) -> DataFrame:
     """The ``k`` nearest ``rows`` of each of the ``queries`` (both vec_id, embedding).
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in
     double precision; ties go to the smaller vec_id.  A query is no neighbour of
     its own id.  Vectors that are null, zero or hold a null or non-finite
-    component take no part, and only vectors of one dimension are compared.
+    component take no part, and only vectors of one dimension are compared.  Rows that
+    repeat both vec_id and vector count once; different vectors of one vec_id are one
+    query together.
     """
     row = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
     rows = rows.where(usable(F.col("embedding"))).select(row)
-    queries = queries.where(usable(F.col("embedding"))).select(row)
-    index = build_index(rows, k)
+    queries = queries.where(usable(F.col("embedding"))).select(row).distinct()
+    index = build_index(rows, k, shard_size)
     blocks = max(1, -(-queries.count() // block))
     asked = queries.groupBy(
         F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     ).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked"))
+    # Each shard is searched in a task of its own, if partitions suffice for that.
+    shards = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0] + 1
+    asked = asked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
+    asked = asked.repartition(8 * shards, "size", "shard")
+    index = index.repartition(8 * shards, "size", "shard")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,8 +254,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, block: int = 4096)
                     names=["query_id", "vec_id", "score"],
                 )
 
-    found = index.join(asked, "size").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = index.hint("merge").join(asked, ["size", "shard"]).mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
