@@ -42,7 +42,10 @@ def estimated_tokens(text: Column) -> Column:
 
 def _positions(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """Adds each turn's start on its conversation's token axis, the conversation's
-    system turn and the room that it and the history leave.
+    system turn, the history that it can repeat and the room that both leave.
+
+    Beside a system turn that leaves too little room for turns of their own, no history
+    is repeated.
 
     Sums are taken over blocks of rows first, then over the blocks' totals, so
     that a conversation with a large part of all rows is not one group.
@@ -54,7 +57,8 @@ def _positions(turns: DataFrame, budget: int, history: int) -> DataFrame:
         F.col("first.text").alias("system_text"),
         (estimated_tokens(F.col("first.text")) + MARKER_TOKENS).alias("system_tokens"),
     )
-    room = F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0))
+    left = F.lit(budget) - F.coalesce("system_tokens", F.lit(0))
+    repeated = F.when(left - history >= budget // 4, F.lit(history)).otherwise(F.lit(0))
     turns = turns.withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK))
     totals = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +78,8 @@ def _positions(turns: DataFrame, budget: int, history: int) -> DataFrame:
         )
         .withColumn("start", F.col("start") + F.col("before"))
         .join(system, F.col("conv_id").eqNullSafe(F.col("sys_conv")), "left")
-        .withColumn("room", F.greatest(room, F.lit(budget // 4)))
+        .withColumn("history", repeated)
+        .withColumn("room", F.greatest(left - F.col("history"), F.lit(1)))
     )
 
 
@@ -96,7 +101,7 @@ def _spans(turns: DataFrame) -> DataFrame:
         window = F.array_max(F.filter("starts", lambda s: s <= turn["start"]))
         return F.struct(*[turn[c].alias(c) for c in columns], window.alias("window"))
 
-    system = ["system_text", "system_tokens"]
+    system = ["history", "system_text", "system_tokens"]
     placed = (
         turns.groupBy("conv_id", stretch.alias("stretch"))
         .agg(
@@ -116,8 +121,8 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     Returns, for each window: conv_id, window (its first turn's place on the
     token axis), tokens, text, pieces (the turns in it: repeated, start and
     length in characters) and loss (start and length of each text to train on).
-    A window stays within ``budget`` tokens unless a single turn doesn't fit;
-    turns are never cut.
+    A window stays within ``budget`` tokens unless it has a single turn of its own that
+    doesn't fit beside the system turn; turns are never cut.
 
     Turns go by turn, role and text, nulls first; rows may repeat and each
     counts.  Null texts and roles are empty strings, null conv_ids are one
@@ -133,7 +138,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     )
     placed = _spans(_positions(turns, budget, history))
     opens = (F.col("start") == 0) & F.col("system_text").isNotNull()
-    repeats = (F.col("window_end") - F.col("start") <= history) & ~opens
+    repeats = (F.col("window_end") - F.col("start") <= F.col("history")) & ~opens
     own = F.struct(F.col("window").alias("window"), F.lit(False).alias("repeated"))
     again = F.struct(F.col("window_end").alias("window"), F.lit(True).alias("repeated"))
     copies = F.when(repeats, F.array(own, again)).otherwise(F.array(own))
