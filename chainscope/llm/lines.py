@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from chainscope.llm.common import materialise, read
 
-#: Shorter lines count as repeated only if they are equal.
-SHORTEST = 20
+#: Characters of the shortest line that may differ in one of them.  Shorter lines can be
+#: single words, and those one letter apart are different words.
+SHORTEST = 17
 #: The hash of a line's deletions is a polynomial with this odd base.
 BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -40,7 +41,7 @@ def split_lines(documents: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(r"^\s*$")).select("*", *hashes)
 
 
-def _halves(lines: DataFrame) -> DataFrame:
+def _halves(lines: DataFrame, shortest: int) -> DataFrame:
     """(half, first, a): hashes of each long line's halves; first tells which half.
 
     Of two lines one edit apart, the shorter decides where both are split, so
@@ -57,7 +58,7 @@ def _halves(lines: DataFrame) -> DataFrame:
 
     size = F.length("line")
     keys = F.array(*halves(size), *halves(size - 1))
-    halves = lines.where(size >= SHORTEST).select(F.posexplode(keys).alias("at", "half"), "a")
+    halves = lines.where(size >= shortest).select(F.posexplode(keys).alias("at", "half"), "a")
     return halves.select("half", (F.col("at") % 2 == 0).alias("first"), "a")
 
 
@@ -99,9 +100,11 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """(doc_id, version, line_no) of the lines of ``documents`` that repeat an earlier one.
 
+    Lines of fewer than ``shortest`` characters have to be equal, longer ones may differ
+    in one character, or have one more or less.
     Earlier means a smaller doc_id, or the same and a smaller line number.  Lines
     are judged on the input: one that is removed itself still counts as earlier.
     """
@@ -109,7 +112,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = split_lines(documents)
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     distinct = materialise(lines.groupBy("a", "b").agg(first, F.count(F.lit(1)).alias("count")), job)
-    halves = _halves(lines)
+    halves = _halves(lines, shortest)
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high"))
     shared = materialise(shared.where("low != high").select("half"), job)
     close = halves.join(shared, "half", "left_semi").groupBy("a")
@@ -157,29 +160,32 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """``documents`` (doc_id, text) without the repeated lines, and n_lines and n_removed.
 
+    Lines repeat an earlier one if they equal it or, from ``shortest`` characters on, are
+    one edit away.
     Blank lines always stay.  A null text stays null.  A null doc_id is smaller
     than any other.  Rows with one doc_id and equal texts share their decisions,
     so the text stays in both; rows with one doc_id and different texts are
     judged apart.  Other columns remain; columns of the added names
     are replaced.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-    gone = gone.agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.split(F.col("text").cast("string"), "\n")
+    gone = repeated_lines(documents, shortest).groupBy("doc_id", "version")
+    gone = gone.agg(F.collect_set("line_no").alias("gone"))
+    text = F.col("row.text")
+    lines = F.split(text.cast("string"), "\n")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.transform(F.array_except(numbers, "_gone"), lambda at: F.get(lines, at))
+    kept = F.transform(F.array_except(numbers, "gone"), lambda at: F.get(lines, at))
+    removed = F.coalesce(F.size("gone"), F.lit(0))
     plain = documents.drop("n_lines", "n_removed")
-    removed = F.coalesce(F.size("_gone"), F.lit(0))
-    same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version"))
-    return (
-        plain.join(gone, same_row, "left")
-        .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-        .withColumn("n_removed", removed)
-        .withColumn("text", F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
-        .select(*plain.columns, "n_lines", "n_removed")
+    rows = plain.select(F.struct("*").alias("row"))
+    same_row = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
+    new_text = F.when(removed > 0, F.array_join(kept, "\n")).otherwise(text).alias("text")
+    return rows.join(gone, same_row, "left").select(
+        *[new_text if c == "text" else F.col(f"row.`{c}`") for c in plain.columns],
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        removed.alias("n_removed"),
     )
 
 

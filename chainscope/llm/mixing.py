@@ -11,6 +11,7 @@ to stay, rates start at one and Newton steps find what is added to them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from chainscope.llm.common import BLANKS, labelled_sample, materialise, read
 
+LOG = logging.getLogger(__name__)
+
 #: Shares of the tokens by language for a corpus that is mainly English.
 LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 
@@ -77,7 +80,7 @@ def solve_rates(
         return F.lit(1.0)
     have = np.array(found[:n], float)
     shape = np.array(found[n:], float).reshape(n, n)
-    total = total or float((have / targets).max())
+    total = total or _least_total(have, targets)
     steps: list[np.ndarray] = []
     gap = best = targets * total - have
     while np.abs(gap).max() > tolerance * total:
@@ -89,9 +92,21 @@ def solve_rates(
         if np.linalg.norm(gap) > 0.99 * np.linalg.norm(best):
             break
         best = gap
+    _report(np.abs(gap).max() / total, tolerance)
     return _rate(steps)
 
 
+def _least_total(have: np.ndarray, targets: np.ndarray) -> float:
+    """The smallest total for which no domain with a target above 0 loses tokens."""
+    wanted = targets > 0
+    return float((have[wanted] / targets[wanted]).max())
+
+
+def _report(gap: float, tolerance: float) -> None:
+    if gap > tolerance:
+        LOG.warning("No rates meet the targets: a domain's share of the tokens is off by %.2g", gap)
+
+
 def solve_repeats(scored: DataFrame, targets: np.ndarray, tolerance: float = 1e-6) -> Column:
     """Rates of at least one for ``scored`` (tokens, posterior), as near to one as
     the shares ``targets`` of the expected tokens by domain allow.
@@ -139,7 +154,7 @@ def solve_repeats(scored: DataFrame, targets: np.ndarray, tolerance: float = 1e-
                 size /= 2
         return weights, np.abs(gap).max() / total
 
-    total = 1.05 * float((have / targets).max())
+    total = 1.05 * _least_total(have, targets)
     weights, left = meet(total)
     while left > tolerance:
         total *= 2
@@ -147,6 +162,7 @@ def solve_repeats(scored: DataFrame, targets: np.ndarray, tolerance: float = 1e-
         if still_left > 0.9 * left:
             break
         weights, left = more, still_left
+    _report(left, tolerance)
     return F.lit(1.0) + added(weights)
 
 
@@ -162,7 +178,8 @@ def mix(
     ``labelled`` (doc_id, text, domain) teaches the domains; those without a
     target keep out of the classifier, and targets are scaled to sum to one over
     the domains that occur.  copies is a whole number that is the rate on
-    average, drawn from a hash of the row.  Words count as tokens.  Null texts
+    average, drawn from a hash of the row.  If no rates meet the targets, the nearest are
+    taken, and a warning is logged with the gap.  A target may be 0.  Words count as tokens.  Null texts
     have none and keep rate and copies like any other; columns of the added
     names are replaced.  With ``keep_all`` no rate is below one, and the total
     follows from the targets.  With fewer than two domains every rate is one.

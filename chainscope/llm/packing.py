@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -183,11 +184,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = 50_000) -
     """
     job = "packing"
     pieces = pieces.drop("sequence_id", "offset")
+    item = next(name for n in count() if (name := f"_item{n}") not in pieces.columns)
     # Written out, so that each row's number is the same on every later read.
-    pieces = materialise(pieces.withColumn("_item", F.monotonically_increasing_id()), job)
-    items = pieces.select("_item", F.col("length").cast("long").alias("_length"))
+    pieces = materialise(pieces.withColumn(item, F.monotonically_increasing_id()), job)
+    items = pieces.select(F.col(item).alias("_item"), F.col("length").cast("long").alias("_length"))
     schema = "_item long, _length long, sequence_id long, offset long, _spare long"
-    columns = ["_item", "sequence_id", "offset"]
+    columns = [F.col("_item").alias(item), "sequence_id", "offset"]
     settled, held, held_used, turn = [], None, None, 0
     while True:
         parts = max(1, -(-items.count() // per_partition))
@@ -209,7 +211,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = 50_000) -
     places = settled[0].select(columns)
     for more in settled[1:]:
         places = places.union(more.select(columns))
-    return pieces.join(places, "_item").drop("_item")
+    return pieces.join(places, item).drop(item)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:

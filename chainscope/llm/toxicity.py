@@ -193,7 +193,8 @@ class ToxicityModel:
 def fit(labelled: DataFrame, per_label: int = 4000, lexicon_size: int = 400) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, text, toxic 0 or 1).
 
-    At most about ``per_label`` texts of either label are looked at.  Null labels
+    At most about ``per_label`` texts of either label are looked at, and the lexicon keeps
+    the ``lexicon_size`` terms that tell them apart best.  Null labels
     are ignored; without texts of both labels every score is near zero.
     """
     rows = labelled.select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int"))

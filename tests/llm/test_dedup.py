@@ -40,8 +40,8 @@ def test_index_remembers_earlier_batches_and_replays(spark):
 
 
 def test_drop_copies_keeps_one_row_for_each_text(spark):
-    got = exact_dedup.drop_copies(clashing(table(spark, ODD), "keep_id"))
-    assert got.columns == ["doc_id", "text", "keep_id"]
+    got = exact_dedup.drop_copies(clashing(table(spark, ODD), "keep_id", "_id", "row", "key"))
+    assert got.columns == ["doc_id", "text", "keep_id", "_id", "row", "key"]
     assert sorted(r.doc_id for r in got.collect()) == [1, 3, 4, 6, 7, 8, 9]
 
 
@@ -118,7 +118,7 @@ def test_lines_match_brute_force(spark):
         (d, "\n".join(changed(rng.choice(pool)) if rng.random() < 0.9 else "" for _ in range(rng.randrange(12))))
         for d in range(100)
     ]
-    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(table(spark, docs)).collect()}
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(table(spark, docs), 20).collect()}
     seen: list[str] = []
     for doc_id, text in docs:
         kept = []
@@ -138,8 +138,8 @@ def test_lines_tell_texts_with_one_id_apart(spark):
 
 
 def test_lines_odd_rows(spark):
-    got = lines.remove_repeated_lines(clashing(table(spark, ODD), "line", "n_lines"))
-    assert got.columns == ["doc_id", "text", "line", "n_lines", "n_removed"]
+    got = lines.remove_repeated_lines(clashing(table(spark, ODD), "_doc", "version", "row", "n_lines"))
+    assert got.columns == ["doc_id", "text", "_doc", "version", "row", "n_lines", "n_removed"]
     found = {(r.doc_id, r.text) for r in got.collect()}
     assert {(1, None), (2, ""), (4, ""), (5, ""), (None, "one"), (7, "one two three")} <= found
 

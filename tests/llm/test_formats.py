@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,6 +46,13 @@ def test_windows_hold_each_turn_once(spark):
     assert chat.format_conversations(table(spark, [], TURNS)).count() == 0
 
 
+def test_a_long_system_turn_leaves_no_room_for_history(spark):
+    # A made-up conversation.
+    turns = [(1, 0, "system", "s" * 1800)] + [(1, i, "user" if i % 2 else "assistant", "x" * 300) for i in range(1, 40)]
+    windows = chat.format_conversations(table(spark, turns, TURNS), 1024, 256).collect()
+    assert len(windows) > 10 and all(w.tokens <= 1024 for w in windows)
+
+
 def test_pieces_are_the_tokenizer_s(spark):
     texts = ["It's a.b, c... 12,3 ½", "İstanbul ΣΑΣ Σ. ß ŉ. <|endoftext|>", "a  b\r\n\tc", "word " * 5000, "", None]
     path = packing.word_tokenizer()
@@ -102,7 +110,8 @@ def test_bounds_never_exceed_what_is_needed():
     assert packing.sequences_needed(np.array([16, 16, 16]), 30) == 3
 
 
-def test_neighbours_recall_and_odd_vectors(spark):
+@pytest.mark.parametrize("shard_size", [8192, 300])
+def test_neighbours_recall_and_odd_vectors(spark, shard_size):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
     vectors[100:600] = vectors[100]  # one vector that many rows share
@@ -110,7 +119,9 @@ def test_neighbours_recall_and_odd_vectors(spark):
     odd = [(9000, None), (9100, [0.0] * 16), (9200, [float("nan")] * 16), (9300, [None] * 16), (9400, [1.0, 2.0])]
     df = table(spark, rows + odd, "vec_id long, embedding array<float>")
     got = defaultdict(list)
-    for r in neighbours.nearest(clashing(df, "size"), df.where("vec_id % 100 = 0")).collect():
+    df = df.union(df.where("vec_id % 50 = 0"))  # rows that occur twice
+    asked = df.where("vec_id % 100 = 0")
+    for r in neighbours.nearest(clashing(df, "size"), asked, shard_size=shard_size).collect():
         got[r.query_id].append((r.rank, r.vec_id, r.score))
     assert sorted(got) == list(range(0, 3000, 100))
     hits = 0

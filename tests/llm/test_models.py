@@ -96,6 +96,24 @@ def test_repeating_keeps_every_document_beside_a_rare_language(spark):
     assert min(r["count"] for r in got if r.doc_id >= 600) > 10
 
 
+def test_a_domain_can_have_no_share(spark, caplog):
+    rows = [(100, [0.9, 0.1]), (100, [0.2, 0.8]), (100, [1.0, 0.0]), (100, [0.0, 1.0])]
+    scored = table(spark, rows, "tokens int, posterior array<double>")
+    rates = [r.rate for r in scored.withColumn("rate", mixing.solve_rates(scored, np.array([1.0, 0.0]))).collect()]
+    assert rates[2] > 1 and rates[3] == 0
+    repeats = scored.withColumn("rate", mixing.solve_repeats(scored, np.array([1.0, 0.0]))).collect()
+    assert repeats[2].rate > 2 and min(r.rate for r in repeats) >= 1
+    assert "share of the tokens is off by" in caplog.text
+
+
+def test_empty_tables(spark):
+    docs = table(spark, [], "doc_id long, text string, lang string")
+    assert mixing.repeat_to_targets(docs, {"en": 0.5, "es": 0.5}).isEmpty()
+    assert toxicity.drop_toxic(docs, table(spark, [], "doc_id long, toxic int")).isEmpty()
+    taught = table(spark, [(1, "red sun", "en"), (2, "mar azul", "es")], docs.schema)
+    assert language.identify(docs, language.fit(taught)).isEmpty()
+
+
 def test_mix_keeps_columns_and_odd_rows(spark):
     labelled = table(spark, [(i, "red sun" if i % 2 else "blue sea", "ab"[i % 2]) for i in range(20)], "doc_id long, text string, domain string")
     docs = clashing(table(spark, ODD), "rate", "words")
