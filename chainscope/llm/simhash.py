@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from chainscope.llm.common import components, materialise, read
 
 SEED = 42
+#: Levels of the tree's top, which bound its sample and the number of shards.
+LEVELS = 12
 #: Shingles hashed at a time, which bounds the memory of a very long text.
 CHUNK = 1 << 17
 
@@ -164,10 +166,12 @@ def near_links(
 
     The tree's top is grown on a random sample of ``sample_per_shard``
     fingerprints for each shard; the sample only places boundaries, every
-    fingerprint is dealt out.
+    fingerprint is dealt out.  Shards hold about ``shard_size`` of them, and more once
+    there are 2**LEVELS shards, so that neither sample nor top grows any further; each
+    shard goes on with a tree of its own.
     """
     count = prints.count()
-    levels = max(0, math.ceil(math.log2(max(1, count) / shard_size)))
+    levels = min(LEVELS, max(0, math.ceil(math.log2(max(1, count) / shard_size))))
     share = min(1.0, sample_per_shard * 2**levels / max(1, count))
     sample = [r.fp for r in prints.sample(share, SEED).collect()] if levels else []
     tree = _grow(np.sort(np.array(sample, np.int64)).view(np.uint64), levels, reach)
