@@ -116,14 +116,21 @@ class Automaton:
     def __init__(self, texts: Iterable[tuple[list[bytes], int]]):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.size, self.count = [-1], [0], [0]
+        step, link, size, count = self.step, self.link, self.size, self.count
         for words, weight in texts:
             last = 0
             for word in words:
-                last = self._extend(last, word)
-                self.count[last] += weight
+                known = step[last].get(word)
+                if known is None:
+                    last = self._extend(last, word)
+                elif size[known] == size[last] + 1:
+                    last = known
+                else:
+                    last = self._suffix(last, word)
+                count[last] += weight
         # A state's strings also end wherever those of the states linked to it do.
-        for state in np.argsort(self.size, kind="stable")[:0:-1].tolist():
-            self.count[self.link[state]] += self.count[state]
+        for state in np.argsort(size, kind="stable")[:0:-1].tolist():
+            count[link[state]] += count[state]
 
     def _state(self, size: int, link: int, step: dict[bytes, int]) -> int:
         self.step.append(step)
@@ -146,30 +153,35 @@ class Automaton:
         return copy
 
     def _extend(self, last: int, word: bytes) -> int:
-        if word in self.step[last]:
-            return self._suffix(last, word)
+        """A new state for the string of ``last`` followed by a ``word`` new to it."""
+        step, link = self.step, self.link
         new = self._state(self.size[last] + 1, 0, {})
-        while last >= 0 and word not in self.step[last]:
-            self.step[last][word] = new
-            last = self.link[last]
-        if last >= 0:
-            self.link[new] = self._suffix(last, word)
+        while last >= 0:
+            after = step[last]
+            if word in after:
+                link[new] = self._suffix(last, word)
+                break
+            after[word] = new
+            last = link[last]
         return new
 
     def repeated(self, words: list[bytes], window: int) -> list[tuple[int, int]]:
         """The maximal spans of ``words`` covered by windows that occur at least twice."""
+        step, link, size, count = self.step, self.link, self.size, self.count
         spans, state, length = [], 0, 0
         for end, word in enumerate(words, 1):
-            while state and word not in self.step[state]:
-                state = self.link[state]
-                length = self.size[state]
-            if word in self.step[state]:
-                state, length = self.step[state][word], length + 1
+            while state and word not in step[state]:
+                state = link[state]
+                length = size[state]
+            if word in step[state]:
+                state, length = step[state][word], length + 1
+            if length < window:
+                continue
             # The state of the last ``window`` words has all their occurrences.
-            while state and self.size[self.link[state]] >= window:
-                state = self.link[state]
-                length = self.size[state]
-            if length >= window and self.count[state] > 1:
+            while size[link[state]] >= window:
+                state = link[state]
+                length = size[state]
+            if count[state] > 1:
                 if spans and end - window <= spans[-1][1]:
                     spans[-1] = (spans[-1][0], end)
                 else:
