@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainscope.functions.parsing import bind
 from chainscope.llm.common import materialise, read
 
 #: Characters of the shortest line that may differ in one of them.  Shorter lines can be
@@ -174,18 +175,24 @@ def remove_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> Dat
     gone = repeated_lines(documents, shortest).groupBy("doc_id", "version")
     gone = gone.agg(F.collect_set("line_no").alias("gone"))
     text = F.col("row.text")
-    lines = F.split(text.cast("string"), "\n")
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.transform(F.array_except(numbers, "gone"), lambda at: F.get(lines, at))
     removed = F.coalesce(F.size("gone"), F.lit(0))
+
+    def rest(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        kept = F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n")
+        return F.struct(F.size(lines).alias("n_lines"), F.when(removed > 0, kept).otherwise(text).alias("text"))
+
     plain = documents.drop("n_lines", "n_removed")
     rows = plain.select(F.struct("*").alias("row"))
     same_row = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
-    new_text = F.when(removed > 0, F.array_join(kept, "\n")).otherwise(text).alias("text")
-    return rows.join(gone, same_row, "left").select(
-        *[new_text if c == "text" else F.col(f"row.`{c}`") for c in plain.columns],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        removed.alias("n_removed"),
+    # Bound, as each line would split the text again otherwise.
+    found = rows.join(gone, same_row, "left").select(
+        "row", removed.alias("n_removed"), bind(F.split(text.cast("string"), "\n"), rest).alias("rest")
+    )
+    return found.select(
+        *[F.col("rest.text" if c == "text" else f"row.`{c}`") for c in plain.columns],
+        F.coalesce("rest.n_lines", F.lit(0)).alias("n_lines"),
+        "n_removed",
     )
 
 
