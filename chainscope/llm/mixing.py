@@ -6,7 +6,7 @@ number of times it is used on average, such that the expected tokens of each
 domain meet their targets.  Projected gradient steps find the rates.  A step is
 one number per domain, so a document's rate follows from its probabilities and
 the few steps so far, and nothing is stored per document.  Where every document has
-to stay, rates start at one and Newton steps find what is added to them.
+to stay, no step takes a rate below one.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ LOG = logging.getLogger(__name__)
 
 #: Shares of the tokens by language for a corpus that is mainly English.
 LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
+#: Where every document stays, the total grows at most to so many times the smallest
+#: for which no domain loses tokens; targets that need more are missed.
+MOST_GROWTH = 4.0
 
 
 def words(text: str = "text") -> Column:
@@ -50,7 +53,12 @@ def fit_domains(labelled: DataFrame, per_domain: int = 1000) -> PipelineModel:
     ).fit(materialise(sample, "mixing"))
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
+def _moved(step: np.ndarray) -> Column:
+    """By how much ``step`` moves a document's rate, from its ``posterior``."""
+    return sum(F.col("posterior")[i] * F.lit(float(x)) for i, x in enumerate(step))
+
+
+def _rate(steps: list[np.ndarray], least: float) -> Column:
     """A document's rate after ``steps``, from its ``posterior``."""
     rate = F.lit(1.0)
     if not steps:
@@ -59,41 +67,76 @@ def _rate(steps: list[np.ndarray]) -> Column:
 
     def follow(rate: Column, step: Column) -> Column:
         moves = F.zip_with("posterior", step, lambda p, s: p * s)
-        return F.greatest(F.lit(0.0), rate + F.aggregate(moves, F.lit(0.0), lambda a, b: a + b))
+        return F.greatest(F.lit(least), rate + F.aggregate(moves, F.lit(0.0), lambda a, b: a + b))
 
     return F.aggregate(taken, rate, follow)
 
 
 def solve_rates(
-    scored: DataFrame, targets: np.ndarray, total: float | None = None, tolerance: float = 1e-6
+    scored: DataFrame,
+    targets: np.ndarray,
+    total: float | None = None,
+    least: float = 0.0,
+    tolerance: float = 1e-6,
 ) -> Column:
     """The rates for ``scored`` (tokens, posterior) whose expected tokens by
-    domain are ``targets`` times ``total``, or as near as rates of at least zero get.
+    domain are ``targets`` times ``total``, or as near as rates of at least ``least`` get.
 
-    Without a ``total``, the smallest is taken for which no domain loses tokens.
+    Without a ``total``, the smallest is taken for which no domain loses tokens.  If
+    ``least`` is above 0, that total is raised while rates meet the targets slowly or
+    not at all, up to MOST_GROWTH times.
     """
     n = len(targets)
-    weight = lambda i: F.col("posterior")[i] * F.col("tokens")
-    products = [F.sum(weight(i) * F.col("posterior")[j]) for i in range(n) for j in range(n)]
-    found = scored.agg(*[F.sum(weight(i)) for i in range(n)], *products).first()
-    if found[0] is None or not sum(found[:n]):
+    tokens = F.col("tokens").cast("double")
+    weight = [tokens * F.col("posterior")[i] for i in range(n)]
+
+    def sums(steps: list[np.ndarray]) -> np.ndarray:
+        """Expected tokens by domain."""
+        rated = scored.select("tokens", "posterior", _rate(steps, least).alias("rate"))
+        found = rated.agg(*[F.sum(w * F.col("rate")) for w in weight]).first()
+        return np.array([x or 0.0 for x in found], float)
+
+    def overlap(rows: DataFrame) -> np.ndarray:
+        """How the rates of ``rows`` bind the domains' tokens to each other."""
+        found = rows.agg(*[F.sum(w * F.col("posterior")[j]) for w in weight for j in range(n)]).first()
+        return np.array([x or 0.0 for x in found], float).reshape(n, n)
+
+    def scaled(shape: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(shape + np.eye(n) * (1e-9 * shape.max() + 1e-9), gap)
+
+    have = sums([])
+    if not have.sum():
         return F.lit(1.0)
-    have = np.array(found[:n], float)
-    shape = np.array(found[n:], float).reshape(n, n)
-    total = total or _least_total(have, targets)
+    shape = overlap(scored)
+    most = total
+    if total is None:
+        total = _least_total(have, targets)
+        most = total * (MOST_GROWTH if least else 1)
+        # With no room at all, rates would come near the targets ever more slowly.
+        total *= 1.05 if least else 1
     steps: list[np.ndarray] = []
-    gap = best = targets * total - have
-    while np.abs(gap).max() > tolerance * total:
-        # The gradient, scaled by the domains' overlap so that one step is
-        # enough where no rate is held at zero.
-        steps.append(np.linalg.solve(shape + np.eye(n) * 1e-9 * shape.max(), gap))
-        sums = scored.agg(*[F.sum(weight(i) * _rate(steps)) for i in range(n)]).first()
-        gap = targets * total - np.array(sums, float)
-        if np.linalg.norm(gap) > 0.99 * np.linalg.norm(best):
+    while np.abs(gap := targets * total - have).max() > tolerance * total:
+        # The gradient, scaled by the overlap of all documents, never leads away
+        # from the targets.  Scaled by those alone whose rates it can move, it
+        # leads there in a few steps, but can go too far.
+        plain = scaled(shape, gap)
+        free = scored.where((_rate(steps, least) > least) | (_moved(plain) > 0))
+        left = gap @ plain
+        for step in (scaled(overlap(free), gap), plain):
+            reached = sums([*steps, step])
+            still = targets * total - reached
+            fell = still @ scaled(shape, still) / left
+            if fell < 1:
+                steps, have = [*steps, step], reached
+                break
+        if fell > 0.5 and total < most:
+            total = min(most, 1.25 * total)
+        elif fell > 0.9:
             break
-        best = gap
-    _report(np.abs(gap).max() / total, tolerance)
-    return _rate(steps)
+    gap = np.abs(targets * total - have).max() / total
+    if gap > tolerance:
+        LOG.warning("No rates meet the targets: a domain's share of the tokens is off by %.2g", gap)
+    return _rate(steps, least)
 
 
 def _least_total(have: np.ndarray, targets: np.ndarray) -> float:
@@ -102,70 +145,6 @@ def _least_total(have: np.ndarray, targets: np.ndarray) -> float:
     return float((have[wanted] / targets[wanted]).max())
 
 
-def _report(gap: float, tolerance: float) -> None:
-    if gap > tolerance:
-        LOG.warning("No rates meet the targets: a domain's share of the tokens is off by %.2g", gap)
-
-
-def solve_repeats(scored: DataFrame, targets: np.ndarray, tolerance: float = 1e-6) -> Column:
-    """Rates of at least one for ``scored`` (tokens, posterior), as near to one as
-    the shares ``targets`` of the expected tokens by domain allow.
-
-    A rate is one and, where that is positive, the posterior times one number per
-    domain.  The total is just above the smallest for which no domain loses tokens,
-    and is raised while that brings the shares nearer to targets they don't meet.
-    """
-    n = len(targets)
-    p = [F.col("posterior")[i] for i in range(n)]
-    tokens = F.col("tokens").cast("double")
-    have = scored.agg(*[F.sum(tokens * x) for x in p]).first()
-    if have[0] is None or not sum(have):
-        return F.lit(1.0)
-    have = np.array(have, float)
-
-    def added(weights: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), sum(x * F.lit(float(w)) for x, w in zip(p, weights)))
-
-    def at(weights: np.ndarray, need: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The function that the best weights minimise, its descent and curvature."""
-        rows = scored.select(tokens.alias("tokens"), "posterior", added(weights).alias("x"))
-        used = F.when(F.col("x") > 0, F.col("tokens")).otherwise(0.0)
-        found = rows.agg(
-            F.sum(used * F.col("x") * F.col("x")),
-            *[F.sum(used * F.col("x") * a) for a in p],
-            *[F.sum(used * a * b) for a in p for b in p],
-        ).first()
-        sums, shape = np.array(found[1 : n + 1], float), np.array(found[n + 1 :], float)
-        return found[0] / 2 - weights @ need, need - sums, shape.reshape(n, n)
-
-    def meet(total: float) -> tuple[np.ndarray, float]:
-        """The weights for ``total``, and the share of it that they leave open."""
-        need = targets * total - have
-        weights = np.ones(n)
-        value, gap, shape = at(weights, need)
-        size, passes = 1.0, 0
-        while np.abs(gap).max() > tolerance * total and passes < 40:
-            step = np.linalg.solve(shape + np.eye(n) * (1e-9 * shape.max() + 1e-9), gap)
-            tried = at(weights + size * step, need)
-            passes += 1
-            if tried[0] <= value - 1e-4 * size * (gap @ step):
-                weights, (value, gap, shape), size = weights + size * step, tried, 1.0
-            else:
-                size /= 2
-        return weights, np.abs(gap).max() / total
-
-    total = 1.05 * _least_total(have, targets)
-    weights, left = meet(total)
-    while left > tolerance:
-        total *= 2
-        more, still_left = meet(total)
-        if still_left > 0.9 * left:
-            break
-        weights, left = more, still_left
-    _report(left, tolerance)
-    return F.lit(1.0) + added(weights)
-
-
 def mix(
     documents: DataFrame,
     labelled: DataFrame,
@@ -181,8 +160,7 @@ def mix(
     average, drawn from a hash of the row.  If no rates meet the targets, the nearest are
     taken, and a warning is logged with the gap.  A target may be 0.  Words count as tokens.  Null texts
     have none and keep rate and copies like any other; columns of the added
-    names are replaced.  With ``keep_all`` no rate is below one, and the total
-    follows from the targets.  With fewer than two domains every rate is one.
+    names are replaced.  With ``keep_all`` no rate is below one.  With fewer than two domains every rate is one.
     """
     known = labelled.where(F.col("domain").isin(*targets))
     domains = sorted(r.domain for r in known.select("domain").distinct().collect())
@@ -202,7 +180,7 @@ def mix(
     aim = np.array([targets[d] for d in domains], float)
     small = materialise(scored.select("tokens", "posterior"), "mixing")
     aim = aim / aim.sum()
-    rate = solve_repeats(small, aim) if keep_all else solve_rates(small, aim, total)
+    rate = solve_rates(small, aim, total, least=1.0 if keep_all else 0.0)
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / (1 << 20)
     return (
         scored.withColumn("rate", rate)

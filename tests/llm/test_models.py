@@ -78,7 +78,7 @@ def test_rates_of_at_least_one_meet_targets(spark, targets):
     rng = np.random.default_rng(2)
     rows = [(int(rng.integers(1, 500)), [float(p), float(1 - p)]) for p in rng.beta(0.3, 0.2, 400)]
     scored = table(spark, rows, "tokens int, posterior array<double>")
-    got = scored.withColumn("rate", mixing.solve_repeats(scored, np.array(targets))).collect()
+    got = scored.withColumn("rate", mixing.solve_rates(scored, np.array(targets), least=1.0)).collect()
     sums = sum(np.array(r.posterior) * r.tokens * r.rate for r in got)
     assert min(r.rate for r in got) >= 1
     assert sums / sums.sum() == pytest.approx(targets, abs=1e-3)
@@ -101,8 +101,8 @@ def test_a_domain_can_have_no_share(spark, caplog):
     scored = table(spark, rows, "tokens int, posterior array<double>")
     rates = [r.rate for r in scored.withColumn("rate", mixing.solve_rates(scored, np.array([1.0, 0.0]))).collect()]
     assert rates[2] > 1 and rates[3] == 0
-    repeats = scored.withColumn("rate", mixing.solve_repeats(scored, np.array([1.0, 0.0]))).collect()
-    assert repeats[2].rate > 2 and min(r.rate for r in repeats) >= 1
+    repeats = scored.withColumn("rate", mixing.solve_rates(scored, np.array([1.0, 0.0]), least=1.0)).collect()
+    assert 2 < repeats[2].rate < 10 and min(r.rate for r in repeats) >= 1
     assert "share of the tokens is off by" in caplog.text
 
 
