@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainscope.llm.common import materialise, read
@@ -32,8 +32,6 @@ GRAM = 24
 REACH = LENGTH - GRAM + 1
 #: Bytes of a text that are hashed at a time.
 SLICE = 1 << 20
-#: Texts that share a doc_id are laid out so many bytes apart, as if they were one.
-APART = 31
 #: Regions with one anchor that are sorted in one task; windows of anchors with
 #: more are compared one by one across the cluster.
 COMMON = 20_000
@@ -93,7 +91,10 @@ def regions(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield grams[anchor], content, anchor + at, first + at, last + at
 
 
-REGION = "anchor long, content long, doc long, place long"
+#: What tells one text from another: its document's id and, if several texts have
+#: that id, a hash of the text (otherwise 0).
+TEXT = ["doc", "version"]
+REGION = "anchor long, content long, doc long, version long, place long"
 
 
 def _pack(anchor, first, last):
@@ -112,13 +113,14 @@ def _batch(**columns) -> pa.RecordBatch:
 
 def _find_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, nth, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "nth")), batch.column("text")):
+        for doc, version, text in zip(*(batch.column(c).to_pylist() for c in TEXT), batch.column("text")):
             for grams, content, *places in regions(np.frombuffer(text.as_py(), np.uint8)):
                 yield _batch(
                     anchor=grams.view(np.int64),
                     content=content.view(np.int64),
                     doc=np.full(len(grams), doc),
-                    place=_pack(*places) + (nth << APART + 16),
+                    version=np.full(len(grams), version),
+                    place=_pack(*places),
                 )
 
 
@@ -139,16 +141,18 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         if not len(batch):
             continue
-        anchor, content, doc, place = (c.to_numpy() for c in batch.columns)
+        anchor, content, doc, version, place = (c.to_numpy() for c in batch.columns)
         new_anchor = _starts(anchor)
         new = new_anchor | _starts(content)
         kinds = np.bincount(np.cumsum(new_anchor) - 1, new)[np.cumsum(new_anchor) - 1]
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         # Rows that repeat a document's id are not later than themselves.
-        repeated = (doc != doc[first]) | (place != place[first])
+        repeated = (doc != doc[first]) | (version != version[first]) | (place != place[first])
         open_ended = (anchor == anchor[0]) | (anchor == anchor[-1])
         keep = repeated | new & ((kinds > 1) | open_ended)
-        yield _batch(anchor=anchor[keep], doc=doc[keep], place=place[keep], repeated=repeated[keep])
+        yield _batch(
+            anchor=anchor[keep], doc=doc[keep], version=version[keep], place=place[keep], repeated=repeated[keep]
+        )
 
 
 def agreement(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -212,12 +216,12 @@ def sort_texts(texts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def repeated_windows(
-    anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, around: np.ndarray
+    anchor: np.ndarray, place: np.ndarray, around: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """(row, first byte) of each window that equals an earlier one.
 
     ``around`` has the REACH - 1 bytes before each anchor and the LENGTH from it
-    on.  Rows are sorted by anchor, doc and place, without repetition.
+    on.  Rows are sorted by anchor, text and place, without repetition.
     """
     before, after = around[:, REACH - 2 :: -1], around[:, REACH - 1 :]
     sorted_by = [sort_texts(np.ascontiguousarray(t), anchor) for t in (after, before)]
@@ -243,79 +247,81 @@ def _cut_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each region's anchor; zeros stand beyond the text's ends."""
     for batch in batches:
         rows = []
-        columns = (batch.column("doc").to_pylist(), batch.column("text"), batch.column("regions"))
-        for doc, text, found in zip(*columns):
+        columns = (*(batch.column(c).to_pylist() for c in TEXT), batch.column("text"), batch.column("regions"))
+        for doc, version, text, found in zip(*columns):
             text = bytes(REACH - 1) + text.as_py() + bytes(LENGTH)
             for region in found.as_py():
-                at = (region["place"] >> 16) % (1 << APART)
-                rows.append((region["anchor"], doc, region["place"], text[at : at + REACH - 1 + LENGTH]))
-        kinds = {"anchor": pa.int64(), "doc": pa.int64(), "place": pa.int64(), "around": pa.binary()}
-        columns = list(zip(*rows)) or [[]] * 4
+                at = region["place"] >> 16
+                around = text[at : at + REACH - 1 + LENGTH]
+                rows.append((region["anchor"], doc, version, region["place"], around))
+        kinds = dict.fromkeys(["anchor", *TEXT, "place"], pa.int64()) | {"around": pa.binary()}
+        columns = list(zip(*rows)) or [[]] * len(kinds)
         yield _batch(**{name: pa.array(c, kinds[name]) for name, c in zip(kinds, columns)})
 
 
-def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """(doc, start, stop) of windows, joined where they overlap or touch."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    new = _starts(doc)
+def _spans(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """(doc, version, start, stop) of windows, joined where they overlap or touch."""
+    order = np.lexsort((start, version, doc))
+    doc, version, start = doc[order], version[order], start[order]
+    new = _starts(doc, version)
     new[1:] |= start[1:] - start[:-1] > LENGTH
     begin = np.flatnonzero(new)
     stop = start[np.append(begin[1:], len(start)) - 1] + LENGTH if len(start) else start
-    return _batch(doc=doc[begin], start=start[begin], stop=stop)
+    return _batch(doc=doc[begin], version=version[begin], start=start[begin], stop=stop)
 
 
 def _compare_suffixes(table: pa.Table) -> pa.Table:
-    table = table.sort_by([("anchor", "ascending"), ("doc", "ascending"), ("place", "ascending")])
-    anchor, doc, place = (table.column(c).to_numpy() for c in ("anchor", "doc", "place"))
+    key = ["anchor", *TEXT, "place"]
+    table = table.sort_by([(c, "ascending") for c in key])
     around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8)
-    around = around.reshape(len(anchor), -1)
-    once = _starts(anchor, doc, place)
-    anchor, doc, place, around = anchor[once], doc[once], place[once], around[once]
-    row, start = repeated_windows(anchor, doc, place, around)
-    return pa.Table.from_batches([_spans(doc[row], start)])
+    columns = [table.column(c).to_numpy() for c in key]
+    once = _starts(*columns)
+    anchor, doc, version, place = (c[once] for c in columns)
+    row, start = repeated_windows(anchor, place, around.reshape(len(once), -1)[once])
+    return pa.Table.from_batches([_spans(doc[row], version[row], start)])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window of the given regions with a digest of its bytes."""
     for batch in batches:
-        digests, docs, starts = [], [], []
-        for doc, place, around in zip(*(batch.column(c).to_pylist() for c in ("doc", "place", "around"))):
+        digests, docs, versions, starts = [], [], [], []
+        columns = (batch.column(c).to_pylist() for c in (*TEXT, "place", "around"))
+        for doc, version, place, around in zip(*columns):
             anchor, first, last = _unpack(place)
             for start in range(first, last + 1):
                 at = start - anchor + REACH - 1
                 digests.append(hashlib.blake2b(around[at : at + LENGTH], digest_size=16).digest())
                 docs.append(doc)
+                versions.append(version)
                 starts.append(start)
+        places = {"doc": docs, "version": versions, "start": starts}
         yield _batch(
-            digest=pa.array(digests, pa.binary()), doc=pa.array(docs, pa.int64()), start=pa.array(starts, pa.int64())
+            digest=pa.array(digests, pa.binary()), **{c: pa.array(v, pa.int64()) for c, v in places.items()}
         )
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(doc, start, stop) byte spans of ``texts`` (doc, nth, text as binary) that are
-    covered by windows which occur earlier.  Spans may overlap.  The ``nth`` text of
-    a doc begins at nth * 2**APART."""
+    """(doc, version, start, stop) byte spans of ``texts`` (doc, version, text as binary)
+    that are covered by windows which occur earlier.  Spans may overlap."""
     job = "repeats"
     found = texts.where(F.length("text") >= LENGTH).mapInArrow(_find_regions, REGION)
     compared = materialise(
-        found.repartitionByRange("anchor", "content", "doc", "place")
-        .sortWithinPartitions("anchor", "content", "doc", "place")
-        .mapInArrow(_compare_regions, "anchor long, doc long, place long, repeated boolean"),
+        found.repartitionByRange("anchor", "content", *TEXT, "place")
+        .sortWithinPartitions("anchor", "content", *TEXT, "place")
+        .mapInArrow(_compare_regions, "anchor long, doc long, version long, place long, repeated boolean"),
         job,
     )
     anchor = F.shiftright("place", 16)
     first = anchor - F.shiftright("place", 8).bitwiseAND(F.lit(255))
     last = anchor + F.col("place").bitwiseAND(F.lit(255)) - REACH
-    whole = compared.where("repeated").select("doc", first.alias("start"), (last + LENGTH).alias("stop"))
+    whole = compared.where("repeated").select(*TEXT, first.alias("start"), (last + LENGTH).alias("stop"))
 
-    nth = F.shiftright("place", APART + 16).alias("nth")
-    open_regions = compared.where("not repeated").groupBy("doc", nth).agg(
+    open_regions = compared.where("not repeated").groupBy(*TEXT).agg(
         F.collect_list(F.struct("anchor", "place")).alias("regions")
     )
     around = materialise(
-        texts.join(open_regions, ["doc", "nth"]).mapInArrow(
-            _cut_around, "anchor long, doc long, place long, around binary"
+        texts.join(open_regions, TEXT).mapInArrow(
+            _cut_around, "anchor long, doc long, version long, place long, around binary"
         ),
         job,
     )
@@ -323,18 +329,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     groups = max(1, around.count() // (COMMON // 2))
     partial = (
         around.join(counts.where(F.col("count") <= COMMON), "anchor")
-        .select("anchor", "doc", "place", "around", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
+        .select("anchor", *TEXT, "place", "around", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
         .groupBy("part")
-        .applyInArrow(_compare_suffixes, "doc long, start long, stop long")
+        .applyInArrow(_compare_suffixes, "doc long, version long, start long, stop long")
     )
     windows = around.join(counts.where(F.col("count") > COMMON), "anchor").mapInArrow(
-        _windows, "digest binary, doc long, start long"
+        _windows, "digest binary, doc long, version long, start long"
     )
-    earliest = windows.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
+    earliest = windows.groupBy("digest").agg(F.min(F.struct(*TEXT, "start")).alias("first"))
     common = (
         windows.join(earliest, "digest")
-        .where(F.struct("doc", "start") > F.col("first"))
-        .select("doc", "start", (F.col("start") + LENGTH).alias("stop"))
+        .where(F.struct(*TEXT, "start") > F.col("first"))
+        .select(*TEXT, "start", (F.col("start") + LENGTH).alias("stop"))
     )
     return whole.union(partial).union(common)
 
@@ -361,21 +367,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def number_texts(texts: DataFrame) -> DataFrame:
-    """Adds nth to ``texts`` (doc, text): 0, or for the different texts of one doc
-    their number from 0."""
-    job = "repeats"
-    version = F.xxhash64("text").alias("version")
-    several = texts.select("doc", version).groupBy("doc").agg(
-        F.min("version").alias("low"), F.max("version").alias("high")
+def tell_apart(texts: DataFrame) -> DataFrame:
+    """Adds version to ``texts`` (doc, text): a hash of the text where a doc has
+    several different ones, 0 elsewhere."""
+    version = F.xxhash64("text")
+    found = texts.groupBy("doc").agg(F.min(version).alias("low"), F.max(version).alias("high"))
+    several = materialise(found.where("low != high").select("doc", F.lit(True).alias("several")), "repeats")
+    return texts.join(several, "doc", "left").select(
+        *texts.columns, F.when(F.col("several"), version).otherwise(0).alias("version")
     )
-    several = materialise(several.where("low != high").select("doc"), job)
-    versions = texts.select("doc", version).join(several, "doc", "left_semi").distinct()
-    in_order = Window.partitionBy("doc").orderBy("version")
-    numbers = materialise(versions.withColumn("number", F.row_number().over(in_order) - 1), job)
-    numbered = texts.withColumn("version", version).join(numbers, ["doc", "version"], "left")
-    nth = F.coalesce("number", F.lit(0)).cast("long").alias("nth")
-    return numbered.select(*texts.columns, nth)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -394,14 +394,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.coalesce(doc_id, F.lit(-(2**63))).alias("doc"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    texts = number_texts(texts)
-    nth = F.shiftright("start", APART)
-    begin = F.shiftleft(nth, APART)
-    span = F.struct((F.col("start") - begin).alias("start"), (F.col("stop") - begin).alias("stop"))
-    spans = repeated_spans(texts.select("doc", "nth", "text")).groupBy("doc", nth.alias("nth"))
-    spans = spans.agg(F.collect_list(span).alias("spans"))
+    texts = tell_apart(texts)
+    spans = repeated_spans(texts.select(*TEXT, "text")).groupBy(*TEXT)
+    spans = spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = "doc_id long, text binary, kept binary, removed array<struct<start: long, stop: long>>"
-    return texts.join(spans, ["doc", "nth"], "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema)
+    return texts.join(spans, TEXT, "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

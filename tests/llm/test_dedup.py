@@ -187,6 +187,14 @@ def test_passages_tell_texts_with_one_id_apart(spark):
     }
 
 
+def test_any_number_of_texts_can_have_one_id(spark):
+    # Made-up texts of 128 hex digits, all but one without an id.
+    texts = spark.range(70_000).selectExpr("CAST(null AS LONG) AS doc_id", "sha2(CAST(id AS STRING), 512) AS text")
+    copy = spark.range(1).selectExpr("5L AS doc_id", "sha2('69999', 512) AS text")
+    got = repeats.remove_repeats(texts.union(copy)).where("length(kept) < 128").collect()
+    assert [(r.doc_id, bytes(r.kept)) for r in got] == [(5, b"")]
+
+
 def test_suffixes_are_sorted_and_measured():
     rng = np.random.default_rng(1)
     texts = rng.integers(97, 99, (500, 12)).astype(np.uint8)
