@@ -1,31 +1,26 @@
 """Graph analyses over who pays whom, as iterative DataFrame jobs.
 
-Vertices are addresses; edges come from transaction rows.  Edge lists are
-deduplicated first, so a pair that transacts a million times is one edge.
-The edge list is then hash-partitioned by source and cached; the edges of an
-address with very many are spread over several parts.  Each iteration sends
-the vertex state to the edges, a copy to each part, and shuffles the
-per-destination partial aggregates.  Iterations cut their lineage with
-``DataFrame.checkpoint()`` (reliable storage under the session's checkpoint
-folder), so a lost executor recomputes a few iterations, not the whole
-chain.  The loop on the driver only reads a single aggregate per iteration
-(whether any label changed, or the total rank change).
+Vertices are addresses; edges come from transaction rows.  All steps work on
+ids of 64 bits in place of the addresses, which are joined back at the end.
+Edge lists that are used in every iteration are deduplicated, so a pair that
+transacts a million times is one edge, then hash-partitioned by source and
+cached; the edges of an address with very many are spread over several parts.
+Each iteration sends the vertex state to the edges, a copy to each part, and
+shuffles the per-destination partial aggregates.  Its result is stored under
+the session's shared folder, so a lost executor recomputes one iteration, not
+the whole chain, and its shuffle files are released.  The loop on the driver
+only reads a single aggregate per iteration.
 """
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainscope.session import ensure_checkpoint_dir
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+from chainscope.operators.common import numbered
+from chainscope.session import stored
 
 #: Edges of one address that stay together in a partition.
 HUB_EDGES = 100_000
@@ -46,7 +41,7 @@ def split_hubs(edges: DataFrame, hub_edges: int | None = None) -> tuple[DataFram
     """
     size = hub_edges or HUB_EDGES
     degrees = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("parts"))
-    hubs = _checkpoint(degrees.where("parts > 1"))
+    hubs = stored(degrees.where("parts > 1"), "hubs")
     part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
     parted = edges.join(hubs, "src", "left").withColumn("part", part).drop("parts")
     return _by_key(parted, "src", "part"), hubs
@@ -61,152 +56,107 @@ def at_edges(state: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def address_vertices(tx: DataFrame) -> DataFrame:
     """All senders and all non-empty recipients, once each."""
-    senders = tx.select(F.col("from_address").alias("address"))
-    recipients = tx.where(F.col("to_address") != "").select(F.col("to_address").alias("address"))
-    return senders.union(recipients).where(F.col("address").isNotNull()).distinct()
+    ends = F.array("from_address", F.nullif("to_address", F.lit("")))
+    return tx.select(F.explode(ends).alias("address")).where(F.col("address").isNotNull()).distinct()
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(id, group) for each id in ``links`` (src, dst); linked ids share a group.
+
+    Each round every id moves to the smallest among itself and its neighbours, and the
+    links move with it.  Links within one id are then dropped and repeated ones merged, so
+    that few are left after the first round.  When none is left, each connected group has
+    come to a single id.
+    """
+    job, moves = "linked_groups", []
+    links = links.where("src != dst")
+    while not links.isEmpty():
+        ends = [F.struct(F.col(a).alias("id"), F.col(b).alias("to")) for a, b in (("src", "dst"), ("dst", "src"))]
+        near = links.select(F.inline(F.array(*ends))).groupBy("id").agg(F.min("to").alias("to"))
+        move = stored(near.select("id", F.least("id", "to").alias("group")), job)
+        moves.append(move)
+        links = (
+            links.join(move.toDF("src", "a"), "src")
+            .join(move.toDF("dst", "b"), "dst")
+            .where("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+        )
+        links = stored(links, job)
+    if not moves:
+        return links.toDF("id", "group")
 
+    def followed(later: DataFrame, move: DataFrame) -> DataFrame:
+        last = F.coalesce("last", "group").alias("group")
+        return move.join(later.toDF("group", "last"), "group", "left").select("id", last)
 
-def undirected_edges(tx: DataFrame) -> DataFrame:
-    """Distinct links (src, dst) in both directions, self links removed."""
-    pairs = tx.where(
-        (F.col("to_address") != "") & F.col("from_address").isNotNull()
-    ).select(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    return both.where(F.col("src") != F.col("dst")).distinct()
+    return reduce(followed, reversed(moves))
 
 
 def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """(address, label): the smallest vertex of each vertex's connected group.
-
-    ``vertices`` has each address once, ``links`` (src, dst) both directions of each link.
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then jumps to its
-    label's label.  Labels only decrease and always name a vertex of the
-    same group, so at the fixed point every group carries its smallest
-    member.  Pointer jumping shortens long chains to logarithmic rounds.
+    """(address, label, size): the smallest vertex of each vertex's connected group, and
+    the number of vertices in it.
+
+    ``vertices`` has each address once, ``links`` (src, dst) each link in any direction.
     """
-    edges, hubs = split_hubs(_checkpoint(links))
-    labels = _by_key(
-        _checkpoint(vertices.select(F.col("address"), F.col("address").alias("label"))), "address"
-    )
-    cached = labels
-    while True:
-        msgs = (
-            edges.join(at_edges(labels.withColumnRenamed("address", "src"), hubs), ["src", "part"])
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        stepped = labels.join(msgs, "address", "left").select(
-            "address",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-        )
-        parent = stepped.select(F.col("address").alias("label"), F.col("label").alias("plabel"))
-        jumped = _by_key(
-            _checkpoint(
-                stepped.join(parent, "label", "left").select(
-                    "address", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
-                )
-            ),
-            "address",
-        )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        # The new round is checkpointed, so the previous one can be released.
-        cached.unpersist()
-        cached = jumped
-        labels = jumped.select("address", "label")
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
+    vertices, number = numbered(vertices)
+    links = links.where("src is not null and dst is not null")
+    groups = linked_groups(links.select(number("src").alias("src"), number("dst").alias("dst")))
+    grouped = vertices.join(groups, "id", "left").select("address", F.coalesce("group", "id").alias("group"))
+    grouped = stored(grouped, "components")
+    labels = grouped.groupBy("group").agg(F.min("address").alias("label"), F.count(F.lit(1)).alias("size"))
+    return grouped.join(labels, "group").select("address", "label", "size")
 
 
 def connected_components(tx: DataFrame) -> DataFrame:
     """Label every address with the smallest address of its connected group."""
-    labels = component_labels(address_vertices(tx), undirected_edges(tx))
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.select("address", F.col("label").alias("component")).join(
-        sizes, "component"
-    ).select("address", "component", "size")
-
-
-def pagerank(
-    tx: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    checkpoint_every: int = 5,
-) -> DataFrame:
+    links = tx.where("to_address != ''").select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
+    return component_labels(address_vertices(tx), links).withColumnRenamed("label", "component")
+
+
+def pagerank(tx: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank over distinct payer -> payee edges with dangling-mass spreading.
 
     Solves r(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + D/N), where D is the
     total rank of vertices without out-edges, by power iteration until the
     L1 change is below ``tolerance``.  Ranks sum to 1.
 
-    The weighted edge list is checkpointed once and stays where it is cached.
-    Each iteration sends the ranks to it and shuffles the per-destination
-    partial sums.  The rank table is checkpointed every
-    ``checkpoint_every`` iterations to cut lineage; the driver reads one
+    The edge list stays where it is cached.  Each iteration sends the ranks to
+    it and shuffles the per-destination partial sums; the driver reads one
     aggregate per iteration (rank change and dangling mass together).
     """
-    vertices = address_vertices(tx)
-    edges = tx.where(
-        (F.col("to_address") != "") & (F.col("from_address") != F.col("to_address"))
-    ).select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct()
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted, hubs = split_hubs(
-        _checkpoint(
-            edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-        )
-    )
-    flagged = _checkpoint(
-        vertices.join(out_deg.withColumnRenamed("src", "address"), "address", "left").select(
-            "address", F.col("out").isNull().alias("dangling")
-        )
-    )
-    n = flagged.count()
+    job = "pagerank"
+    addresses, number = numbered(address_vertices(tx))
+    n = addresses.count()
     if n == 0:
-        return flagged.select("address", F.lit(None).cast("double").alias("rank"))
-    ranks = _by_key(flagged.select("address", "dangling", F.lit(1.0 / n).alias("rank")), "address")
-    # Cached rounds since the last checkpoint.  Releasing a cached parent
-    # would invalidate its cached children, so rounds are released only
-    # once a checkpoint has cut the lineage.
-    held = [ranks]
-    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for i in itertools.count(1):
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        contrib = (
-            weighted.join(
-                at_edges(ranks.select(F.col("address").alias("src"), "rank"), hubs), ["src", "part"]
-            )
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        return addresses.select("address", F.lit(None).cast("double").alias("rank"))
+    paid = tx.where("to_address != '' and from_address != to_address")
+    edges = stored(paid.select(number("from_address").alias("src"), number("to_address").alias("dst")).distinct(), job)
+    out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    start = addresses.join(out, "id", "left").select("id", "out", F.lit(1.0 / n).alias("rank"), F.lit(1.0).alias("delta"))
+    ranks = stored(start, job)
+    parted, hubs = split_hubs(edges)
+    while True:
+        dangling = F.sum(F.when(F.col("out").isNull(), F.col("rank")))
+        stats = ranks.agg(F.sum("delta").alias("delta"), dangling.alias("dangling")).first()
+        if stats["delta"] < tolerance:
+            break
+        base = (1.0 - damping) / n + damping * (stats["dangling"] or 0.0) / n
+        shares = ranks.where("out is not null").select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
+        received = (
+            parted.join(at_edges(shares, hubs), ["src", "part"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum("share").alias("received"))
         )
-        value = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        new = ranks.join(contrib, "address", "left").select(
-            "address",
-            "dangling",
-            value.alias("rank"),
-            F.abs(value - F.col("rank")).alias("delta"),
+        value = F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        ranks = stored(
+            ranks.join(received, "id", "left").select(
+                "id", "out", value.alias("rank"), F.abs(value - F.col("rank")).alias("delta")
+            ),
+            job,
         )
-        cut = i % checkpoint_every == 0
-        new = _by_key(_checkpoint(new), "address") if cut else new.cache()
-        stats = new.agg(
-            F.sum("delta").alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"),
-        ).first()
-        if cut:
-            for old in held:
-                old.unpersist()
-            held = []
-        held.append(new)
-        ranks = new
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    weighted.unpersist()
-    return ranks.select("address", "rank")
+    parted.unpersist()
+    return addresses.join(ranks, "id").select("address", "rank")
 
 
 def taint_hops(tx: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
@@ -216,29 +166,22 @@ def taint_hops(tx: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
     distinct non-zero payment edges and keeps addresses not reached before.
     Seeds themselves are excluded from the result.
     """
-    edges, hubs = split_hubs(
-        _checkpoint(
-            tx.where(
-                F.col("value").isNotNull() & (F.col("value") != 0) & (F.col("to_address") != "")
-            )
-            .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
-            .distinct()
-        )
-    )
-    seed_set = seeds.select(F.col("address")).where(F.col("address").isNotNull()).distinct()
-    visited = _checkpoint(seed_set.select("address", F.lit(0).alias("hops")))
-    frontier = seed_set
+    job = "taint_hops"
+    seeds = seeds.select("address").where(F.col("address").isNotNull()).distinct()
+    addresses, number = numbered(address_vertices(tx).union(seeds).distinct())
+    paid = tx.where("value != 0 and to_address != '' and from_address is not null")
+    edges = stored(paid.select(number("from_address").alias("src"), number("to_address").alias("dst")).distinct(), job)
+    parted, hubs = split_hubs(edges)
+    frontier = stored(seeds.select(number("address").alias("id"), F.lit(0).alias("hops")), job)
+    visited = frontier
     for hop in range(1, max_hops + 1):
         reached = (
-            edges.join(at_edges(frontier.withColumnRenamed("address", "src"), hubs), ["src", "part"])
-            .select(F.col("dst").alias("address"))
+            parted.join(at_edges(frontier.select(F.col("id").alias("src")), hubs), ["src", "part"])
+            .select(F.col("dst").alias("id"))
             .distinct()
-            .join(visited, "address", "left_anti")
-        )
-        reached = _checkpoint(reached)
-        visited = _checkpoint(
-            visited.unionByName(reached.select("address", F.lit(hop).alias("hops")))
+            .join(visited, "id", "left_anti")
         )
-        frontier = reached
-    edges.unpersist()
-    return visited.where(F.col("hops") >= 1).select("address", F.col("hops").cast("int"))
+        frontier = stored(reached.select("id", F.lit(hop).alias("hops")), job)
+        visited = visited.union(frontier)
+    parted.unpersist()
+    return addresses.join(visited.where("hops >= 1"), "id").select("address", "hops")

@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chainscope.operators import graph
 from chainscope.operators import registry as reg
 from chainscope.plans import jobs, outputs
+from chainscope.session import shared_dir
 from chainscope.sources import registry as reg_src
 from chainscope.sources import tables
 
@@ -215,3 +219,28 @@ def test_forecast_backtest_beats_naive_and_overall_mean(spark, sf_dir):
     err_naive = np.mean([abs(np.log(p.actual_gas_price / r.actual_gas_price)) for p, r in pairs])
     err_mean = np.mean([abs(np.log(overall / r.actual_gas_price)) for _, r in pairs])
     assert err_model < err_naive and err_model < err_mean
+
+
+@pytest.mark.parametrize("job", [graph.pagerank, graph.connected_components])
+def test_links_are_stored_without_their_addresses(spark, job):
+    # 40 addresses of 2,000 characters, each linked with each other one.
+    names = ["".join(random.Random(i).choices("0123456789abcdef", k=2000)) for i in range(40)]
+    links = spark.createDataFrame([(a, b) for a in names for b in names], "from_address string, to_address string")
+    root = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    assert job(links).count() == 40
+    assert size() - before < 1_000_000
+
+
+def test_groups_of_chains_and_stars(spark):
+    chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(60)]
+    star = [(f"s{i:03}", "hub") for i in range(60)]
+    links = spark.createDataFrame([*chain, *star, ("alone", ""), ("self", "self")], "from_address string, to_address string")
+    got = {r.address: (r.component, r["size"]) for r in graph.connected_components(links).collect()}
+    assert got == {
+        **{f"c{i:03}": ("c000", 61) for i in range(61)},
+        **{a: ("hub", 61) for a in ["hub", *(f"s{i:03}" for i in range(60))]},
+        "alone": ("alone", 1),
+        "self": ("self", 1),
+    }
