@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.operators.activity import TX_COLUMNS
-from chainscope.session import ensure_checkpoint_dir
+from chainscope.session import ensure_checkpoint_dir, stored
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:
@@ -117,9 +117,15 @@ WHERE b.declared IS DISTINCT FROM coalesce(t.tx_rows, 0)
 
 
 def orphan_transactions(tx: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Transaction rows naming a block number the block export lacks."""
+    """Transaction rows naming a block number the block export lacks.
+
+    The missing numbers are found first, from the numbers alone.  They are few as a rule,
+    so that the transactions need no shuffle to be compared with them.
+    """
     numbers = blocks.select(F.col("number").alias("block_number"))
-    return tx.select(*TX_COLUMNS).join(numbers, "block_number", "left_anti")
+    named = tx.select("block_number").distinct()
+    missing = stored(named.join(numbers, "block_number", "left_anti").toDF("missing"), "missing_blocks")
+    return tx.select(*TX_COLUMNS).join(missing, F.col("block_number").eqNullSafe(F.col("missing")), "left_semi")
 
 
 ORPHAN_TRANSACTIONS_SQL = """

@@ -85,3 +85,18 @@ def test_report_matches_duckdb_on_odd_rows(spark, odd_dir, odd_duck, name, sql):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_duck, sql)
 
 
+def test_orphans_are_found_without_shuffling_transactions(spark, capsys):
+    tx = spark.range(50_000).selectExpr(
+        "if(id = 7, null, id) block_number", "'a' from_address", "'b' to_address", "cast(1 as decimal(38,0)) value",
+        "1L gas", "1L gas_price", "id block_timestamp",
+    )
+    blocks = spark.range(49_998).toDF("number")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        orphans = quality.orphan_transactions(tx, blocks)
+        orphans.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert sorted(r.block_timestamp for r in orphans.collect()) == [7, 49_998, 49_999]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
