@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainscope.functions.calendar import SECONDS_PER_DAY, month_key_label, utc_month_key
 from chainscope.functions.units import WIDE, exact_sum, wide_lit
+from chainscope.operators.common import numbered
 from chainscope.session import new_work_dir, stored
 
 FIRST, NOW = Window.unboundedPreceding, Window.currentRow
@@ -122,6 +123,7 @@ def covered(moves: DataFrame, *order: str) -> DataFrame:
     so_far = day.rowsBetween(FIRST, NOW)
     moves = moves.withColumn("_sum", F.sum("delta").over(so_far).cast(WIDE))
     moves = moves.withColumn("_low", F.min("_sum").over(so_far))
+    moves = moves.withColumn("_lower", F.min("_sum").over(day.rowsBetween(FIRST, -1)))
 
     # A balance equals the plain sum, raised by its lowest point below 0 so far.
     zero = wide_lit(0)
@@ -131,12 +133,14 @@ def covered(moves: DataFrame, *order: str) -> DataFrame:
     lowest = F.least(zero, F.min((F.col("opening") + F.col("low")).cast(WIDE)).over(earlier))
     days = days.select("address", "_day", (F.col("opening") - lowest).cast(WIDE).alias("_start"))
 
+    # Both balances come from the same order of rows, as moves may be alike in it.
     has = F.col("_start") + F.col("_sum") - F.least(zero, (F.col("_start") + F.col("_low")).cast(WIDE))
+    had = F.col("_start") + F.col("_sum") - F.col("delta") - F.least(zero, (F.col("_start") + F.col("_lower")).cast(WIDE))
     return (
         moves.join(days, ["address", "_day"])
         .withColumn("has", has.cast(WIDE))
-        .withColumn("had", F.coalesce(F.lag("has").over(day), "_start"))
-        .drop("_day", "_sum", "_low", "_start")
+        .withColumn("had", had.cast(WIDE))
+        .drop("_day", "_sum", "_low", "_lower", "_start")
     )
 
 
@@ -237,16 +241,20 @@ def ether_holding_time(tx: DataFrame) -> DataFrame:
     """
     job = "holding_time"
     tx = dated(tx).where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")))
+    _, number = numbered(tx.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct())
     sides = [
-        tx.groupBy(F.col(side).alias("address"), F.col("block_timestamp").alias("ts"))
-        .agg((exact_sum("value") * sign).cast(WIDE).alias("delta"))
-        .withColumn("sent", F.lit(sign < 0))
+        tx.select(
+            number(side).alias("address"),
+            F.col("block_timestamp").alias("ts"),
+            (F.col("value") * sign).cast(WIDE).alias("delta"),
+            F.lit(sign < 0).alias("sent"),
+        )
         for side, sign in (("to_address", 1), ("from_address", -1))
     ]
-    receipts = stored(sides[0].withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY)), job)
+    receipts = sides[0].withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY))
     moment = F.col("delta").cast("double") * F.col("ts")
 
-    sends = covered(receipts.drop("_day").union(sides[1]), "sent").where("sent")
+    sends = covered(sides[0].union(sides[1]), "sent").where("sent")
     aged = (F.col("had") - F.col("has")).cast(WIDE)
     sent = sends.withColumn("aged", aged).groupBy("address", utc_month_key("ts").alias("month")).agg(
         exact_sum("aged").alias("aged"),
@@ -262,7 +270,7 @@ def ether_holding_time(tx: DataFrame) -> DataFrame:
     days = days.withColumn("earlier", (F.col("upto") - F.col("wei")).cast(WIDE))
     days = days.withColumn("moments", F.sum("moment").over(upto) - F.col("moment"))
 
-    placed = _placed(sent.where("aged > 0"), days)
+    placed = stored(_placed(sent.where("aged > 0"), days), job)
     day = Window.partitionBy("address", "_day").orderBy("ts").rowsBetween(FIRST, NOW)
     within = receipts.withColumn("before", (F.sum("delta").over(day) - F.col("delta")).cast(WIDE))
     used = F.least(F.col("delta"), (F.col("upto") - F.col("earlier") - F.col("before")).cast(WIDE))

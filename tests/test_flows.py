@@ -8,11 +8,13 @@ from __future__ import annotations
 import random
 from collections import defaultdict, deque
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainscope.operators import flows
+from chainscope.session import shared_dir
 
 TX = "from_address string, to_address string, value decimal(38,0), block_timestamp long"
 DAY = 86400
@@ -128,3 +130,13 @@ def test_no_transfers(spark):
     assert flows.month_end_top_holders(empty).isEmpty()
     assert flows.ether_holding_time(empty).isEmpty()
     assert flows.trace_funds(empty, empty.select(F.col("to_address").alias("address"))).isEmpty()
+
+
+def test_holding_time_stores_each_address_once(spark):
+    names = ["".join(random.Random(i).choices("0123456789abcdef", k=2000)) for i in range(400)]
+    rows = [(a, b, 5, 1000 * i) for i, (a, b) in enumerate(zip(names, names[1:] + names[:1]))]
+    root = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    assert [int(r.aged_wei) for r in flows.ether_holding_time(ledger(spark, rows)).collect()] == [399 * 5]
+    assert size() - before < 1.5 * 400 * 2000
