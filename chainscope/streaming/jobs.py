@@ -25,12 +25,22 @@ from chainscope.plans.store import VersionedTable
 
 
 def transaction_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``source`` as a stream of transaction rows."""
+    """Parquet files arriving in ``source`` as a stream of transaction rows.
+
+    A batch takes all files that have arrived, or as many as one of the limits allows.  A
+    limit in bytes suits long backlogs: each batch has fixed costs,
+    which a backlog of many small files would pay for each file.
+    """
     reader = spark.readStream.schema(schemas.TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
 
 

@@ -38,3 +38,12 @@ def test_ingest_restart_adds_each_row_once(spark, tmp_path):
     batch(spark, src, [tx(BASE + 1, 2)])
     sj.ingest_stream(sj.transaction_stream(spark, src, 1), out, ck)
     assert sj.read_ingested(spark, out).count() == 3
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(4):
+        batch(spark, src, [tx(BASE + i, 1)])
+    sj.ingest_stream(sj.transaction_stream(spark, src, max_bytes_per_trigger=2**30), out, ck)
+    assert [f.name for f in (tmp_path / "ck/commits").iterdir() if f.name.isdigit()] == ["0"]
+    assert sj.read_ingested(spark, out).count() == 4
