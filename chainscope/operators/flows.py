@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chainscope.functions.calendar import SECONDS_PER_DAY, month_key_label, utc_month_key
 from chainscope.functions.units import WIDE, exact_sum, wide_lit
 from chainscope.operators.common import numbered
-from chainscope.session import new_work_dir, stored
+from chainscope.session import new_work_dir, shuffles_released, stored
 
 FIRST, NOW = Window.unboundedPreceding, Window.currentRow
 
@@ -111,7 +111,7 @@ FROM r WHERE rank <= 10
 
 # --- balances that never fall below 0 ----------------------------------------
 
-def covered(moves: DataFrame, *order: str) -> DataFrame:
+def covered(moves: DataFrame, *order: str | Column) -> DataFrame:
     """``moves`` (address, ts, delta, ...) with the balance each address ``had`` before
     and ``has`` after each move.
 
@@ -165,54 +165,72 @@ def trace_funds(tx: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = tx.sparkSession
     job = "funds_traced"
-    sources = sources.where("address != ''").distinct().select(F.col("address").alias("to"), F.lit(True).alias("source"))
+    tx = dated(tx).where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")))
+    addresses, number = numbered(tx.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct())
+    nobody = number(F.lit(""))
+    sources = sources.where("address != ''").select(number("address").alias("to"), F.lit(True).alias("source")).distinct()
+
+    # Of one second, an address's transfers are numbered in the order of their recipients.
+    second = Window.partitionBy("address", "ts").orderBy("to_address")
     transfers = (
-        dated(tx)
-        .where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")))
-        .groupBy(F.col("from_address").alias("address"), F.col("to_address").alias("to"), F.col("block_timestamp").alias("ts"))
+        tx.select(number("from_address").alias("address"), "to_address", F.col("block_timestamp").alias("ts"), "value")
+        .withColumn("place", F.dense_rank().over(second))
+        .groupBy("address", "ts", "place", number("to_address").alias("to"))
         .agg(exact_sum("value").alias("wei"))
         .join(sources, "to", "left")
-        .withColumn("source", F.coalesce("source", F.lit(False)))
+        .select("address", "ts", "place", "to", F.coalesce("source", F.lit(False)).alias("source"), "wei")
     )
-    transfers = stored(transfers.select("address", "to", "ts", "source", "wei"), job)
+    transfers = stored(transfers, job)
     receipt = F.col("to").alias("address"), "ts", "wei"
     paid = stored(transfers.where("source").select(*receipt), job)
+    # A source's receipts are all known, so what it gets from others needs no recipient.
+    sends = transfers.where(F.col("address") != nobody).select(
+        "address", "ts", "place", F.when(~F.col("source"), F.col("to")).alias("to"), "wei"
+    )
 
     path = new_work_dir(spark, job)
-    sent_on = spark.createDataFrame([], transfers.schema)
+    sent_on = spark.createDataFrame([], sends.schema)
     news = paid
     while not news.isEmpty():
-        again = news.select("address")
-        receipts = paid.union(sent_on.where("not source").select(*receipt)).join(again, "address", "left_semi")
-        sends = transfers.where("address != ''").join(again, "address", "left_semi")
+        # What an address sent until its first new receipt stays as it is.
+        again = stored(news.groupBy("address").agg(F.min("ts").alias("since")), job)
+        later = F.col("ts") > F.col("since")
+        known = sent_on.join(again, "address")
+        balance = paid.union(sent_on.where("to is not null").select(*receipt)).join(again, "address")
+        balance = balance.union(known.where(~later).select("address", "ts", (-F.col("wei")).cast(WIDE), "since"))
+        balance = balance.groupBy("address", F.greatest("ts", "since").alias("ts")).agg(exact_sum("wei").alias("delta"))
+
         no = F.lit(None)
-        moves = sends.select("address", "ts", "to", "source", (-F.col("wei")).cast(WIDE).alias("delta"))
-        moves = moves.union(receipts.select("address", "ts", no.cast("string"), no.cast("boolean"), "wei"))
-        moves = covered(moves.withColumn("receipt", F.col("to").isNull()), "receipt", "to")
-        known = sent_on.groupBy("address", "to", "ts").agg(exact_sum("wei").alias("known"))
+        moves = sends.join(again, "address").where(later).select("address", "ts", "place", "to", (-F.col("wei")).cast(WIDE).alias("delta"))
+        moves = moves.union(balance.select("address", "ts", no.cast("int"), no.cast("long"), "delta"))
+        moves = covered(moves, F.col("place").asc_nulls_last(), "to").where("place is not null and had > has")
+        known = known.where(later).groupBy("address", "ts", "place").agg(exact_sum("wei").alias("known"))
         more = F.col("had") - F.col("has") - F.coalesce("known", wide_lit(0))
-        moves.where("to is not null and had > has").join(known, ["address", "to", "ts"], "left").select(
-            "address", "to", "ts", "source", more.cast(WIDE).alias("wei")
-        ).where("wei > 0").write.parquet(f"{path}/{(step := uuid4().hex)}")
-        found = spark.read.schema(transfers.schema).parquet(f"{path}/{step}")
-        sent_on = spark.read.schema(transfers.schema).parquet(f"{path}/*")
-        news = found.where("not source and to != ''").select(*receipt)
+        found = moves.join(known, ["address", "ts", "place"], "left").select(
+            "address", "ts", "place", "to", more.cast(WIDE).alias("wei")
+        )
+        with shuffles_released(spark):
+            found.where("wei > 0").write.parquet(f"{path}/{(step := uuid4().hex)}")
+        found = spark.read.schema(sends.schema).parquet(f"{path}/{step}")
+        sent_on = spark.read.schema(sends.schema).parquet(f"{path}/*")
+        news = found.where(F.col("to") != nobody).select(*receipt)
 
     received = paid.withColumn("source", F.lit(True)).union(
-        sent_on.where("not source").select(*receipt, "source")
+        sent_on.where("to is not null").select(*receipt, F.lit(False))
     )
     received = received.groupBy("address", "source").agg(
         exact_sum("wei").alias("received_wei"), F.timestamp_seconds(F.max("ts")).alias("last_received")
     )
     sent = sent_on.groupBy("address").agg(exact_sum("wei").alias("sent_wei"))
     sent_wei = F.coalesce("sent_wei", wide_lit(0))
-    return (
+    held = (
         received.join(sent, "address", "left")
         .withColumn("sent_wei", sent_wei)
         .withColumn("held_wei", (F.col("received_wei") - sent_wei).cast(WIDE))
         .where("held_wei > 0")
-        .select("address", "source", "received_wei", "sent_wei", "held_wei", "last_received")
+        .withColumnRenamed("address", "id")
     )
+    return addresses.join(held, "id").select("address", "source", "received_wei", "sent_wei", "held_wei", "last_received")
 
 
 # --- how long ether rests ------------------------------------------------------

@@ -140,3 +140,13 @@ def test_holding_time_stores_each_address_once(spark):
     before = size()
     assert [int(r.aged_wei) for r in flows.ether_holding_time(ledger(spark, rows)).collect()] == [399 * 5]
     assert size() - before < 1.5 * 400 * 2000
+
+
+def test_traced_funds_store_each_address_once(spark):
+    names = ["".join(random.Random(i).choices("0123456789abcdef", k=2000)) for i in range(400)]
+    rows = [(a, b, 5, 1000 * (400 - i)) for i, (a, b) in enumerate(zip(names, names[1:] + names[:1]))]
+    root = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    assert traced(spark, rows, names[1]) == {names[1]: 5}
+    assert size() - before < 1.5 * 400 * 2000
