@@ -200,8 +200,11 @@ def registry_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_and_reread(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the stored table."""
-    writer = df.write
+    """Write ``df`` as Parquet to a new folder and return the stored table.
+
+    Zstandard halves hexadecimal addresses, which the default codec leaves as they are.
+    """
+    writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

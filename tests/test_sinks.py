@@ -138,3 +138,10 @@ def test_shared_passes_equal_standalone_jobs(spark, request, folder_fixture):
     finally:
         for frame in held:
             frame.unpersist()
+
+
+def test_stored_addresses_take_little_more_than_their_bits(spark, tmp_path):
+    # Made-up addresses of 40 hexadecimal digits, 4 bits each.
+    df = spark.range(50_000).coalesce(1).select(F.sha1(F.col("id").cast("string")).alias("address"))
+    outputs._write_and_reread(df, str(tmp_path / "stored"))
+    assert sum(f.stat().st_size for f in (tmp_path / "stored").iterdir()) < 0.7 * 50_000 * 40
