@@ -55,12 +55,36 @@ def at_edges(state: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def address_vertices(tx: DataFrame) -> DataFrame:
-    """All senders and all non-empty recipients, once each."""
+    """All senders and all non-empty recipients, once each.
+
+    Hexadecimal addresses are compared as bytes, which take half the space in the shuffle.
+    """
     ends = F.array("from_address", F.nullif("to_address", F.lit("")))
-    return tx.select(F.explode(ends).alias("address")).where(F.col("address").isNotNull()).distinct()
+    address, digits = F.col("address"), F.col("digits")
+    is_hex = address.startswith("0x") & (F.length(address) % 2 == 0) & (address == F.lower(address))
+    packed = (
+        tx.select(F.explode(ends).alias("address"))
+        .where(address.isNotNull())
+        .select("address", F.when(is_hex, F.unhex(F.substr(address, F.lit(3)))).alias("digits"))
+        .select("digits", F.when(digits.isNull(), address).alias("other"))
+        .distinct()
+    )
+    return packed.select(F.coalesce("other", F.concat(F.lit("0x"), F.lower(F.hex(digits)))).alias("address"))
 
 
-def linked_groups(links: DataFrame) -> DataFrame:
+def neighbours(links: DataFrame) -> DataFrame:
+    """(id, low, high): the smallest and the largest neighbour of each id in ``links``."""
+    ends = [F.struct(F.col(a).alias("id"), F.col(b).alias("to")) for a, b in (("src", "dst"), ("dst", "src"))]
+    return links.select(F.inline(F.array(*ends))).groupBy("id").agg(F.min("to").alias("low"), F.max("to").alias("high"))
+
+
+def followed(groups: DataFrame, later: DataFrame) -> DataFrame:
+    """``groups`` (id, group) with each group that ``later`` (id, group) moves on moved."""
+    last = F.coalesce("last", "group").alias("group")
+    return groups.join(later.toDF("group", "last"), "group", "left").select("id", last)
+
+
+def contracted(links: DataFrame) -> DataFrame:
     """(id, group) for each id in ``links`` (src, dst); linked ids share a group.
 
     Each round every id moves to the smallest among itself and its neighbours, and the
@@ -71,9 +95,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     job, moves = "linked_groups", []
     links = links.where("src != dst")
     while not links.isEmpty():
-        ends = [F.struct(F.col(a).alias("id"), F.col(b).alias("to")) for a, b in (("src", "dst"), ("dst", "src"))]
-        near = links.select(F.inline(F.array(*ends))).groupBy("id").agg(F.min("to").alias("to"))
-        move = stored(near.select("id", F.least("id", "to").alias("group")), job)
+        move = stored(neighbours(links).select("id", F.least("id", "low").alias("group")), job)
         moves.append(move)
         links = (
             links.join(move.toDF("src", "a"), "src")
@@ -85,12 +107,36 @@ def linked_groups(links: DataFrame) -> DataFrame:
         links = stored(links, job)
     if not moves:
         return links.toDF("id", "group")
+    return reduce(lambda later, move: followed(move, later), reversed(moves))
+
 
-    def followed(later: DataFrame, move: DataFrame) -> DataFrame:
-        last = F.coalesce("last", "group").alias("group")
-        return move.join(later.toDF("group", "last"), "group", "left").select("id", last)
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(id, group) for each id in ``links`` (src, dst); linked ids share a group.
 
-    return reduce(followed, reversed(moves))
+    Two links of each id, to its smallest and its largest neighbour, already join most of
+    them.  Only links between the groups so found are then needed, and each has an end
+    outside the largest group.  So the long list of links meets only the ids outside it,
+    which are mostly few enough to be sent to the links.
+    """
+    job = "linked_groups"
+    links = links.where("src != dst")
+    near = stored(neighbours(links), job)
+    few = near.select(F.col("id").alias("src"), F.explode(F.array("low", "high")).alias("dst"))
+    groups = stored(followed(near.select("id", F.col("id").alias("group")), contracted(few)), job)
+    largest = groups.groupBy("group").count().orderBy(F.desc("count"), "group").first()
+    if largest is None:
+        return groups
+    largest = largest["group"]
+    outside = stored(groups.where(F.col("group") != largest), job)
+    a, b = (F.coalesce(c, F.lit(largest)) for c in ("a", "b"))
+    between = (
+        links.join(outside.toDF("src", "a"), "src", "left")
+        .join(outside.toDF("dst", "b"), "dst", "left")
+        .select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
+        .where("src != dst")
+        .distinct()
+    )
+    return followed(groups, contracted(stored(between, job)))
 
 
 def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:

@@ -244,3 +244,18 @@ def test_groups_of_chains_and_stars(spark):
         "alone": ("alone", 1),
         "self": ("self", 1),
     }
+
+
+def test_few_links_are_left_to_contract(spark, monkeypatch):
+    # 30 addresses, each linked with each other one.
+    links = spark.createDataFrame([(a, b) for a in range(30) for b in range(30)], "src long, dst long")
+    counts, contracted = [], graph.contracted
+    monkeypatch.setattr(graph, "contracted", lambda few: counts.append(few.count()) or contracted(few))
+    assert {tuple(r) for r in graph.linked_groups(links).collect()} == {(i, 0) for i in range(30)}
+    assert counts == [60, 0]
+
+
+def test_addresses_keep_their_spelling(spark):
+    names = ["0x", "0xab", "0xAB", "0xabc", "0x0abc", "ab", "0xzz", "0xé", " 0xab", "0xab\n", "0X12"]
+    tx = spark.createDataFrame([(a, b) for a in names for b in ("", a)], "from_address string, to_address string")
+    assert sorted(r.address for r in graph.address_vertices(tx).collect()) == sorted(names)
