Read transfers three times, not seven, for ether_holding_time

Symptom: ether_holding_time read the transactions seven times, and shuffled all moves of ether twice.
Evidence: With 4.5 million transactions it read 36.8 million rows, wrote 1479 MB of shuffle files and took 979 CPU seconds per GB. The two uses of the moves differed in one filter on the day, so Spark could not share their shuffle.
Fix: Both sides of a transfer come from one scan, moves and receipts are each shuffled once for all their uses, and months are summed before they are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1985 -> 2037 s, shuffle 14.85 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 6.08 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 705 MB; at 6 GB of input CPU 10894 -> 10127 s, shuffle 90.43 -> 56.71 GB, spill 0.00 -> 0.00 GB, read 81.35 -> 36.47 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2282 -> 1970 s, shuffle 13.93 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 12.80 -> 5.77 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -111,6 +111,15 @@ FROM r WHERE rank <= 10
 
 # --- balances that never fall below 0 ----------------------------------------
 
+def _on_days(moves: DataFrame) -> DataFrame:
+    """``moves`` (ts, ...) with the ``_day`` of each.
+
+    A join on the day would ask for one that isn't null, on its own side only.  Asked for
+    here, it leaves all uses of the moves with the same plan, so that they share a shuffle.
+    """
+    return moves.withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY)).where("_day is not null")
+
+
 def covered(moves: DataFrame, *order: str | Column) -> DataFrame:
     """``moves`` (address, ts, delta, ...) with the balance each address ``had`` before
     and ``has`` after each move.
@@ -118,7 +127,7 @@ def covered(moves: DataFrame, *order: str | Column) -> DataFrame:
     Moves follow each other by ts and ``order``.  A balance never falls below 0: what it
     doesn't cover is left out, and later receipts don't make up for it.
     """
-    moves = moves.withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY))
+    moves = _on_days(moves)
     day = Window.partitionBy("address", "_day").orderBy("ts", *order)
     so_far = day.rowsBetween(FIRST, NOW)
     moves = moves.withColumn("_sum", F.sum("delta").over(so_far).cast(WIDE))
@@ -260,52 +269,55 @@ def ether_holding_time(tx: DataFrame) -> DataFrame:
     job = "holding_time"
     tx = dated(tx).where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")))
     _, number = numbered(tx.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct())
-    sides = [
-        tx.select(
-            number(side).alias("address"),
-            F.col("block_timestamp").alias("ts"),
-            (F.col("value") * sign).cast(WIDE).alias("delta"),
-            F.lit(sign < 0).alias("sent"),
-        )
-        for side, sign in (("to_address", 1), ("from_address", -1))
-    ]
-    receipts = sides[0].withColumn("_day", F.floor(F.col("ts") / SECONDS_PER_DAY))
-    moment = F.col("delta").cast("double") * F.col("ts")
-
-    sends = covered(sides[0].union(sides[1]), "sent").where("sent")
+    ends = F.posexplode(F.array(number("to_address"), number("from_address"))).alias("end", "address")
+    is_sent = F.col("end") == 1
+    moves = tx.select(ends, F.col("block_timestamp").alias("ts"), "value").select(
+        "address",
+        "ts",
+        F.when(is_sent, -F.col("value")).otherwise(F.col("value")).cast(WIDE).alias("delta"),
+        is_sent.alias("sent"),
+    )
     aged = (F.col("had") - F.col("has")).cast(WIDE)
-    sent = sends.withColumn("aged", aged).groupBy("address", utc_month_key("ts").alias("month")).agg(
+    sent = covered(moves, "sent").where("sent").withColumn("aged", aged)
+    sent = sent.groupBy("address", utc_month_key("ts").alias("month")).agg(
         exact_sum("aged").alias("aged"),
         exact_sum(-F.col("delta") - F.col("aged")).alias("unaged"),
         F.sum(F.col("aged").cast("double") * F.col("ts")).alias("sent_at"),
     )
+    sent = stored(sent, job)
     months = Window.partitionBy("address").orderBy("month")
-    sent = stored(sent.withColumn("upto", F.sum("aged").over(months.rowsBetween(FIRST, NOW)).cast(WIDE)), job)
+    upto = F.sum("aged").over(months.rowsBetween(FIRST, NOW)).cast(WIDE)
+    marks = sent.where("aged > 0").select("address", "month", upto.alias("upto"))
 
-    days = receipts.groupBy("address", "_day").agg(exact_sum("delta").alias("wei"), F.sum(moment).alias("moment"))
+    receipts = tx.select(number("to_address").alias("address"), F.col("block_timestamp").alias("ts"), F.col("value").alias("delta"))
+    day = Window.partitionBy("address", "_day").orderBy("ts").rowsBetween(FIRST, NOW)
+    receipts = _on_days(receipts).withColumn("so_far", F.sum("delta").over(day).cast(WIDE))
+    moment = F.sum(F.col("delta").cast("double") * F.col("ts"))
+    days = receipts.groupBy("address", "_day").agg(F.max("so_far").alias("wei"), moment.alias("moment"))
     upto = Window.partitionBy("address").orderBy("_day").rowsBetween(FIRST, NOW)
     days = days.withColumn("upto", F.sum("wei").over(upto).cast(WIDE))
     days = days.withColumn("earlier", (F.col("upto") - F.col("wei")).cast(WIDE))
     days = days.withColumn("moments", F.sum("moment").over(upto) - F.col("moment"))
 
-    placed = stored(_placed(sent.where("aged > 0"), days), job)
-    day = Window.partitionBy("address", "_day").orderBy("ts").rowsBetween(FIRST, NOW)
-    within = receipts.withColumn("before", (F.sum("delta").over(day) - F.col("delta")).cast(WIDE))
-    used = F.least(F.col("delta"), (F.col("upto") - F.col("earlier") - F.col("before")).cast(WIDE))
+    before = F.col("so_far") - F.col("delta")
+    used = F.least(F.col("delta"), (F.col("upto") - F.col("earlier") - before).cast(WIDE))
     received = (
-        placed.join(within, ["address", "_day"])
+        _placed(marks, days)
+        .join(receipts, ["address", "_day"])
         .where(used > 0)
-        .groupBy("address", "month", "moments")
+        # A month's mark is on one day, whose receipts are in one place already.
+        .groupBy("address", "_day", "month", "moments")
         .agg(F.sum(used.cast("double") * F.col("ts")).alias("partly"))
         .select("address", "month", (F.col("moments") + F.col("partly")).alias("received"))
     )
     received_at = F.col("received") - F.coalesce(F.lag("received").over(months), F.lit(0.0))
-    received = received.withColumn("received_at", received_at).drop("received")
+    received = received.withColumn("received_at", received_at).groupBy("month").agg(F.sum("received_at").alias("received_at"))
 
-    ages = sent.join(received, ["address", "month"], "left").groupBy("month").agg(
-        exact_sum("aged").alias("aged_wei"),
-        exact_sum("unaged").alias("unaged_wei"),
-        (F.sum("sent_at") - F.coalesce(F.sum("received_at"), F.lit(0.0))).alias("seconds"),
+    ages = (
+        sent.groupBy("month")
+        .agg(exact_sum("aged").alias("aged_wei"), exact_sum("unaged").alias("unaged_wei"), F.sum("sent_at").alias("sent_at"))
+        .join(received, "month", "left")
+        .withColumn("seconds", F.col("sent_at") - F.coalesce("received_at", F.lit(0.0)))
     )
     days_each = F.try_divide(F.col("seconds"), F.col("aged_wei").cast("double") * SECONDS_PER_DAY)
     return ages.select(month_key_label("month").alias("month"), "aged_wei", "unaged_wei", days_each.alias("avg_days"))

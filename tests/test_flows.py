@@ -24,6 +24,17 @@ def ledger(spark, rows):
     return spark.createDataFrame([(a, b, None if v is None else Decimal(v), t) for a, b, v, t in rows], TX)
 
 
+def counted_ledger(spark, rows):
+    """The ledger, and a function that tells how many times its rows have been read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(ledger(spark, rows).rdd.map(seen), TX), lambda: read.value / len(rows)
+
+
 def traced(spark, rows, *sources):
     found = flows.trace_funds(ledger(spark, rows), spark.createDataFrame([(s,) for s in sources], "address string"))
     return {r.address: int(r.held_wei) for r in found.collect()}
@@ -114,6 +125,20 @@ def test_holding_time_equals_queues(spark, seed):
         assert got[month].avg_days == pytest.approx(seconds / aged / DAY, rel=1e-9)
 
 
+def test_holding_time_reads_transfers_three_times(spark):
+    # For the addresses, for all moves and for the receipts.
+    tx, reads = counted_ledger(spark, random_rows(5))
+    assert flows.ether_holding_time(tx).collect()
+    assert reads() == 3
+
+
+def test_holding_time_with_odd_rows(spark):
+    rows = [("m", "a", 5, 0), ("a", "b", 3, DAY), ("a", "b", 3, DAY)]
+    odd = [(None, "a", 5, 0), ("a", None, 5, 0), ("a", "a", 5, 0), ("m", "a", None, 0), ("m", "a", 0, 0), ("m", "a", 5, None)]
+    got = flows.ether_holding_time(ledger(spark, rows + odd)).collect()
+    assert [(r.month, int(r.aged_wei), int(r.unaged_wei), r.avg_days) for r in got] == [("1970-01", 5, 6, 1.0)]
+
+
 def test_holdings_last_over_idle_months(spark):
     month = 31 * DAY
     rows = [("m", "a", 5, 0), ("m", "b", 9, 1), ("b", "a", 8, month + 1), ("m", "", 99, 3 * month)]
