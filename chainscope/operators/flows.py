@@ -28,15 +28,14 @@ def dated(tx: DataFrame) -> DataFrame:
 # --- holdings at month ends -------------------------------------------------
 
 def monthly_changes(tx: DataFrame) -> DataFrame:
-    """(address, month, change): wei received less wei sent, for active months only."""
-    sides = [
-        dated(tx)
-        .where(F.col(side) != "")
-        .groupBy(F.col(side).alias("address"), utc_month_key("block_timestamp").alias("month"))
-        .agg((exact_sum("value") * sign).cast(WIDE).alias("change"))
-        for side, sign in (("to_address", 1), ("from_address", -1))
-    ]
-    return sides[0].union(sides[1]).groupBy("address", "month").agg(exact_sum("change").alias("change"))
+    """(address, month, change): wei received less wei sent, for active months only.
+
+    What names no address ('' or null) has rows too, so that every month has one.
+    """
+    ends = F.posexplode(F.array("to_address", "from_address")).alias("end", "address")
+    change = F.when(F.col("end") == 0, F.col("value")).otherwise(-F.col("value"))
+    changes = dated(tx).select(ends, utc_month_key("block_timestamp").alias("month"), "value")
+    return changes.groupBy("address", "month").agg(exact_sum(change).alias("change"))
 
 
 def month_end_top_holders(tx: DataFrame, k: int = 10) -> DataFrame:
@@ -58,17 +57,17 @@ def month_end_top_holders(tx: DataFrame, k: int = 10) -> DataFrame:
         "month_end_holdings",
     )
     above = lambda c: F.greatest(F.coalesce(c, wide_lit(0)), wide_lit(0))
-    grown = holdings.groupBy("month").agg(
-        F.sum((above("holding_wei") - above("before")).cast(WIDE)).cast(WIDE).alias("grown")
-    )
-    months = dated(tx).select(utc_month_key("block_timestamp").alias("month")).distinct()
-    # A row for each month of the ledger.
+    # A month in which no address was active still counts.
+    somebody = F.col("address") != ""
+    grown = F.when(somebody, (above("holding_wei") - above("before")).cast(WIDE))
+    months = holdings.where("month is not null").groupBy("month").agg(F.sum(grown).cast(WIDE).alias("grown"))
     in_order = Window.orderBy("month").rowsBetween(FIRST, NOW)
-    totals = months.join(grown, "month", "left").withColumn("total", F.sum("grown").over(in_order))
+    totals = months.withColumn("total", F.sum("grown").over(in_order))
 
     largest = [F.desc("holding_wei"), F.col("address")]
     alike = Window.partitionBy("month", "until").orderBy(*largest)
-    lasting = holdings.where("holding_wei > 0").withColumn("place", F.row_number().over(alike)).where(F.col("place") <= k)
+    lasting = holdings.where(somebody & (F.col("holding_wei") > 0))
+    lasting = lasting.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= k)
     lasting = lasting.select("address", "holding_wei", F.col("month").alias("since"), "until")
     holds = (F.col("month") >= F.col("since")) & (F.col("until").isNull() | (F.col("month") < F.col("until")))
     rank = F.row_number().over(Window.partitionBy("month").orderBy(*largest))

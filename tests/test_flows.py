@@ -150,6 +150,25 @@ def test_holdings_last_over_idle_months(spark):
     ]
 
 
+def test_holders_read_transfers_once(spark):
+    tx, reads = counted_ledger(spark, random_rows(6))
+    assert flows.month_end_top_holders(tx).collect()
+    assert reads() == 1
+
+
+def test_holders_with_odd_rows(spark):
+    month = 31 * DAY
+    rows = [("", "a", 5, 0), ("", "a", 5, 0), (None, "b", 4, 1), ("a", None, 1, 2), ("a", "a", 7, 3)]
+    idle = [("", "", 3, month), (None, None, 3, 2 * month), ("b", "a", 0, 3 * month)]
+    uncounted = [("", "c", None, 4 * month), ("", "c", 50, None)]
+    got = flows.month_end_top_holders(ledger(spark, rows + idle + uncounted)).orderBy("month", "rank").collect()
+    assert [(r.month, r.rank, r.address, int(r.holding_wei), r.share) for r in got] == [
+        (m, rank, address, wei, wei / 13)
+        for m in ("1970-01", "1970-02", "1970-03", "1970-04")
+        for rank, address, wei in ((1, "a", 9), (2, "b", 4))
+    ]
+
+
 def test_no_transfers(spark):
     empty = ledger(spark, [])
     assert flows.month_end_top_holders(empty).isEmpty()
